@@ -23,6 +23,11 @@ def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return with_values(rows, *keys).groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def sum_by(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up all other columns per key, under their own names."""
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
+
+
 def categories_of(counts: DataFrame, category: str, order: Sequence[Column | str]) -> list[str]:
     """The categories in ``counts``, in the given order, to serve as column names.
 

@@ -46,8 +46,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other call has been given."""
-    return f"{shared_folder(spark).rstrip('/')}/rollcall/{label}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. All paths of one application have the same parent."""
+    parent = f"{shared_folder(spark).rstrip('/')}/rollcall/{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,6 +59,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, which is read by column and has a true size.
+
+    Loops that join a result with itself need this. A checkpoint keeps the size estimate of its plan,
+    every join multiplies the estimates, and soon planning alone would take hours.
+    """
+    path = work_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark job per item at once, so that small jobs do not leave the cluster idle.
 

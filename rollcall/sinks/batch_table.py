@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.runtime import materialize
 from rollcall.sinks.folders import Folder
 
 # Partitions are days or hash buckets, and this many days are more than two centuries.
@@ -58,6 +57,9 @@ class BatchTable:
         record = self._history()[batch]
         return self._scan(self._partition_path(record["write"], value) for value in record["holds"])
 
+    def partitions_written_by(self, batch: str) -> list[str]:
+        return self._history()[batch]["holds"]
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
         values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
@@ -78,15 +80,17 @@ class BatchTable:
         """
         if not self.has(batch):
             identity = [self.partition_by, key]
-            offered = materialize(rows.dropDuplicates(identity))
-            self.append(batch, offered.join(self.read(self.partitions_of(offered)), identity, "left_anti"))
+            stored = self.read(self.partitions_of(rows))
+            self.append(batch, rows.dropDuplicates(identity).join(stored, identity, "left_anti"))
         return self.written_by(batch)
 
     def merge(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows + changes)``."""
+        """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows + changes)``.
+
+        ``changes`` is read twice, first for its partitions alone, and must not change in between.
+        """
         if self.has(batch):
             return
-        changes = materialize(changes)
         touched = self.partitions_of(changes)
         self.replace(batch, combine(self.read(touched).unionByName(changes)), touched)
 

@@ -25,9 +25,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(inside)))
 
-    def file_count(self) -> int:
-        return self._files.getContentSummary(self._locate(".")).getFileCount()
-
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -20,7 +21,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-LONG, TEXT, FLAG, DATE, TIME = LongType(), StringType(), BooleanType(), DateType(), TimestampNTZType()
+INT, LONG, TEXT, FLAG = IntegerType(), LongType(), StringType(), BooleanType()
+DATE, TIME = DateType(), TimestampNTZType()
 
 # Whole won, VAT included.
 MONEY = LongType()

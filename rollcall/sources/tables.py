@@ -32,7 +32,7 @@ class Tables(Mapping[str, DataFrame]):
     enrollments = _table("enrollments_enrollment")
     devices = _table("push_device")
     log = _table("activity_log")
-    items = _table("order_item")
+    order_lines = _table("order_item")
     orders = _table("order_table")
     refunds = _table("refund")
     workspaces = _table("workspace")
