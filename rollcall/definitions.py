@@ -11,7 +11,18 @@ from collections.abc import Callable
 from pathlib import Path
 
 
+def same_result_as(report: Callable) -> Callable[[Callable], Callable]:
+    """Mark a job that writes a report's rows and returns them unchanged, and so shares its SQL."""
+
+    def mark(job: Callable) -> Callable:
+        job.same_result_as = report
+        return job
+
+    return mark
+
+
 def sql_definition(report: Callable) -> str | None:
     """The SQL that states ``report``'s result, or ``None`` for estimates and learned results."""
+    report = getattr(report, "same_result_as", report)
     path = Path(inspect.getfile(report)).parent / "sql" / f"{report.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None

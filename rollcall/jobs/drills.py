@@ -64,12 +64,13 @@ def monthly_report_restart(spark: SparkSession, source: Source, settings: Settin
 def snapshot_replace(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish three days of posts, then the second again with fewer rows and the third with none."""
     tables = Tables(spark, source)
-    store = SnapshotStore(spark, work_folder(spark, "replace_drill"))
+    target = work_folder(spark, "replace_drill")
     days = [replace(settings, run_date=settings.run_date + timedelta(days=offset)) for offset in range(3)]
     for run in (*days, replace(days[1], post_menus=("notice",)), replace(days[2], post_menus=())):
-        publish_center_posts(tables, store, run)
+        publish_center_posts(spark, tables, run, target)
 
-    rows = store.read().withColumn("row", F.from_json("_source", "center_id long, doc_count long"))
+    documents = SnapshotStore(spark, target).read()
+    rows = documents.withColumn("row", F.from_json("_source", "center_id long, doc_count long"))
     return rows.select(F.col("_index").alias("index_name"), "row.*")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.definitions import same_result_as
 from rollcall.functions.dates import dated_name
 from rollcall.operators.counting import count_by
 from rollcall.plans import extracts
@@ -17,6 +18,8 @@ from rollcall.sinks.search_index import deliver
 from rollcall.sinks.snapshots import SnapshotStore
 from rollcall.sources.tables import Source, Tables
 
+CENTER_POSTS = "center_posts"
+
 
 def user_documents(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
@@ -42,8 +45,19 @@ def deliver_devices(tables: Tables, receiver: Receiver, settings: Settings) -> i
     return deliver(documents, receiver)
 
 
-def publish_center_posts(tables: Tables, store: SnapshotStore, settings: Settings) -> None:
-    """Publish each center's number of posts on the run date, replacing that date's snapshot."""
-    name = dated_name("center_posts", settings.run_date)
-    counts = count_by(posts(log_of_day(tables.log, settings.run_date), settings), ["center_id"], "doc_count")
-    store.publish(name, as_documents(counts, name, F.col("center_id")))
+def center_post_documents(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each center's number of posts on the run date, as a document under the center's id."""
+    day = posts(log_of_day(Tables(spark, source).log, settings.run_date), settings)
+    counts = count_by(day, ["center_id"], "doc_count")
+    return as_documents(counts, dated_name(CENTER_POSTS, settings.run_date), F.col("center_id"))
+
+
+@same_result_as(center_post_documents)
+def publish_center_posts(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
+) -> DataFrame:
+    """Make those documents the run date's snapshot, in place of an earlier one, and read it back."""
+    name = dated_name(CENTER_POSTS, settings.run_date)
+    store = SnapshotStore(spark, target or work_folder(spark, CENTER_POSTS))
+    store.publish(name, center_post_documents(spark, source, settings))
+    return store.read([name])

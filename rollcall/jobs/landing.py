@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.definitions import same_result_as
 from rollcall.insights.engagement import active_center_history
 from rollcall.operators.columns import union_all
 from rollcall.plans import extracts
@@ -46,6 +47,7 @@ def _measure(name: str, table: DataFrame) -> DataFrame:
     )
 
 
+@same_result_as(active_center_history)
 def active_center_backfill(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:

@@ -6,16 +6,14 @@ with all nodes choosing at the same time.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.edges import both_ways, final_labels, relabel
-from rollcall.runtime import stage
+from rollcall.runtime import materialize, stage
 
 
-def community_labels(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def community_labels(edges: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Give each ``node`` of ``edges`` (``src``, ``dst``, ``weight``) the ``label`` of its community.
 
     Direction is ignored. Nodes move between communities while that raises modularity by more than
@@ -44,20 +42,19 @@ def _settle(arcs: DataFrame, volume: float, tolerance: float) -> tuple[DataFrame
     """Move nodes out of communities of one; return the best labels found and the modularity gained."""
     degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     labels = stage(degrees.withColumn("label", F.col("node")))
-    best, scores = labels, []
-    for sweep in count():
-        moved, score = _sweep(arcs, labels, volume, sweep)
-        if scores and score > max(scores):
-            best = labels
-        scores.append(score)
-        # A sweep allows only half of all moves, so progress is judged over two.
-        if len(scores) > 2 and max(scores) - max(scores[:-2]) <= tolerance:
-            break
-        labels = moved
-    return best, max(scores) - scores[0]
+    proposal, initial = _sweep(arcs, labels, volume)
+    modularity = initial
+    while True:
+        next_proposal, proposed = _sweep(arcs, proposal, volume)
+        gain = proposed - modularity
+        if gain > 0:
+            labels, modularity = proposal, proposed
+        if gain <= tolerance:
+            return labels, modularity - initial
+        proposal = next_proposal
 
 
-def _sweep(arcs: DataFrame, labels: DataFrame, volume: float, sweep: int) -> tuple[DataFrame, float]:
+def _sweep(arcs: DataFrame, labels: DataFrame, volume: float) -> tuple[DataFrame, float]:
     """Let each node join the neighbouring community it fits best. Also measures ``labels``' modularity."""
     neighbours = arcs.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("option")), "dst")
     to_others = F.when(F.col("src") != F.col("dst"), F.col("weight")).otherwise(0)
@@ -68,21 +65,20 @@ def _sweep(arcs: DataFrame, labels: DataFrame, volume: float, sweep: int) -> tup
         .agg(F.sum("weight").alias("weight"), F.sum("pull").alias("pull"))
     )
     # Stored, so that Spark can split the join below when one community has grown very large.
-    sizes = stage(labels.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("size")))
+    sizes = materialize(labels.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("size")))
     options = ties.join(sizes, "option").join(labels, "node")
 
     stays = F.col("option") == F.col("label")
     share = F.col("degree") / volume
     fit = F.col("pull") - share * (F.col("size") - F.when(stays, F.col("degree")).otherwise(0))
-    # Moves go up the hashed labels in one sweep and down in the next, so two nodes never swap places.
-    allowed = stays | ((F.xxhash64("option") > F.xxhash64("label")) == (sweep % 2 == 0))
-    chosen = (
-        options.where(allowed)
-        .groupBy("node", "degree")
-        .agg(
-            F.max_by("option", F.struct(fit, stays, F.xxhash64("node", "option"))).alias("label"),
-            F.sum(F.when(stays, F.col("weight") - share * F.col("size"))).alias("surplus"),
-        )
+    community = F.struct("size", F.xxhash64("option").alias("lot"), "option")
+    choices = options.groupBy("node", "degree").agg(
+        F.max_by(community, F.struct(fit, stays, community)).alias("best"),
+        F.max_by(community, stays).alias("own"),
+        F.sum(F.when(stays, F.col("weight") - share * F.col("size"))).alias("surplus"),
     )
-    moved = stage(chosen)
+    # A node on its own joins only a larger community, or two such nodes would just swap places.
+    may_move = (F.col("own.size") > F.col("degree")) | (F.col("best") > F.col("own"))
+    label = F.when(may_move, F.col("best.option")).otherwise(F.col("own.option"))
+    moved = stage(choices.select("node", "degree", label.alias("label"), "surplus"))
     return moved.drop("surplus"), moved.agg(F.sum("surplus")).first()[0] / volume

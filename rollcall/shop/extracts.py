@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.definitions import same_result_as
 from rollcall.functions.money import net_of_vat
 from rollcall.functions.rules import is_sold
 from rollcall.operators.columns import rename
@@ -73,6 +74,7 @@ def workspace_steps(spark: SparkSession, source: Source) -> DataFrame:
     return rename(steps, {"workspace_id": "ws_id", "status": "ws_status"})
 
 
+@same_result_as(order_items)
 def order_item_extract(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
@@ -81,6 +83,7 @@ def order_item_extract(
     return _land(order_items(spark, source, settings), target, "order_items", kept)
 
 
+@same_result_as(order_headers)
 def order_header_extract(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
@@ -88,6 +91,7 @@ def order_header_extract(
     return _land(order_headers(spark, source, settings), target, "order_headers", {})
 
 
+@same_result_as(refunds)
 def refund_extract(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
@@ -95,12 +99,14 @@ def refund_extract(
     return _land(refunds(spark, source, settings), target, "refunds", _headers("refund", "status"))
 
 
+@same_result_as(workspace_info)
 def workspace_info_extract(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the drafts' owners, contents and devices as the table ``workspace_info``."""
     kept = _headers("workspace_info", "shelf_period", *DRAFT_COUNTS)
     return _land(workspace_info(spark, source), target, "workspace_info", kept)
 
 
+@same_result_as(workspace_steps)
 def workspace_step_extract(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the drafts' settings and progress as the table ``workspace_steps``."""
     return _land(workspace_steps(spark, source), target, "workspace_steps", {})
