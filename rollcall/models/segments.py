@@ -53,7 +53,7 @@ def _segment_means(centers: DataFrame, shares: Sequence[str], segments: int) ->
     )
     few = cells.take(segments + 1)
     if len(few) <= segments:
-        return sorted(row.features for row in few)
+        return sorted(row.features.toArray().tolist() for row in few)
     models = run_together(
         centers.sparkSession,
         lambda seed: KMeans(k=segments, weightCol="centers", seed=seed).fit(cells),

@@ -140,6 +140,7 @@ def read_export(spark: SparkSession, path: str, export: str) -> DataFrame:
     """
     reader = spark.read.schema(export_schema(export).add(UNPARSED, TEXT)).options(
         **CSV_DIALECT,
+        lineSep=_line_end(spark, path),
         enforceSchema="false",
         columnNameOfCorruptRecord=UNPARSED,
         # By default a quoted empty field is read as null too. With a null marker that no file
@@ -147,3 +148,9 @@ def read_export(spark: SparkSession, path: str, export: str) -> DataFrame:
         nullValue=uuid.uuid4().hex,
     )
     return with_clean_names(reader.csv(path), export)
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header line ends. Left to find out by itself, Spark rewrites line breaks inside fields."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"

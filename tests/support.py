@@ -38,6 +38,10 @@ def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(parsed, to_arrow_schema(schema))
 
 
+def table_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write an input folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -46,6 +50,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file under a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows without their order. Doubles are compared to ten significant digits."""
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
