@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,8 @@ def kind_label(country: Column, kind: Column, settings: Settings) -> Column:
 def platform_label(push_type: str) -> Column:
     """``ios`` for the push type ``apns``, spelt exactly so, and ``android`` for any other."""
     return F.when(F.col(push_type) == "apns", "ios").otherwise("android")
+
+
+def plain_text(text: str) -> Column:
+    """Text without spaces and with A to Z in lower case. Nothing else changes, in any locale."""
+    return F.translate(text, ascii_uppercase + " ", ascii_lowercase)

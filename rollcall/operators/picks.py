@@ -11,28 +11,31 @@ from pyspark.sql import functions as F
 _HEATS = 256
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep each key's whole row with the smallest ``order``. Rows that tie should be copies.
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep each key's row with the smallest ``order``, whole or its ``columns``. Ties should be copies.
 
     This is an aggregate, so every task sends at most one row per key into the shuffle.
     """
-    return _pick(rows, keys, order, F.min_by)
+    return _pick(rows, keys, order, columns or rows.columns, F.min_by)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Like ``first_per_key``, for the greatest ``order``."""
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, order, rows.columns, F.max_by)
 
 
 def _pick(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
+    columns: Sequence[str],
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
+    others = [name for name in columns if name not in keys]
     picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_picked"))
-    return picked.select(*keys, "_picked.*").select(*rows.columns)
+    return picked.select(*keys, "_picked.*").select(*columns)
 
 
 def top_per_group(

@@ -13,7 +13,7 @@ from rollcall.operators.columns import union_all
 from rollcall.operators.counting import count_by, with_values
 from rollcall.operators.joins import keep_listed
 from rollcall.operators.ordered import with_position
-from rollcall.plans.affiliation import ROLES, with_parent
+from rollcall.plans.affiliation import LINK_TABLES, ROLES, with_parent
 from rollcall.plans.centers import center_labels
 from rollcall.plans.extracts import reportable_users
 from rollcall.settings import DEFAULTS, Settings
@@ -58,6 +58,7 @@ def qualifying_roles(tables: Tables, active_centers: DataFrame, settings: Settin
     Only an admin needs an active center. A teacher or parent needs an approval at any time and at
     any center, even if they have left since.
     """
+    tables.open(*LINK_TABLES)
     approved_children = tables.enrollments.where(was_approved()).select("child_id").distinct()
     holders = {
         "admin": keep_listed(tables.admins, active_centers, "center_id", settings.active_center_limit),

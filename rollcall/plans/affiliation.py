@@ -16,6 +16,8 @@ from rollcall.sources.tables import Source, Tables
 # The roles that link a user to a center, the strongest first.
 ROLES = ("admin", "teacher", "parent")
 
+LINK_TABLES = ("centers_admin", "employments_employment", "enrollments_enrollment", "families_child")
+
 
 def with_parent(enrollments: DataFrame, tables: Tables) -> DataFrame:
     """Add the ``user_id`` of each enrolled child's parent. Unknown children are left out."""
@@ -35,6 +37,7 @@ def center_links(tables: Tables) -> DataFrame:
             "user_id", "center_id", F.lit(role).alias("role"), precedence.alias("precedence")
         )
 
+    tables.open(*LINK_TABLES)
     return union_all(
         links(tables.admins, "admin", F.col("id")),
         # Flipping the bits reverses the order of ids and, unlike a minus sign, cannot overflow.
@@ -43,18 +46,19 @@ def center_links(tables: Tables) -> DataFrame:
     )
 
 
-def affiliate(tables: Tables, centers: DataFrame) -> DataFrame:
-    """Each linked user with the ``role`` and the ``centers`` row of their first link.
+def affiliate(tables: Tables, centers: DataFrame, *link_columns: str) -> DataFrame:
+    """Each linked user with the ``centers`` row of their first link, and any columns of that link.
 
     Links meet the centers before one is chosen, so a link to a deleted center never wins. Pass only
     the columns you need, since they travel with the links.
     """
     candidates = center_links(tables).join(centers, "center_id")
-    return first_per_key(candidates, ["user_id"], ["precedence"]).select("user_id", "role", *centers.columns)
+    return first_per_key(candidates, ["user_id"], ["precedence.*"], ["user_id", *link_columns, *centers.columns])
 
 
 def labelled_users(tables: Tables, settings: Settings) -> DataFrame:
     """The reportable users with their center's label as ``kind``. Having no center counts as abroad."""
+    tables.open("users_user", "centers_center", *LINK_TABLES)
     affiliations = affiliate(tables, center_labels(tables, settings))
     label = F.when(F.col("center_id").isNull(), settings.abroad_label).otherwise(F.col("kind"))
     return reportable_users(tables.users).join(affiliations, "user_id", "left").withColumn("kind", label)
@@ -66,4 +70,4 @@ def user_affiliation(spark: SparkSession, source: Source) -> DataFrame:
     Approval and leaving play no part, and the account itself need not exist any more.
     """
     tables = Tables(spark, source)
-    return affiliate(tables, center_profiles(tables)).drop("role")
+    return affiliate(tables, center_profiles(tables))

@@ -79,7 +79,7 @@ def all_links(spark: SparkSession, source: Source) -> DataFrame:
 def winning_links(spark: SparkSession, source: Source) -> DataFrame:
     """The role and center that each linked user is reported under."""
     tables = Tables(spark, source)
-    return affiliate(tables, center_profiles(tables).select("center_id"))
+    return affiliate(tables, center_profiles(tables).select("center_id"), "role")
 
 
 def users_as_reported(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.labels import plain_text
 from rollcall.operators.counting import with_values
 from rollcall.operators.spelling import within_one_edit
 from rollcall.operators.temporal import overlapping_pairs
@@ -18,10 +17,9 @@ def duplicate_centers(spark: SparkSession, source: Source) -> DataFrame:
 
     Spaces and the case of the letters A to Z are ignored.
     """
-    plain_name = F.translate("name", ascii_uppercase + " ", ascii_lowercase).alias("plain_name")
     sites = (
         Tables(spark, source)
-        .centers.select("id", plain_name, F.inline("addresses"))
+        .centers.select("id", plain_text("name").alias("plain_name"), F.inline("addresses"))
         .where((F.col("plain_name") != "") & F.col("alpha2").isNotNull() & (F.col("city") != ""))
     )
     return within_one_edit(sites.withColumn("place", F.struct("alpha2", "city")), "id", "plain_name", "place")

@@ -30,6 +30,7 @@ def link_audit(spark: SparkSession, source: Source) -> DataFrame:
     Rows are counted per id before the lookup, so a much-used id is looked up once.
     """
     tables = Tables(spark, source)
+    tables.open(*SCHEMAS)
     uses = union_all(*(_uses(tables, table) for table in FOREIGN_KEYS)).groupBy("link", "target", "id").count()
     targets = sorted({target for columns in FOREIGN_KEYS.values() for target in columns.values()})
     known = union_all(*(_ids(tables, target) for target in targets)).distinct().withColumn("known", F.lit(True))

@@ -90,3 +90,23 @@ def vendor_scorecard(spark: SparkSession, source: Source, settings: Settings = D
             F.median(F.when(dispatched, days_between("order_date", "invoice_date"))).alias("median_dispatch_days"),
         )
     )
+
+
+def refund_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """The order lines whose own refunded amount is not what their completed refunds add up to.
+
+    Revenue is taken from the line, so each of these misstates it. Amounts include VAT.
+    """
+    tables = Tables(spark, source)
+    lines = records.items(tables, "product_refund_payment_price").select(
+        "item_id", F.zeroifnull("product_refund_payment_price").alias("line_amount")
+    )
+    paid_out = F.zeroifnull("refunded_gross")
+    problem = (
+        F.when(F.col("line_amount").isNull(), "no_line")
+        .when(F.col("line_amount") < paid_out, "line_too_low")
+        .when(F.col("line_amount") > paid_out, "line_too_high")
+    )
+    both = lines.join(with_values(records.refunds_per_item(tables), "item_id"), "item_id", "full")
+    findings = both.select("item_id", problem.alias("problem"), "line_amount", paid_out.alias("refund_amount"))
+    return with_values(findings, "problem")

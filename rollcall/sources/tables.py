@@ -7,6 +7,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.runtime import run_together
 from rollcall.sources.schemas import SCHEMAS, conform
 
 # A folder that holds ``<table>.parquet`` for each table, or the tables themselves by name.
@@ -42,11 +43,15 @@ class Tables(Mapping[str, DataFrame]):
         self._source = source
         self._opened: dict[str, DataFrame] = {}
 
+    def open(self, *names: str) -> None:
+        """Open several tables side by side. Each costs a file listing and a small Spark job."""
+        run_together(self.spark, self.__getitem__, [name for name in names if name not in self._opened])
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(name)
         if name not in self._opened:
-            self._opened[name] = conform(self._open(name), name)
+            self._opened[name] = conform(self._read(name), name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -55,7 +60,7 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-    def _open(self, name: str) -> DataFrame:
+    def _read(self, name: str) -> DataFrame:
         if isinstance(self._source, Mapping):
             return self._source[name]
         return self.spark.read.parquet(f"{self._source}/{name}.parquet")

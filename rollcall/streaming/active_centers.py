@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import month_of
 from rollcall.operators.counting import count_by, sum_by
 from rollcall.operators.picks import top_per_group
 from rollcall.plans.activity import busiest_first, posts
@@ -29,22 +30,22 @@ class Leaderboard(LogStream):
 
     @property
     def leaders(self) -> BatchTable:
-        schema = struct_of(log_date=DATE, center_id=LONG, doc_count=LONG, position=INT)
-        return self.table("leaderboard", schema, "log_date")
+        schema = struct_of(log_date=DATE, center_id=LONG, doc_count=LONG, position=INT, month=DATE)
+        return self.table("leaderboard", schema, "month")
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return count_by(posts(log, self.settings), ["log_date", "center_id"], "doc_count")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         # Computing the rows is what saves the state, so it must happen also for a repeated increment.
-        changed = materialize(rows)
-        self.leaders.merge(batch, changed.withColumn("position", F.lit(None)), self._rank)
+        changed = materialize(rows).withColumns({"position": F.lit(None), "month": month_of("log_date")})
+        self.leaders.merge(batch, changed, self._rank)
 
     def result(self) -> DataFrame:
-        return self.leaders.read()
+        return self.leaders.read().drop("month")
 
     def _rank(self, entrants: DataFrame) -> DataFrame:
-        latest = entrants.groupBy("log_date", "center_id").agg(F.max("doc_count").alias("doc_count"))
+        latest = entrants.groupBy("month", "log_date", "center_id").agg(F.max("doc_count").alias("doc_count"))
         return top_per_group(latest, ["log_date"], busiest_first(), self.places)
 
 
@@ -64,18 +65,20 @@ class ActiveCenters(LogStream):
 
     @property
     def report(self) -> BatchTable:
-        return self.table("active_center", struct_of(log_date=DATE, kind=TEXT, center_count=LONG), "log_date")
+        schema = struct_of(log_date=DATE, kind=TEXT, center_count=LONG, month=DATE)
+        return self.table("active_center", schema, "month")
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return posts(log, self.settings).select("log_date", "center_id")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         newly_active = self.table("posters", rows.schema, "log_date").append_unseen(batch, rows, "center_id")
-        gains = count_by(newly_active.join(self._centers, "center_id"), ["log_date", "kind"], "center_count")
-        self.report.merge(batch, gains, lambda counts: sum_by(counts, ["log_date", "kind"]))
+        labelled = newly_active.join(self._centers, "center_id").withColumn("month", month_of("log_date"))
+        keys = ["month", "log_date", "kind"]
+        self.report.merge(batch, count_by(labelled, keys, "center_count"), lambda counts: sum_by(counts, keys))
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        return self.report.read().drop("month")
 
 
 def stream_top_active_centers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

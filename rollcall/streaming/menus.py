@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import day_of
+from rollcall.functions.dates import month_of
 from rollcall.functions.rules import is_create
 from rollcall.operators.counting import sum_by, with_values
 from rollcall.sinks.batch_table import BatchTable
@@ -22,9 +22,9 @@ class MenuWindows(LogStream):
     @property
     def windows(self) -> BatchTable:
         schema = struct_of(
-            window_start=TIME, window_end=TIME, menu=TEXT, event_count=LONG, creates=LONG, start_date=DATE
+            window_start=TIME, window_end=TIME, menu=TEXT, event_count=LONG, creates=LONG, month=DATE
         )
-        return self.table("menu_windows", schema, "start_date")
+        return self.table("menu_windows", schema, "month")
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return with_values(log, "ts", "menu")
@@ -33,7 +33,7 @@ class MenuWindows(LogStream):
         bounds = {
             "window_start": F.col("window.start"),
             "window_end": F.col("window.end"),
-            "start_date": day_of("window.start"),
+            "month": month_of("window.start"),
         }
         gains = (
             self.first_arrivals(rows, batch)
@@ -45,7 +45,7 @@ class MenuWindows(LogStream):
         self.windows.merge(batch, gains, lambda counts: sum_by(counts, [*bounds, "menu"]))
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("start_date")
+        return self.windows.read().drop("month")
 
 
 def stream_menu_windows(spark: SparkSession, source: Source) -> DataFrame:
