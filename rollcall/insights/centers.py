@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.rules import is_current, is_recent
-from rollcall.operators.columns import union_all
+from rollcall.operators.columns import union_tagged
 from rollcall.operators.counting import with_values
 from rollcall.operators.picks import with_rank
 from rollcall.plans.activity import posts
@@ -18,6 +18,7 @@ from rollcall.sources.tables import Source, Tables
 def center_scorecard(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each center's admins, current teachers and children, last month's posts and rank in its kind."""
     tables = Tables(spark, source)
+    tables.open("centers_center", "centers_admin", "employments_employment", "enrollments_enrollment", "activity_log")
     last_month = is_recent("log_date", settings) & (F.col("log_date") < F.lit(settings.month_start))
     counted = {
         "admins": tables.admins.select("center_id", "user_id"),
@@ -26,14 +27,12 @@ def center_scorecard(spark: SparkSession, source: Source, settings: Settings = D
         "posts": posts(tables.log, settings).where(last_month).select("center_id", "event_id"),
     }
     # Stacked, the four distinct counts share their shuffles and need only one join.
-    stacked = union_all(
-        *(ids.toDF("center_id", "id").withColumn("measure", F.lit(n)) for n, ids in enumerate(counted.values()))
-    )
+    stacked = union_tagged({name: ids.toDF("center_id", "id") for name, ids in counted.items()}, "measure")
     counts = (
         with_values(stacked, "id")
         .distinct()
         .groupBy("center_id")
-        .agg(*(F.count_if(F.col("measure") == n).alias(name) for n, name in enumerate(counted)))
+        .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in counted))
     )
     centers = tables.centers.select(F.col("id").alias("center_id"), "kind")
     cards = materialize(centers.join(counts, "center_id", "left").fillna(0, list(counted)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import month_of
 from rollcall.functions.rules import is_recent, is_unapproved
-from rollcall.operators.columns import union_all
+from rollcall.operators.columns import union_tagged
 from rollcall.operators.counting import count_by, with_values
 from rollcall.plans.affiliation import labelled_users, with_parent
 from rollcall.plans.centers import center_labels
@@ -72,9 +72,7 @@ def early_leaver_cohorts(spark: SparkSession, source: Source, settings: Settings
     # A departure is early for someone who joined in its month or in the month before.
     left_in = month_of("date_left")
     early_for = F.explode(F.array(left_in, F.add_months(left_in, -1))).alias("join_month")
-    departures = union_all(
-        *(rows.select("user_id", F.lit(user_type).alias("type"), early_for) for user_type, rows in stays.items())
-    )
+    departures = union_tagged(stays, "type").select("user_id", "type", early_for)
     leavers = departures.distinct().withColumn("left", F.lit(True))
 
     joiners = with_values(home_members(tables, settings), "date_joined")

@@ -30,3 +30,8 @@ def rename(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name and keep duplicates. A column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+    """Like ``union_all``, with each frame's name in the column ``tag``."""
+    return union_all(*(rows.withColumn(tag, F.lit(name)) for name, rows in frames.items()))

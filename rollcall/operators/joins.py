@@ -44,7 +44,8 @@ def salted_join(
     """``left.join(right, keys, how)`` with the hot keys of ``left`` spread over many tasks.
 
     A key is cut into one part per ``rows_per_salt`` left rows, and only the right rows of such keys
-    are repeated. The salt is a hash of the row, so a retried task sends its rows the same way.
+    are repeated. The salt is a hash of the row and its partition, which also separates copies of
+    one row, while a retried task still sends its rows the same way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated right rows")
@@ -58,7 +59,7 @@ def salted_join(
         .select(*keys, parts.alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
-    row_hash = F.xxhash64(*left.columns)
+    row_hash = F.xxhash64(*left.columns, F.spark_partition_id())
     # Rows with a null key match nothing, so they may go anywhere.
     keyless = reduce(operator.or_, (F.col(key).isNull() for key in keys))
     left_salt = F.when(keyless, row_hash).otherwise(F.pmod(row_hash, salts))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.labels import CENTER_COUNTRY, center_country
 from rollcall.functions.rules import is_post, is_recent, was_approved
-from rollcall.operators.columns import union_all
+from rollcall.operators.columns import union_tagged
 from rollcall.operators.counting import count_by, with_values
 from rollcall.operators.joins import keep_listed
 from rollcall.operators.ordered import with_position
@@ -65,9 +65,8 @@ def qualifying_roles(tables: Tables, active_centers: DataFrame, settings: Settin
         "teacher": tables.employments.where(was_approved()),
         "parent": with_parent(approved_children, tables),
     }
-    held = union_all(*(rows.select("user_id", F.lit(role).alias("role")) for role, rows in holders.items()))
     flags = [F.bool_or(F.col("role") == role).alias(f"as_{role}") for role in ROLES]
-    return with_values(held, "user_id").groupBy("user_id").agg(*flags)
+    return with_values(union_tagged(holders, "role"), "user_id").groupBy("user_id").agg(*flags)
 
 
 def recently_seen_users(tables: Tables, settings: Settings) -> DataFrame:

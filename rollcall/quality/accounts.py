@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.labels import CENTER_COUNTRY, is_home
+from rollcall.operators.columns import union_tagged
 from rollcall.operators.counting import with_values
 from rollcall.operators.joins import salted_join
 from rollcall.operators.temporal import as_of_join
 from rollcall.plans.activity import posts
-from rollcall.plans.affiliation import ROLES, affiliate, center_links
+from rollcall.plans.affiliation import LINK_TABLES, ROLES, affiliate, with_parent
 from rollcall.plans.centers import center_profiles
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.tables import Source, Tables
@@ -39,9 +40,12 @@ def user_count_reconciliation(spark: SparkSession, source: Source, settings: Set
 def role_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts that hold several roles, or one that is not their type, with their number of centers."""
     tables = Tables(spark, source)
+    tables.open("users_user", *LINK_TABLES)
+    attended = tables.enrollments.select("child_id", "center_id").distinct()
+    links = {"admin": tables.admins, "teacher": tables.employments, "parent": with_parent(attended, tables)}
     held = [F.when(F.bool_or(F.col("role") == role), role) for role in ROLES]
     roles = (
-        center_links(tables)
+        union_tagged(links, "role")
         .groupBy("user_id")
         .agg(F.concat_ws(",", *held).alias("roles"), F.count_distinct("center_id").alias("centers"))
     )
@@ -68,7 +72,7 @@ def posts_after_leaving(spark: SparkSession, source: Source, settings: Settings
     )
     # Few posts follow a departure of their author, and only those need sorting.
     authored = with_values(posts(tables.log, settings), "user_id", "ts").select(*place, "ts", "event_id")
-    suspects = salted_join(authored, leavers, place).where(F.col("ts") > F.col("first_left")).distinct()
+    suspects = salted_join(authored.distinct(), leavers, place).where(F.col("ts") > F.col("first_left"))
 
     matched = as_of_join(suspects, employments, place, "ts", ["date_approved", "employment_id"])
     return (

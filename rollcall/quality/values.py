@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import day_of, days_between
 from rollcall.functions.labels import plain_text
 from rollcall.functions.rules import is_unapproved, was_approved
-from rollcall.operators.columns import union_all
+from rollcall.operators.columns import union_all, union_tagged
 from rollcall.operators.counting import count_by, with_values
 from rollcall.operators.picks import first_per_key
 from rollcall.plans.activity import posts
@@ -65,9 +65,7 @@ def stay_contradictions(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("is_approved") & has_left, "approved_after_leaving")
         .when(is_unapproved() & was_approved() & ~has_left, "ended_without_date")
     )
-    stays = union_all(
-        tables.employments.withColumn("role", F.lit("teacher")), tables.enrollments.withColumn("role", F.lit("child"))
-    )
+    stays = union_tagged({"teacher": tables.employments, "child": tables.enrollments}, "role")
     findings = stays.select("role", F.col("id").alias("stay_id"), "center_id", problem.alias("problem"))
     return with_values(findings, "problem")
 

@@ -23,8 +23,12 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join partition is worth one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The graph jobs write a checkpoint in every iteration and need only the last few.
+    # Loops write a checkpoint in every iteration and need only the last.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The leaderboard's state has a row per center and day, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

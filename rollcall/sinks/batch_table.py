@@ -57,9 +57,6 @@ class BatchTable:
         record = self._history()[batch]
         return self._scan(self._partition_path(record["write"], value) for value in record["holds"])
 
-    def partitions_written_by(self, batch: str) -> list[str]:
-        return self._history()[batch]["holds"]
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
         values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +19,6 @@ from rollcall.sources.schemas import DATE, FLAG, LONG, TIME, struct_of
 from rollcall.sources.tables import Source, Tables
 from rollcall.streaming.job import LogStream
 
-_DAY = timedelta(days=1)
-
 
 class PostReads(LogStream):
     """Keeps the table ``post_reads``: every post with the reads it got in its first 24 hours.
@@ -59,18 +56,23 @@ class PostReads(LogStream):
         arrivals = self.events.append_unseen(batch, rows, "event_id")
         if self.tallies.has(batch):
             return
-        posting_days = _and_neighbours(self.events.partitions_written_by(batch), -_DAY)
-        nearby = self.events.read(_and_neighbours(posting_days, _DAY))
+        # A read may belong to a post of the day before, and a post may have reads on the day after.
+        posting_days = self._days_around(arrivals, [-1, 0])
+        nearby = self.events.read(self._days_around(arrivals, [-1, 0, 1]))
         concerned = materialize(salted_join(nearby, arrivals.select("post_id").distinct(), ["post_id"], "left_semi"))
 
         posted = concerned.where(~F.col("is_read") & F.col("event_date").cast("string").isin(posting_days))
         anchors = posted.select("event_id", "post_id", "center", "ts", "event_date")
-        recounted = count_following(anchors, concerned.where("is_read"), "post_id", "ts", _DAY)
+        recounted = count_following(anchors, concerned.where("is_read"), "post_id", "ts", timedelta(hours=24))
         self.tallies.merge(batch, materialize(recounted.toDF(*self.tallies.schema.names)), self._keep_latest)
 
     def result(self) -> DataFrame:
         return self.tallies.read().drop("posted_date")
 
+    def _days_around(self, events: DataFrame, offsets: list[int]) -> set[str]:
+        shifted = events.select("event_date", F.explode(F.lit(offsets)).alias("offset"))
+        return self.events.partitions_of(shifted.withColumn("event_date", F.date_add("event_date", "offset")))
+
     @staticmethod
     def _keep_latest(tallies: DataFrame) -> DataFrame:
         """Reads are only ever added, so the latest tally has the most reads and the earliest first one."""
@@ -79,10 +81,6 @@ class PostReads(LogStream):
         )
 
 
-def _and_neighbours(days: Iterable[str], step: timedelta) -> set[str]:
-    return {neighbour for day in days for neighbour in (day, (date.fromisoformat(day) + step).isoformat())}
-
-
 def stream_post_reads(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay the log and return every post with its number of reads within a day and the first of them."""
     return PostReads(spark, settings=settings).replay(Tables(spark, source).log)
