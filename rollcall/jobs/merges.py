@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rollcall.functions.dates import day_of
+from rollcall.functions.dates import day_of, month_of
 from rollcall.operators.counting import with_values
 from rollcall.plans.activity import posts
+from rollcall.runtime import stage
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.shop.records import latest_states
 from rollcall.sinks.batch_table import BatchTable
@@ -54,21 +55,29 @@ class DailyPosts:
 class CurrentDrafts:
     """The newest known state of every book draft.
 
-    The table is split by a hash of the draft's id, the one thing that no later state can change.
+    The table is split by the month of that state. Drafts are mostly edited while they are young, so
+    a batch rewrites a few recent months and reads only the two key columns of the others.
     """
 
-    SCHEMA = StructType([*SCHEMAS["workspace"], StructField("bucket", LONG)])
-
-    # Part of the stored layout. It does not limit parallelism: many tasks can write one bucket.
-    BUCKETS = 16
+    SCHEMA = StructType([*SCHEMAS["workspace"], StructField("month", DATE)])
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = BatchTable(spark, table_path(target, "current_drafts"), self.SCHEMA, "bucket")
+        self.table = BatchTable(spark, table_path(target, "current_drafts"), self.SCHEMA, "month")
 
     def merge(self, batch: str, states: DataFrame) -> None:
         """Insert unknown drafts and replace known ones by newer states only, in any order of batches."""
-        bucket = F.pmod(F.xxhash64("workspace_id"), F.lit(self.BUCKETS))
-        self.table.merge(batch, conform(states, "workspace").withColumn("bucket", bucket), latest_states)
+        if self.table.has(batch):
+            return
+        known = self.table.read().select("workspace_id", F.col("modified_at").alias("known_at"))
+        newer = stage(
+            latest_states(conform(states, "workspace"))
+            .join(known, "workspace_id", "left")
+            .where(F.col("known_at").isNull() | (F.col("modified_at") > F.col("known_at")))
+        )
+        outdated = self.table.partitions_of(with_values(newer, "known_at").withColumn("month", month_of("known_at")))
+        kept = self.table.read(outdated).join(newer, "workspace_id", "left_anti")
+        added = newer.drop("known_at").withColumn("month", month_of("modified_at"))
+        self.table.replace(batch, kept.unionByName(added), outdated)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read().drop("month")

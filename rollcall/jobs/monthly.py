@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import dated_name
 from rollcall.plans import reports
 from rollcall.plans.activity import active_center_labels
+from rollcall.plans.affiliation import LINK_TABLES
 from rollcall.runtime import materialize, run_together, work_folder
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.documents import as_documents, document_fields, numbered_documents
@@ -59,14 +60,15 @@ def publish_reports(
     """
     names = dict(zip(REPORTS, snapshot_names(settings), strict=True))
     pending = [report for report in REPORTS if not (resume and store.is_complete(names[report]))]
+    tables.open("users_user", "centers_center", "push_device", "activity_log", *LINK_TABLES)
     active_centers = active_center_labels(tables, settings)
     if {"active_center", "active_user"} <= set(pending):
         active_centers = materialize(active_centers)
 
-    computed = run_together(
-        tables.spark, lambda report: report_documents(report, tables, active_centers, settings), pending
-    )
-    for report, documents in zip(pending, computed, strict=True):
+    def compute(report: str) -> DataFrame:
+        return materialize(report_documents(report, tables, active_centers, settings))
+
+    for report, documents in zip(pending, run_together(tables.spark, compute, pending), strict=True):
         store.publish(names[report], documents, run_id)
     return [names[report] for report in pending]
 

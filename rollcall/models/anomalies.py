@@ -16,11 +16,6 @@ MIN_BASELINE_DAYS = 14
 # In a day's overall traffic a center weighs at most this much, so that no single one sets the pace.
 _MAX_WEIGHT_IN_TRAFFIC = 100
 
-# Events come in bursts, a post and its reads. Until a center's own days say otherwise, their
-# variance is taken to be this many times their mean, a belief worth this many days.
-_PRIOR_DISPERSION = 4
-_PRIOR_DAYS = 7
-
 
 def center_activity_anomalies(spark: SparkSession, source: Source, threshold: float = 4.0) -> DataFrame:
     """The days on which a center's events lie ``threshold`` standard deviations from its baseline.
@@ -38,7 +33,7 @@ def center_activity_anomalies(spark: SparkSession, source: Source, threshold: fl
         .groupBy(F.col("center").alias("center_id"), "log_date")
         .agg(F.count_distinct("event_id").alias("events"))
     )
-    scored = _with_score(_with_baseline(_with_silent_days(daily)))
+    scored = _with_score(stage(_with_baseline(_with_silent_days(daily))))
 
     score = F.col("score")
     anomaly = (
@@ -92,16 +87,16 @@ def _with_silent_days(daily: DataFrame) -> DataFrame:
 
 
 def _with_baseline(days: DataFrame) -> DataFrame:
-    """Add the events, traffic and dispersion of the days before. Days with too few of those drop out."""
+    """Add the events, traffic and dispersion of the days before. Days with too few of those drop out.
+
+    Events come in bursts, a post and its reads. Dispersion is their variance divided by their mean.
+    """
     before = Window.partitionBy("center_id").orderBy("day").rowsBetween(-BASELINE_DAYS, -1)
     known_days = F.count("*").over(before)
     events, traffic = F.sum("events").over(before), F.sum("traffic").over(before)
     squares = F.sum(F.pow("events", 2) / F.col("traffic")).over(before)
-    chi_square = F.zeroifnull(F.try_divide(squares * traffic, events) - events)
-    dispersion = (chi_square + _PRIOR_DISPERSION * _PRIOR_DAYS) / (known_days - 1 + _PRIOR_DAYS)
-    baseline = F.struct(
-        events.alias("events"), traffic.alias("traffic"), F.greatest(dispersion, F.lit(1.0)).alias("dispersion")
-    )
+    dispersion = F.try_divide(F.try_divide(squares * traffic, events) - events, known_days - 1)
+    baseline = F.struct(events.alias("events"), traffic.alias("traffic"), dispersion.alias("dispersion"))
     learned = days.withColumns({"baseline": baseline, "known_days": known_days})
     return learned.where(F.col("known_days") >= MIN_BASELINE_DAYS)
 
@@ -112,6 +107,9 @@ def _with_score(days: DataFrame) -> DataFrame:
     The score is the signed root of the likelihood ratio for "both have the same rate". Unlike a
     plain z-score it stays sound for small counts and for a baseline of zero.
     """
+    # A quiet center has seen too few bursts to know their size, so none is taken as steadier than usual.
+    usual_dispersion = days.agg(F.percentile_approx("baseline.dispersion", 0.5)).first()[0]
+    dispersion = F.greatest("baseline.dispersion", F.lit(usual_dispersion), F.lit(1.0))
     so_far = Window.partitionBy("center_id", "spell").orderBy("day")
     spells = days.withColumns({"baseline": F.first("baseline").over(so_far), "span": F.sum("traffic").over(so_far)})
 
@@ -127,6 +125,6 @@ def _with_score(days: DataFrame) -> DataFrame:
     return spells.withColumns(
         {
             "expected": usual_rate * F.col("traffic"),
-            "score": F.signum(events - usual_rate * span) * F.sqrt(ratio / F.col("baseline.dispersion")),
+            "score": F.signum(events - usual_rate * span) * F.sqrt(ratio / dispersion),
         }
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.edges import both_ways, final_labels, relabel
-from rollcall.runtime import materialize, stage
+from rollcall.runtime import stage
 
 
 def community_labels(edges: DataFrame, tolerance: float = 0.02) -> DataFrame:
@@ -64,9 +64,9 @@ def _sweep(arcs: DataFrame, labels: DataFrame, volume: float) -> tuple[DataFrame
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"), F.sum("pull").alias("pull"))
     )
-    # Stored, so that Spark can split the join below when one community has grown very large.
-    sizes = materialize(labels.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("size")))
-    options = ties.join(sizes, "option").join(labels, "node")
+    sizes = labels.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("size"))
+    # With a shuffle of its own on each side, Spark can split this join for a very large community.
+    options = ties.join(sizes.hint("rebalance"), "option").join(labels, "node")
 
     stays = F.col("option") == F.col("label")
     share = F.col("degree") / volume

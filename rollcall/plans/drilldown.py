@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import NAME_DATE_PATTERN, clock_text, dated_name_column, day_of, previous_month_bounds
 from rollcall.functions.labels import CENTER_COUNTRY, is_home, kind_label, platform_label
 from rollcall.functions.money import net_of_vat
-from rollcall.functions.rules import ended_recently, is_recent, is_sold, is_unapproved, was_approved
+from rollcall.functions.rules import ended_recently, is_sold, is_unapproved, was_approved
 from rollcall.operators.columns import project, rename
 from rollcall.operators.counting import count_by, to_wide_row, with_values
 from rollcall.operators.joins import keep_listed

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollcall.functions.dates import day_of
 from rollcall.runtime import work_folder
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.batch_table import BatchTable
@@ -83,8 +82,9 @@ class LogStream(ABC):
         inbox = work_folder(self.spark, "inbox")
         rows_per_file = math.ceil(log.count() / increments)
         log.select(*self.columns).write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-        files_per_increment = max(1, len(self.spark.read.parquet(inbox).inputFiles()) // increments)
-        self.step(inbox, files_per_increment)
+        files = len(self.spark.read.parquet(inbox).inputFiles())
+        files_per_increment, left_over = divmod(max(files, increments), increments)
+        self.step(inbox, files_per_increment + left_over)
         self.catch_up(inbox, files_per_increment)
         return self.result()
 
@@ -95,9 +95,8 @@ class LogStream(ABC):
         return self._tables[name]
 
     def first_arrivals(self, events: DataFrame, batch: str) -> DataFrame:
-        """The timed events that no earlier increment held, once each and with their ``event_date``.
+        """The events that no earlier increment held, once each.
 
-        Copies share their time, so only the stored events of the same days need to be looked at.
+        Copies share their log day, so a live increment is compared with about one day of events.
         """
-        dated = events.withColumn("event_date", day_of("ts"))
-        return self.table("events", dated.schema, "event_date").append_unseen(batch, dated, "event_id")
+        return self.table("events", events.schema, "log_date").append_unseen(batch, events, "event_id")

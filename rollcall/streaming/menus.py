@@ -17,7 +17,7 @@ from rollcall.streaming.job import LogStream
 class MenuWindows(LogStream):
     """Keeps the table ``menu_windows``: events per menu in hours that start every quarter of an hour."""
 
-    columns = ("event_id", "ts", "menu", "action")
+    columns = ("event_id", "log_date", "ts", "menu", "action")
 
     @property
     def windows(self) -> BatchTable:

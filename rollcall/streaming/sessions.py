@@ -26,7 +26,7 @@ class UserSessions(LogStream):
     own day only, even if it joins two sessions. Parts near midnight are joined when they are read.
     """
 
-    columns = ("event_id", "ts", "user_id", "action")
+    columns = ("event_id", "log_date", "ts", "user_id", "action")
     idle_limit = timedelta(minutes=30)
 
     @property
@@ -40,7 +40,7 @@ class UserSessions(LogStream):
     def apply(self, rows: DataFrame, batch: str) -> None:
         moments = self.first_arrivals(rows, batch).select(
             "user_id",
-            "event_date",
+            day_of("ts").alias("event_date"),
             F.col("ts").alias("first_ts"),
             F.col("ts").alias("last_ts"),
             F.lit(1).alias("event_count"),

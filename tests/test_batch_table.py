@@ -1,7 +1,6 @@
 """Batches are applied wholly and once, and merges touch only what they must."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollcall.jobs.merges import CurrentDrafts, DailyPosts
 from rollcall.operators.counting import sum_by
@@ -85,11 +84,22 @@ def test_a_late_post_updates_its_own_day(spark, tmp_path):
     assert daily.read().collect() == [(1, day("2024-01-01"), 2, at("2024-01-01 08:00"), at("2024-01-01 10:00"))]
 
 
-def test_an_old_export_under_a_new_name_never_overwrites_a_newer_state(spark, tmp_path):
-    def export(*states):
-        return table_frame(spark, "workspace", records("workspace_id modified_at status", *states))
+@pytest.fixture
+def export(spark):
+    return lambda *states: table_frame(spark, "workspace", records("workspace_id modified_at status", *states))
+
 
+def test_an_old_export_under_a_new_name_never_overwrites_a_newer_state(spark, export, tmp_path):
     drafts = CurrentDrafts(spark, str(tmp_path))
     drafts.merge("new", export((1, "2024-01-02", None)))
     drafts.merge("old", export((1, "2024-01-01", "editing"), (2, "2024-01-01", "ready")))
     assert dict(drafts.read().select("workspace_id", "status").collect()) == {1: None, 2: "ready"}
+    assert [row.workspace_id for row in drafts.table.written_by("old").collect()] == [2]
+
+
+def test_an_upsert_rewrites_only_the_months_that_lose_a_state(spark, export, tmp_path):
+    drafts = CurrentDrafts(spark, str(tmp_path))
+    drafts.merge("first", export((1, "2023-10-05", "a"), (2, "2023-11-05", "b"), (3, "2023-11-06", "c")))
+    drafts.merge("second", export((2, "2024-01-01", "d"), (2, "2023-12-01", "e"), (1, "2023-10-05", "a")))
+    assert bag(drafts.read().select("workspace_id", "status")) == bag([(1, "a"), (2, "d"), (3, "c")])
+    assert bag(drafts.table.written_by("second").select("workspace_id")) == bag([(2,), (3,)])

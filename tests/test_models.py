@@ -124,10 +124,11 @@ def test_planted_anomalies_are_flagged_once_and_shared_lulls_are_not(spark, tmp_
         return 0 if center == 4 and offset >= 35 else planted.get((center, offset), usual)
 
     places = [(center, offset) for center in (*range(1, 21), 99, None) for offset in range(42)]
-    log = [(center, start + timedelta(days=offset)) for center, offset in places for _ in range(events_on(center, offset))]
+    log = [(center, start + timedelta(offset)) for center, offset in places for _ in range(events_on(center, offset))]
     events = records("event_id center log_date", *((n, *row) for n, row in enumerate(log)))
     copies = [next(row for row in events if row["center"] == 5 and row["log_date"] > day("2023-12-10"))] * 500
     source = write_tables(tmp_path, activity_log=events + copies, centers_center=[{"id": n} for n in range(1, 21)])
 
-    flagged = [(row.center_id, (row.log_date - start).days, row.anomaly) for row in center_activity_anomalies(spark, source).collect()]
+    anomalies = center_activity_anomalies(spark, source).collect()
+    flagged = [(row.center_id, (row.log_date - start).days, row.anomaly) for row in anomalies]
     assert sorted(flagged) == [(1, 30, "flood"), (2, 31, "slump"), (3, 28, "outage"), (4, 35, "exit")]
