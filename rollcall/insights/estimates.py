@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import days_between, month_of, week_of
@@ -19,6 +19,11 @@ from rollcall.sources.tables import Source, Tables
 # Sketches of 2**14 entries have a standard error of 0.8%, which puts 5% six deviations away.
 _SKETCH_BITS = 14
 
+# A quantile's rank is off by at most one part in this many.
+_QUANTILE_ACCURACY = 1000
+
+_MERGE_LANES = 256
+
 
 def store_daily_sketches(log: DataFrame, target: str) -> DataFrame:
     """Summarize the users and centers of each day in ``log``; return the summaries of all stored days.
@@ -55,8 +60,11 @@ def approx_returning_users(spark: SparkSession, source: Source) -> DataFrame:
     The log is read once, into one sketch per week. What follows grows with the calendar only.
     """
     log = with_values(Tables(spark, source).log, "user_id")
-    sketches = log.groupBy(week_of("log_date").alias("week")).agg(
-        F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users")
+    sketches = (
+        log.groupBy(week_of("log_date").alias("week"), _lane())
+        .agg(F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
+        .groupBy("week")
+        .agg(F.theta_union_agg("users", _SKETCH_BITS).alias("users"))
     )
     weeks_before = F.collect_list("week").over(Window.orderBy("week").rowsBetween(Window.unboundedPreceding, -1))
     weeks = materialize(sketches.withColumn("weeks_before", weeks_before))
@@ -81,9 +89,14 @@ def approx_busy_centers(spark: SparkSession, source: Source, share: float = 0.00
     """
     size, most_listed = math.ceil(4 * 3.5 / share), math.ceil(2 / share)
     log = with_values(Tables(spark, source).log, "center")
-    months = log.groupBy(month_of("log_date").alias("log_month")).agg(
-        F.call_function("approx_top_k", F.col("center"), F.lit(most_listed), F.lit(size)).alias("busiest"),
-        F.count("*").alias("month_rows"),
+    months = (
+        log.groupBy(month_of("log_date").alias("log_month"), _lane())
+        .agg(F.expr(f"approx_top_k_accumulate(center, {size})").alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("log_month")
+        .agg(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {most_listed})").alias("busiest"),
+            F.sum("rows").alias("month_rows"),
+        )
     )
     listed = months.select("log_month", F.inline("busiest").alias("center_id", "row_estimate"), "month_rows")
     return listed.where(F.col("row_estimate") >= 0.75 * share * F.col("month_rows"))
@@ -93,7 +106,8 @@ def approx_stay_quantiles(spark: SparkSession, source: Source, settings: Setting
     """The lower quartile, median and top decile of finished stays in days, by role and kind of center."""
     tables = Tables(spark, source)
     quantiles = {"p25_days": 0.25, "p50_days": 0.5, "p90_days": 0.9}
-    days = F.percentile_approx(days_between("date_approved", "date_left"), list(quantiles.values()))
+    length = days_between("date_approved", "date_left")
+    days = F.percentile_approx(length, list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
         approved_stays(tables)
         .where(F.col("date_left") >= F.col("date_approved"))
@@ -102,3 +116,8 @@ def approx_stay_quantiles(spark: SparkSession, source: Source, settings: Setting
         .agg(F.count("*").alias("stays"), days.alias("days"))
         .select("role", "kind", "stays", *(F.col("days")[n].alias(name) for n, name in enumerate(quantiles)))
     )
+
+
+def _lane() -> Column:
+    """An extra key for merging in two steps. One task could not merge a sketch from every file of a month."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")

@@ -42,7 +42,8 @@ def categories_of(counts: DataFrame, category: str, order: Sequence[Column | str
 
 def to_wide_row(counts: DataFrame, category: str, value: str, names: Sequence[str]) -> DataFrame:
     """Exactly one row with a column per name, holding that category's count or 0."""
-    pivoted = _by_position(counts.groupBy().pivot(category, list(names)).sum(value))
+    # There is one input row per category, so one task does it and saves the pivot's two shuffles.
+    pivoted = _by_position(counts.coalesce(1).groupBy().pivot(category, list(names)).sum(value))
     return pivoted.fillna(0).toDF(*names)
 
 

@@ -49,6 +49,7 @@ def keep_active(centers: DataFrame, tables: Tables, settings: Settings) -> DataF
 
 def active_center_labels(tables: Tables, settings: Settings) -> DataFrame:
     """The active centers, which are the busiest ones that exist, with their labels."""
+    tables.open("centers_center", "activity_log")
     return keep_active(center_labels(tables, settings), tables, settings)
 
 
@@ -58,7 +59,6 @@ def qualifying_roles(tables: Tables, active_centers: DataFrame, settings: Settin
     Only an admin needs an active center. A teacher or parent needs an approval at any time and at
     any center, even if they have left since.
     """
-    tables.open(*LINK_TABLES)
     approved_children = tables.enrollments.where(was_approved()).select("child_id").distinct()
     holders = {
         "admin": keep_listed(tables.admins, active_centers, "center_id", settings.active_center_limit),
@@ -76,6 +76,7 @@ def recently_seen_users(tables: Tables, settings: Settings) -> DataFrame:
 
 def active_users(tables: Tables, active_centers: DataFrame, settings: Settings) -> DataFrame:
     """The recently seen users with a qualifying role. ``type`` is their own, whatever the role."""
+    tables.open("users_user", *LINK_TABLES)
     seen = recently_seen_users(tables, settings).select("user_id", "type")
     return seen.join(qualifying_roles(tables, active_centers, settings), "user_id")
 

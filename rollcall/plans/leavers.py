@@ -33,6 +33,7 @@ def left_teachers(spark: SparkSession, source: Source, settings: Settings = DEFA
     A teacher who has been employed again still appears.
     """
     tables = Tables(spark, source)
+    tables.open("users_user", "employments_employment")
     ended = last_per_key(tables.employments.where(ended_recently(settings)), ["user_id"], ["id"])
     return _of_new_joiners(ended, "teacher", tables, settings)
 
@@ -43,6 +44,7 @@ def left_parents(spark: SparkSession, source: Source, settings: Settings = DEFAU
     One ended enrollment is enough, even if another goes on.
     """
     tables = Tables(spark, source)
+    tables.open("users_user", "families_child", "enrollments_enrollment")
     ended = tables.enrollments.where(ended_recently(settings)).select("child_id").distinct()
     children = tables.children.select(F.col("id").alias("child_id"), "date_birth", "gender", "user_id")
     first_children = first_per_key(children.join(ended, "child_id"), ["user_id"], ["child_id"])

@@ -143,6 +143,8 @@ def read_export(spark: SparkSession, path: str, export: str) -> DataFrame:
         lineSep=_line_end(spark, path),
         enforceSchema="false",
         columnNameOfCorruptRecord=UNPARSED,
+        # The default is NUL, which would then be lost wherever it comes before a quote.
+        charToEscapeQuoteEscaping='"',
         # By default a quoted empty field is read as null too. With a null marker that no file
         # holds, it stays empty text and only a field with nothing in it is null.
         nullValue=uuid.uuid4().hex,

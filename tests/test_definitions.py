@@ -1,5 +1,7 @@
 """Every report with an exact result returns what its SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollcall import catalog
@@ -11,16 +13,33 @@ EXACT = [name for name, report in REPORTS.items() if sql_definition(report)]
 INEXACT = sorted(set(REPORTS) - set(EXACT))
 
 
-@pytest.mark.parametrize("data", ["small", "awkward", "empty"])
-@pytest.mark.parametrize("name", EXACT)
-def test_report_matches_its_sql(spark, request, name, data):
-    folder = request.getfixturevalue(data)
+def check_report(spark, name, folder):
     result = REPORTS[name](spark, folder)
     assert_matches_sql(result, sql_definition(REPORTS[name]), folder)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert slow_step not in physical_plan(result)
 
 
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected comparisons, started several at a time, since each alone keeps only one core busy."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if getattr(item, "function", None) is test_report_matches_its_sql
+    ]
+    folders = {data: request.getfixturevalue(data) for _, data in cases}
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(name, data): pool.submit(check_report, spark, name, folders[data]) for name, data in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["small", "awkward", "empty"])
+@pytest.mark.parametrize("name", EXACT)
+def test_report_matches_its_sql(checks, name, data):
+    checks[name, data].result()
+
+
 @pytest.mark.parametrize("name", INEXACT)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty, name):
     assert REPORTS[name](spark, empty).collect() == []

@@ -1,6 +1,7 @@
 """Loading the raw log and the shop's CSV export. All damaged lines are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 
@@ -65,7 +66,8 @@ def test_loading_a_day_again_replaces_that_day_only(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_text_survives_and_null_stays_apart_from_empty(spark, tmp_path, line_end):
-    texts = [*ODD_TEXTS, None, '"', '""', '\\"', "\\N", "\r", "\n", "#1", "\t", "x" * 30_000]
+    tricky = ["".join(marks) for length in (1, 2, 3) for marks in product('"\\,\r\n\t\0 ', repeat=length)]
+    texts = [*ODD_TEXTS, *tricky, None, "\\N", "#1", "x" * 30_000]
     rows = [{"item_id": n, "product_option": text, "username": text} for n, text in enumerate(texts, 1)]
     path = write_export(tmp_path / "items.csv", rows, line_end=line_end)
     loaded = load_item_export(spark, path, str(tmp_path / "target"))

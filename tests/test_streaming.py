@@ -56,6 +56,7 @@ def test_landing_resumes_where_it_stopped_and_writes_nothing_without_input(spark
 
     before = files_in(live.target)
     live.run(LogLanding)
+    LogLanding(spark, str(live.target)).step(str(live.inbox), files_per_increment=1)
     assert files_in(live.target) == before
 
 
