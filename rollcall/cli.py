@@ -66,8 +66,8 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _list(options: argparse.Namespace) -> None:
     """List the reports that can be run."""
-    for name, report in catalog.reports().items():
-        print(f"{name:28} {inspect.getdoc(report).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(report).splitlines()[0] for name, report in catalog.reports().items()}
+    print("\n".join(f"{name:28} {summaries[name]}" for name in sorted(summaries)))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -118,8 +118,13 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    loaded = {"activity_log": log_table(spark, options.log).read()} if options.log else {}
-    return Tables(spark, ChainMap(loaded, Tables(spark, options.input)))
+    tables = Tables(spark, options.input)
+    if not options.log:
+        return tables
+    log = log_table(spark, options.log)
+    if not log.exists():
+        raise SystemExit(f"No log has been loaded into {options.log}")
+    return Tables(spark, ChainMap({"activity_log": log.read()}, tables))
 
 
 def _accepted(function: Callable, **arguments: object) -> dict[str, object]:

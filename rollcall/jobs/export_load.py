@@ -11,7 +11,7 @@ from rollcall.sources.shop_exports import UNPARSED, read_export
 
 
 def load_item_export(spark: SparkSession, path: str, target: str) -> DataFrame:
-    """Load valid lines into ``order_item`` and the others into ``order_item_quarantine``.
+    """Load valid lines as the input table ``order_item`` and the others into ``order_item_quarantine``.
 
     Repeated lines count once. Returns the rows of both tables with each one's ``outcome``, which is
     ``loaded`` or the first reason against it. Files with unexpected headers fail the job before
@@ -27,5 +27,5 @@ def load_item_export(spark: SparkSession, path: str, target: str) -> DataFrame:
     lines = stage(read_export(spark, path, "item").distinct().withColumn("outcome", outcome))
     valid = F.col("outcome") == "loaded"
     quarantined = write_table(lines.where(~valid), target, "order_item_quarantine")
-    loaded = write_table(lines.where(valid).drop("outcome", UNPARSED), target, "order_item")
+    loaded = write_table(lines.where(valid).drop("outcome", UNPARSED), target, "order_item.parquet")
     return loaded.withColumn("outcome", F.lit("loaded")).unionByName(quarantined.drop(UNPARSED))

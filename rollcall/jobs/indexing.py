@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.definitions import same_result_as
-from rollcall.functions.dates import dated_name
+from rollcall.functions.dates import clock_text, dated_name
 from rollcall.operators.counting import count_by
 from rollcall.plans import extracts
 from rollcall.plans.activity import log_of_day, posts
 from rollcall.runtime import work_folder
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sinks.documents import WHOLE_SECONDS, as_documents, numbered_documents
+from rollcall.sinks.documents import as_documents, numbered_documents, with_json_source
 from rollcall.sinks.receivers import Receiver
 from rollcall.sinks.search_index import deliver
 from rollcall.sinks.snapshots import SnapshotStore
+from rollcall.sources.schemas import TIME
 from rollcall.sources.tables import Source, Tables
 
 CENTER_POSTS = "center_posts"
@@ -28,7 +29,8 @@ def user_documents(
     name = dated_name("users", settings.run_date)
     store = SnapshotStore(spark, target or work_folder(spark, "user_documents"))
     users = extracts.users(spark, source)
-    store.publish(name, numbered_documents(users, name, ["user_id"], time_format=WHOLE_SECONDS))
+    whole_seconds = {field.name: clock_text(field.name) for field in users.schema if field.dataType == TIME}
+    store.publish(name, numbered_documents(users.withColumns(whole_seconds), name, ["user_id"]))
 
     fields = F.from_json("_source", "user_id long, date_joined string")
     return store.read([name]).withColumn("fields", fields).select(
@@ -47,9 +49,7 @@ def deliver_devices(tables: Tables, receiver: Receiver, settings: Settings) -> i
 
 def center_post_documents(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each center's number of posts on the run date, as a document under the center's id."""
-    day = posts(log_of_day(Tables(spark, source).log, settings.run_date), settings)
-    counts = count_by(day, ["center_id"], "doc_count")
-    return as_documents(counts, dated_name(CENTER_POSTS, settings.run_date), F.col("center_id"))
+    return with_json_source(_center_posts(Tables(spark, source), settings))
 
 
 @same_result_as(center_post_documents)
@@ -59,5 +59,10 @@ def publish_center_posts(
     """Make those documents the run date's snapshot, in place of an earlier one, and read it back."""
     name = dated_name(CENTER_POSTS, settings.run_date)
     store = SnapshotStore(spark, target or work_folder(spark, CENTER_POSTS))
-    store.publish(name, center_post_documents(spark, source, settings))
+    store.publish(name, _center_posts(Tables(spark, source), settings))
     return store.read([name])
+
+
+def _center_posts(tables: Tables, settings: Settings) -> DataFrame:
+    counts = count_by(posts(log_of_day(tables.log, settings.run_date), settings), ["center_id"], "doc_count")
+    return as_documents(counts, dated_name(CENTER_POSTS, settings.run_date), F.col("center_id"))

@@ -11,7 +11,7 @@ from rollcall.plans.activity import active_center_labels
 from rollcall.plans.affiliation import LINK_TABLES
 from rollcall.runtime import materialize, run_together, work_folder
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sinks.documents import as_documents, document_fields, numbered_documents
+from rollcall.sinks.documents import document_fields, numbered_documents, wide_row_document
 from rollcall.sinks.snapshots import SnapshotStore
 from rollcall.sources.tables import Source, Tables
 
@@ -35,9 +35,9 @@ def report_documents(report: str, tables: Tables, active_centers: DataFrame, set
             rows = reports.center_count(tables.spark, tables, settings)
             return numbered_documents(rows, name, [abroad_last, "kind"])
         case "active_center":
-            return as_documents(reports.active_center_row(active_centers, settings), name, F.lit(0))
+            return wide_row_document(reports.active_center_row(active_centers, settings), name)
         case "active_user":
-            return as_documents(reports.active_user_row(tables, active_centers, settings), name, F.lit(0))
+            return wide_row_document(reports.active_user_row(tables, active_centers, settings), name)
         case "device_ver":
             rows = reports.device_counts(tables)
             return numbered_documents(rows, name, ["push_type", "version"], ["os", "version", "count"])

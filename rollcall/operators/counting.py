@@ -47,12 +47,17 @@ def to_wide_row(counts: DataFrame, category: str, value: str, names: Sequence[st
     return pivoted.fillna(0).toDF(*names)
 
 
-def from_wide_row(row: DataFrame, category: str, value: str) -> DataFrame:
-    """One row per column of a wide row of counts, with the column's ``position`` from 1."""
+def wide_row_cells(row: DataFrame) -> DataFrame:
+    """A wide row of counts as the one column ``cells``, a map from name to count in column order."""
     plain = _by_position(row)
-    names = F.array(*map(F.lit, row.columns)).cast("array<string>")
+    names = F.lit(row.columns).cast("array<string>")
     counts = F.array(*plain.columns).cast("array<bigint>")
-    cells = plain.select(F.posexplode(F.map_from_arrays(names, counts)).alias("offset", category, value))
+    return plain.select(F.map_from_arrays(names, counts).alias("cells"))
+
+
+def from_wide_row(row: DataFrame, category: str, value: str) -> DataFrame:
+    """One row per column of a wide row of counts, with the column's ``position`` from 1."""
+    cells = wide_row_cells(row).select(F.posexplode("cells").alias("offset", category, value))
     return cells.select(category, value, (F.col("offset") + 1).alias("position"))
 
 

@@ -2,18 +2,19 @@
 
 A window over a table, or over a key that holds much of it, runs in a single task. Here the rows are
 cut into slices of about equal size along the sort order. Each slice is worked on by itself and then
-corrected by the totals of the slices before it. Those totals have one row per shuffle partition,
-which bounds both the window over them and their broadcast.
+corrected by the totals of the slices before it. Only those totals are ever brought together,
+and they have one row per shuffle partition.
 
 Spark draws the slice boundaries from a sample, so the slices are stored before they are read twice.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.runtime import materialize
@@ -45,10 +46,14 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, sta
     slices = materialize(
         in_order.withColumns({"_slice": F.spark_partition_id(), "_step": F.monotonically_increasing_id()})
     )
-    sizes = slices.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_step").alias("first_step"))
-    shift = F.zeroifnull(F.sum("rows").over(_earlier_slices())) - F.col("first_step") + start
-    shifted = slices.join(F.broadcast(sizes.select("_slice", shift.alias("_shift"))), "_slice")
-    return shifted.select((F.col("_step") + F.col("_shift")).alias(name), *rows.columns)
+    shifts, next_number = {}, start
+    for part, size, first_step in sorted(slices.groupBy("_slice").agg(F.count("*"), F.min("_step")).collect()):
+        shifts[part] = next_number - first_step
+        next_number += size
+    # As one JSON literal, thousands of shifts cost the plan no more than a few.
+    by_slice = json.dumps([shifts.get(part) for part in range(max(shifts, default=0) + 1)])
+    shift = F.from_json(F.lit(by_slice), "array<long>")[F.col("_slice")]
+    return slices.select((F.col("_step") + shift).alias(name), *rows.columns)
 
 
 def with_running(rows: DataFrame, order: Sequence[Column | str], **results: Running) -> DataFrame:
@@ -58,9 +63,8 @@ def with_running(rows: DataFrame, order: Sequence[Column | str], **results: Runn
     totals = slices.groupBy("_slice").agg(
         *(result.aggregate(result.column).alias(name) for name, result in results.items())
     )
-    before = F.struct(
-        *(result.aggregate(name).over(_earlier_slices()).alias(name) for name, result in results.items())
-    )
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(result.aggregate(name).over(earlier).alias(name) for name, result in results.items()))
     carried = slices.join(F.broadcast(totals.select("_slice", before.alias("_before"))), "_slice")
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return carried.select(
@@ -79,7 +83,3 @@ def successive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     earlier = numbered.select(*keys, (F.col("_place") + 1).alias("_place"), whole_row.alias("earlier"))
     later = numbered.select(*keys, "_place", whole_row.alias("later"))
     return earlier.join(later, [*keys, "_place"]).drop("_place")
-
-
-def _earlier_slices() -> WindowSpec:
-    return Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

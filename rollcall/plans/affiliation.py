@@ -31,18 +31,19 @@ def center_links(tables: Tables) -> DataFrame:
     newest, then enrollments by child and from the oldest.
     """
 
-    def links(rows: DataFrame, role: str, first_by: Column) -> DataFrame:
-        precedence = F.struct(F.lit(ROLES.index(role)).alias("role"), first_by.alias("first_by"), "id")
+    def links(rows: DataFrame, role: str, child: Column, link: Column) -> DataFrame:
+        precedence = F.struct(F.lit(ROLES.index(role)).alias("role"), child.alias("child"), link.alias("link"))
         return with_values(rows, "user_id").select(
             "user_id", "center_id", F.lit(role).alias("role"), precedence.alias("precedence")
         )
 
     tables.open(*LINK_TABLES)
+    no_child = F.lit(0).cast("long")
     return union_all(
-        links(tables.admins, "admin", F.col("id")),
+        links(tables.admins, "admin", no_child, F.col("id")),
         # Flipping the bits reverses the order of ids and, unlike a minus sign, cannot overflow.
-        links(tables.employments, "teacher", F.bitwise_not("id")),
-        links(with_parent(tables.enrollments, tables), "parent", F.col("child_id")),
+        links(tables.employments, "teacher", no_child, F.bitwise_not("id")),
+        links(with_parent(tables.enrollments, tables), "parent", F.col("child_id"), F.col("id")),
     )
 
 

@@ -39,6 +39,10 @@ class BatchTable:
         self._folder = Folder(spark, path)
         self._records: dict[str, dict] = {}
 
+    def exists(self) -> bool:
+        """Whether any batch has been applied. Until then the table reads as empty."""
+        return bool(self._history())
+
     def has(self, batch: str) -> bool:
         """Whether the batch with this name has been applied."""
         return batch in self._history()

@@ -1,4 +1,4 @@
-"""Rows as search-index documents: ``_index``, ``_id`` and the row as JSON text in ``_source``."""
+"""Rows as search-index documents: ``_index``, ``_id`` and the row itself in ``_source``."""
 
 from __future__ import annotations
 
@@ -7,51 +7,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.counting import wide_row_cells
 from rollcall.operators.ordered import with_position
 from rollcall.sources.schemas import LONG, TEXT, struct_of
 
+# Documents that are read back, or on their way to a receiver, have ``_source`` as JSON text.
 DOCUMENT_SCHEMA = struct_of(_index=TEXT, _id=LONG, _source=TEXT)
 
-# How times are spelt in a document.
 EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
 
+# By default Spark leaves null fields out and cuts times to milliseconds.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": EXACT_TIME}
 
-def as_documents(
-    rows: DataFrame,
-    index_name: str,
-    doc_id: Column,
-    fields: Sequence[str] = ("*",),
-    time_format: str = EXACT_TIME,
-) -> DataFrame:
-    """One document per row. A null is written as a JSON null, never left out."""
-    source = F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timestampNTZFormat": time_format})
+
+def as_documents(rows: DataFrame, index_name: str, doc_id: Column, source: Column | None = None) -> DataFrame:
+    """One document per row. Its ``source`` is the whole row unless given."""
     return rows.select(
-        F.lit(index_name).alias("_index"), doc_id.cast("long").alias("_id"), source.alias("_source")
+        F.lit(index_name).alias("_index"),
+        doc_id.cast("long").alias("_id"),
+        (F.struct("*") if source is None else source).alias("_source"),
     )
 
 
 def numbered_documents(
-    rows: DataFrame,
-    index_name: str,
-    order: Sequence[Column | str],
-    fields: Sequence[str] | None = None,
-    time_format: str = EXACT_TIME,
+    rows: DataFrame, index_name: str, order: Sequence[Column | str], fields: Sequence[str] | None = None
 ) -> DataFrame:
     """One document per row, with ids that count from 0 in the given order."""
     numbered = with_position(rows, order, "_place", start=0)
-    return as_documents(numbered, index_name, F.col("_place"), fields or rows.columns, time_format)
+    return as_documents(numbered, index_name, F.col("_place"), F.struct(*(fields or rows.columns)))
+
+
+def wide_row_document(row: DataFrame, index_name: str) -> DataFrame:
+    """A wide row of counts as document 0. It becomes a map, since a struct could not be written empty."""
+    return as_documents(wide_row_cells(row), index_name, F.lit(0), F.col("cells"))
 
 
-def document_lines(documents: DataFrame) -> DataFrame:
-    """Each document as one line of JSON, with ``_source`` as a nested object."""
-    envelope = F.rtrim(F.to_json(F.struct("_index", "_id")), F.lit("}"))
-    return documents.select(F.concat(envelope, F.lit(',"_source":'), "_source", F.lit("}")).alias("value"))
+def with_json_source(documents: DataFrame) -> DataFrame:
+    """The documents in the shape of ``DOCUMENT_SCHEMA``."""
+    is_text = documents.schema["_source"].dataType == TEXT
+    source = F.col("_source") if is_text else F.to_json("_source", JSON_OPTIONS)
+    return documents.select("_index", "_id", source.alias("_source"))
 
 
 def document_fields(documents: DataFrame) -> DataFrame:
     """One row per field of each document, with the value as text."""
-    return documents.select(
+    return with_json_source(documents).select(
         F.col("_index").alias("index_name"),
         F.col("_id").alias("doc_id"),
         F.explode(F.from_json("_source", "map<string,string>")).alias("field", "value"),

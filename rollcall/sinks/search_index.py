@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.picks import last_per_key
 from rollcall.sinks import receivers
-from rollcall.sinks.documents import DOCUMENT_SCHEMA
+from rollcall.sinks.documents import DOCUMENT_SCHEMA, with_json_source
 from rollcall.sinks.folders import Folder
 from rollcall.sinks.receivers import Document, FolderIndex, Receiver, send_all
 
@@ -37,7 +37,7 @@ def deliver(
         rows = (Document(*row) for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         yield pa.record_batch({"sent": [send_all(receiver, rows, pauses)]})
 
-    outgoing = documents.select(*DOCUMENT_SCHEMA.names)
+    outgoing = with_json_source(documents)
     if senders is not None:
         outgoing = outgoing.repartition(senders, "_index", "_id")
     return outgoing.mapInArrow(send_partition, "sent long").agg(F.sum("sent")).first()[0] or 0

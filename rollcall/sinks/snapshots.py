@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.sinks.documents import DOCUMENT_SCHEMA, document_lines
+from rollcall.sinks.documents import DOCUMENT_SCHEMA, JSON_OPTIONS
 from rollcall.sinks.folders import Folder
 from rollcall.sinks.tables import table_path
 
@@ -34,7 +34,7 @@ class SnapshotStore:
 
     def write(self, name: str, documents: DataFrame) -> None:
         """The first half of ``publish``: the files are in place, but nobody sees them yet."""
-        document_lines(documents).write.mode("overwrite").text(table_path(self._folder.path, name))
+        documents.write.mode("overwrite").options(**JSON_OPTIONS).json(table_path(self._folder.path, name))
 
     def is_complete(self, name: str) -> bool:
         return self._folder.has(f"{name}/{_MARKER}")
@@ -48,7 +48,7 @@ class SnapshotStore:
         return self._folder.read_record(f"{name}/{_MARKER}")["run"]
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
-        """The documents of the named snapshots, or of all complete ones."""
+        """The documents of the named snapshots, or of all complete ones, with ``_source`` as text."""
         wanted = self.names() if names is None else list(names)
         missing = [name for name in wanted if not self.is_complete(name)]
         if missing:

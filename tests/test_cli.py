@@ -35,6 +35,11 @@ def test_a_run_date_is_required(capsys):
     assert "--run-date" in capsys.readouterr().err
 
 
+def test_a_mistyped_log_folder_is_not_taken_for_a_quiet_day(service, tmp_path):
+    with pytest.raises(SystemExit, match="No log"):
+        rollcall(f"publish --input {service} --log {tmp_path}/typo --target {tmp_path}/out --run-date 2024-01-15")
+
+
 def test_run_writes_a_report_with_the_given_settings(service, tmp_path):
     rollcall(f"run center_count --input {service} --target {tmp_path} --run-date 2024-01-15 --home-country JP")
     assert sorted(pq.read_table(tmp_path / "center_count")["kind"].to_pylist()) == ["daycare", "not_jp"]

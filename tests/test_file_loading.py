@@ -9,6 +9,7 @@ from rollcall.jobs.export_load import load_item_export
 from rollcall.jobs.log_ingest import ingest_log, log_quarantine, log_table
 from rollcall.sources.log_files import LogFolders
 from rollcall.sources.shop_exports import HEADERS
+from rollcall.sources.tables import Tables
 from tests.awkward_data import ODD_TEXTS
 from tests.support import at, bag, day
 
@@ -85,7 +86,7 @@ def test_invalid_order_lines_are_set_aside_with_the_first_reason(spark, tmp_path
     ]
     load_item_export(spark, write_export(tmp_path / "items.csv", rows), str(tmp_path))
 
-    loaded = spark.read.parquet(str(tmp_path / "order_item"))
+    loaded = Tables(spark, tmp_path).order_lines
     assert loaded.select("item_id", "order_date").collect() == [(1, at("2023-03-12 02:30"))]
     quarantined = sorted(spark.read.parquet(str(tmp_path / "order_item_quarantine")).collect())
     assert [row.outcome for row in quarantined] == ["no_order", "bad_quantity", "no_amount", "malformed"]

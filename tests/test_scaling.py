@@ -42,13 +42,15 @@ def test_active_centers_are_broadcast_only_under_a_small_limit(spark, small, lim
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_the_user_report_splits_a_hot_child_and_a_hot_center(spark, large):
+@pytest.mark.parametrize(("partitions", "factor"), [("8", "2"), ("200", "5")], ids=["few tasks", "Spark's defaults"])
+def test_the_user_report_splits_a_hot_child_and_a_hot_center(spark, large, partitions, factor):
     tables = Tables(spark, large)
     hot = {name: F.when(F.col("id") % 3 == 0, 1).otherwise(F.col(name)) for name in ("child_id", "center_id")}
     skewed = {**tables, "enrollments_enrollment": materialize(tables.enrollments.withColumns(hot).repartition(8))}
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": factor,
+        "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }

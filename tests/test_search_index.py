@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from rollcall.sinks.documents import as_documents
+from rollcall.sinks.documents import as_documents, with_json_source
 from rollcall.sinks.receivers import DeliveryError, Document, FolderIndex, HttpIndex, send_all
 from rollcall.sinks.search_index import deliver, read_folder_index
 from tests.support import bag
@@ -39,7 +39,7 @@ def answer_with(monkeypatch):
 
 
 def numbers(spark, count, version):
-    return as_documents(spark.range(count).withColumn("version", F.lit(version)), "n", F.col("id"), ["version"])
+    return as_documents(spark.range(count), "n", F.col("id"), F.struct(F.lit(version).alias("version")))
 
 
 def test_a_later_delivery_replaces_documents_however_it_is_cut_into_requests(spark, tmp_path):
@@ -53,8 +53,9 @@ def test_a_later_delivery_replaces_documents_however_it_is_cut_into_requests(spa
 def test_one_rejected_document_fails_the_job(spark, tmp_path):
     # The cut-off JSON is made up for the test.
     source = F.when(F.col("_id") == 5, '{"version":').otherwise(F.col("_source"))
+    documents = with_json_source(numbers(spark, 10, 1)).withColumn("_source", source)
     with pytest.raises(PythonException, match="n/5: 400"):
-        deliver(numbers(spark, 10, 1).withColumn("_source", source), FolderIndex(str(tmp_path)), senders=1)
+        deliver(documents, FolderIndex(str(tmp_path)), senders=1)
 
 
 def test_the_folder_index_refuses_an_oversized_request(tmp_path):
