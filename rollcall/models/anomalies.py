@@ -91,10 +91,16 @@ def _with_baseline(days: DataFrame) -> DataFrame:
 
     Events come in bursts, a post and its reads. Dispersion is their variance divided by their mean.
     """
-    before = Window.partitionBy("center_id").orderBy("day").rowsBetween(-BASELINE_DAYS, -1)
-    known_days = F.count("*").over(before)
-    events, traffic = F.sum("events").over(before), F.sum("traffic").over(before)
-    squares = F.sum(F.pow("events", 2) / F.col("traffic")).over(before)
+    history = Window.partitionBy("center_id").orderBy("day")
+
+    def recent_sum(value: Column) -> Column:
+        # Spark adds up a sliding frame anew for every row, but keeps a growing one running.
+        change = value - F.lag(value, BASELINE_DAYS, 0).over(history)
+        return F.sum(change).over(history.rowsBetween(Window.unboundedPreceding, -1))
+
+    known_days = F.least(F.row_number().over(history) - 1, F.lit(BASELINE_DAYS))
+    events, traffic = recent_sum(F.col("events")), recent_sum(F.col("traffic"))
+    squares = recent_sum(F.col("events") * F.col("events") / F.col("traffic"))
     dispersion = F.try_divide(F.try_divide(squares * traffic, events) - events, known_days - 1)
     baseline = F.struct(events.alias("events"), traffic.alias("traffic"), dispersion.alias("dispersion"))
     learned = days.withColumns({"baseline": baseline, "known_days": known_days})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,36 +11,51 @@ from rollcall.operators.columns import union_all
 from rollcall.sources.schemas import SCHEMAS
 from rollcall.sources.tables import Source, Tables
 
-# By table, the columns that hold another table's id. A table's id is its first column.
-FOREIGN_KEYS = {
-    "centers_admin": {"center_id": "centers_center", "user_id": "users_user"},
-    "employments_employment": {"center_id": "centers_center", "user_id": "users_user"},
-    "enrollments_enrollment": {"center_id": "centers_center", "child_id": "families_child"},
-    "families_child": {"user_id": "users_user"},
-    "push_device": {"user_id": "users_user"},
-    "activity_log": {"center": "centers_center", "user_id": "users_user"},
-    "order_table": {"user_id": "users_user"},
-    "order_item": {"order_id": "order_table", "ws_id": "workspace"},
-    "refund": {"item_id": "order_item"},
-    "workspace": {"user_pk": "users_user"},
-}
+
+class Link(NamedTuple):
+    """A column of ``table`` that holds the id of ``target``. A table's id is its first column."""
+
+    table: str
+    column: str
+    target: str
+
+
+LINKS = (
+    Link("centers_admin", "center_id", "centers_center"),
+    Link("centers_admin", "user_id", "users_user"),
+    Link("employments_employment", "center_id", "centers_center"),
+    Link("employments_employment", "user_id", "users_user"),
+    Link("enrollments_enrollment", "center_id", "centers_center"),
+    Link("enrollments_enrollment", "child_id", "families_child"),
+    Link("families_child", "user_id", "users_user"),
+    Link("push_device", "user_id", "users_user"),
+    Link("activity_log", "center", "centers_center"),
+    Link("activity_log", "user_id", "users_user"),
+    Link("order_table", "user_id", "users_user"),
+    Link("order_item", "order_id", "order_table"),
+    Link("order_item", "ws_id", "workspace"),
+    Link("refund", "item_id", "order_item"),
+    Link("workspace", "user_pk", "users_user"),
+)
+
+_TARGETS = sorted({link.target for link in LINKS})
 
 
 def link_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each foreign key, the rows that leave it empty and those that point to nothing.
 
-    Rows are counted per id before the lookup, so a much-used id is looked up once.
+    All links share one lookup. Rows are counted per id before it, so a much-used id is looked up
+    once, and links and targets go by number until the end, which keeps the shuffle keys short.
     """
     tables = Tables(spark, source)
     tables.open(*SCHEMAS)
-    uses = union_all(*(_uses(tables, table) for table in FOREIGN_KEYS)).groupBy("link", "target", "id").count()
-    targets = sorted({target for columns in FOREIGN_KEYS.values() for target in columns.values()})
-    known = union_all(*(_ids(tables, target) for target in targets)).distinct().withColumn("known", F.lit(True))
+    uses = union_all(*(_uses(tables, link) for link in LINKS)).groupBy("number", "target", "id").count()
+    known = union_all(*(_ids(tables, target) for target in _TARGETS)).distinct().withColumn("known", F.lit(True))
 
     dangling = F.col("id").isNotNull() & F.col("known").isNull()
     findings = (
         uses.join(known, ["target", "id"], "left")
-        .groupBy("link")
+        .groupBy("number")
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(F.col("id").isNull(), F.col("count"))).alias("null_rows"),
@@ -46,18 +63,15 @@ def link_audit(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(dangling).alias("missing_ids"),
         )
     )
-    names = [f"{table}.{column}" for table, columns in FOREIGN_KEYS.items() for column in columns]
-    every_link = spark.range(1).select(F.explode(F.lit(names)).alias("link"))
-    return every_link.join(findings, "link", "left").fillna(0)
+    names = F.lit([f"{link.table}.{link.column}" for link in LINKS])
+    every_link = spark.range(1).select(F.posexplode(names).alias("number", "link"))
+    return every_link.join(findings, "number", "left").drop("number").fillna(0)
 
 
-def _uses(tables: Tables, table: str) -> DataFrame:
-    links = [
-        F.struct(F.lit(f"{table}.{column}").alias("link"), F.lit(target).alias("target"), F.col(column).alias("id"))
-        for column, target in FOREIGN_KEYS[table].items()
-    ]
-    return tables[table].select(F.inline(F.array(*links)))
+def _uses(tables: Tables, link: Link) -> DataFrame:
+    numbers = F.lit(LINKS.index(link)), F.lit(_TARGETS.index(link.target))
+    return tables[link.table].select(*numbers, link.column).toDF("number", "target", "id")
 
 
-def _ids(tables: Tables, table: str) -> DataFrame:
-    return tables[table].select(F.lit(table).alias("target"), F.col(SCHEMAS[table].names[0]).alias("id"))
+def _ids(tables: Tables, target: str) -> DataFrame:
+    return tables[target].select(F.lit(_TARGETS.index(target)), SCHEMAS[target].names[0]).toDF("target", "id")

@@ -23,6 +23,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join partition is worth one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The reports share many steps, but together they have more generated classes than Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Loops write a checkpoint in every iteration and need only the last.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The leaderboard's state has a row per center and day, which would outgrow the heap.

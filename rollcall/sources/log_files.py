@@ -41,7 +41,8 @@ class LogFolders:
         ``incomplete`` if a required field is null, and otherwise null.
         """
         lines = spark.read.text([f"{self.path}/{dated_name(self.prefix, day)}" for day in days])
-        folder_date = F.regexp_extract("_metadata.file_path", r"-([0-9.]+)/[^/]+$", 1)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        folder_date = F.substring_index(folder, "-", -1)
         # from_json stops after the first value. Inside a list, whatever follows that is noticed too.
         wrapped = F.concat(F.lit('{"events":['), "value", F.lit("]}"))
         parsed = F.from_json(
