@@ -26,6 +26,7 @@ from rollcall.sinks.snapshots import SnapshotStore
 from rollcall.sinks.tables import write_table
 from rollcall.sources.database import Database
 from rollcall.sources.log_files import LogFolders
+from rollcall.sources.log_index import read_log_dump
 from rollcall.sources.normalized import ASSEMBLED_TABLES
 from rollcall.sources.tables import Tables
 from rollcall.streaming.active_centers import ActiveCenters, Leaderboard
@@ -118,13 +119,15 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    tables = Tables(spark, options.input)
-    if not options.log:
-        return tables
-    log = log_table(spark, options.log)
-    if not log.exists():
-        raise SystemExit(f"No log has been loaded into {options.log}")
-    return Tables(spark, ChainMap({"activity_log": log.read()}, tables))
+    elsewhere = {}
+    if options.log_dump:
+        elsewhere["activity_log"] = read_log_dump(spark, options.log_dump)
+    if options.log:
+        log = log_table(spark, options.log)
+        if not log.exists():
+            raise SystemExit(f"No log has been loaded into {options.log}")
+        elsewhere["activity_log"] = log.read()
+    return Tables(spark, ChainMap(elsewhere, Tables(spark, options.input)))
 
 
 def _accepted(function: Callable, **arguments: object) -> dict[str, object]:
@@ -150,7 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     def reporting(name: str, handler: Callable) -> argparse.ArgumentParser:
         command = writing(name, handler)
         command.add_argument("--input", required=True, help="folder that holds <table>.parquet")
-        command.add_argument("--log", help="take the log from this target of load-log or log-landing")
+        log = command.add_mutually_exclusive_group()
+        log.add_argument("--log", help="take the log from this target of load-log or log-landing")
+        log.add_argument("--log-dump", help="take the log from this dump of the search service's daily indices")
         command.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
         command.add_argument("--home-country", default=DEFAULTS.home_country)
         return command

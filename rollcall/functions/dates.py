@@ -71,3 +71,8 @@ def dated_name(prefix: str, day: date) -> str:
 def dated_name_column(prefix: str, day: Column | str) -> Column:
     """``dated_name`` for a column of days."""
     return F.concat(F.lit(f"{prefix}-"), F.date_format(day, NAME_DATE_PATTERN))
+
+
+def date_in_name(name: Column | str) -> Column:
+    """The day that a ``dated_name`` stands for."""
+    return F.to_date(F.substring_index(name, "-", -1), NAME_DATE_PATTERN)

@@ -1,7 +1,8 @@
 """Recovery drills: stops, reruns, retries and late batches, played through on real input.
 
 Each drill works in a new folder of the shared working space and returns what that folder holds in
-the end. Run them before trusting a new file system or cluster with the scheduled jobs.
+the end. Every step starts afresh and knows only what the folder holds, as a new run would. Run the
+drills before trusting a new file system or cluster with the scheduled jobs.
 """
 
 from __future__ import annotations
@@ -89,10 +90,10 @@ def daily_activity_merge(spark: SparkSession, source: Source, settings: Settings
     """Merge the log in three batches (older, last month, newer) and then last month once more."""
     log = Tables(spark, source).log
     batches = _split_in_three(log, "log_date", settings.cutoff, settings.month_start)
-    daily_posts = DailyPosts(spark, work_folder(spark, "merge_drill"), settings)
+    target = work_folder(spark, "merge_drill")
     for name in ("early", "middle", "late", "middle"):
-        daily_posts.merge(name, batches[name])
-    return daily_posts.read()
+        DailyPosts(spark, target, settings).merge(name, batches[name])
+    return DailyPosts(spark, target).read()
 
 
 def workspace_upsert(
@@ -103,10 +104,10 @@ def workspace_upsert(
 ) -> DataFrame:
     """Upsert the drafts' states with the export of one period held back and the oldest sent twice."""
     batches = _split_in_three(Tables(spark, source).workspaces, "modified_at", delayed_from, delayed_until)
-    drafts = CurrentDrafts(spark, work_folder(spark, "upsert_drill"))
+    target = work_folder(spark, "upsert_drill")
     for name in ("early", "late", "middle", "early"):
-        drafts.merge(name, batches[name])
-    return drafts.read().select(
+        CurrentDrafts(spark, target).merge(name, batches[name])
+    return CurrentDrafts(spark, target).read().select(
         "workspace_id", "user_pk", "created_at", "modified_at", "status", "in_cart", "filter3", "task_progress"
     )
 

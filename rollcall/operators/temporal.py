@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.columns import union_all
+from rollcall.operators.joins import salted_join
 from rollcall.operators.ordered import running_max, running_min, running_sum, with_running
 from rollcall.runtime import materialize
 
 _NUMBERS_PER_BLOCK = 10_000
 
+# Up to this many anchors of one key, comparing each event with all of them is cheaper than sorting.
+_FEW_ANCHORS = 8
+
 
 def as_of_join(
     events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, since: Sequence[str]
@@ -49,6 +53,26 @@ def count_following(
     Adds their number as ``following`` and their earliest time as ``first_following``. The anchors
     must be distinct rows.
     """
+    anchors = materialize(anchors)
+    crowded = materialize(anchors.groupBy(key).count().where(F.col("count") > _FEW_ANCHORS))
+    if crowded.isEmpty():
+        return _count_by_joining(anchors, events, key, time, within)
+    many, their_events = (rows.join(crowded, key, "left_semi") for rows in (anchors, events))
+    counted = union_all(
+        _count_by_joining(anchors.join(crowded, key, "left_anti"), events, key, time, within),
+        _count_by_sorting(many, their_events, key, time, within),
+    )
+    return counted.select(*anchors.columns, "following", "first_following")
+
+
+def _count_by_joining(anchors: DataFrame, events: DataFrame, key: str, time: str, within: timedelta) -> DataFrame:
+    pairs = salted_join(events.select(key, F.col(time).alias("_at")), anchors, [key])
+    hits = pairs.where(F.col("_at").between(F.col(time), F.col(time) + F.lit(within)))
+    per_anchor = union_all(anchors, hits).groupBy(*anchors.columns)
+    return per_anchor.agg(F.count("_at").alias("following"), F.min("_at").alias("first_following"))
+
+
+def _count_by_sorting(anchors: DataFrame, events: DataFrame, key: str, time: str, within: timedelta) -> DataFrame:
     far_end, event, near_end = 0, 1, 2
     ends = F.array(
         F.struct((F.col(time) + F.lit(within)).alias(time), F.lit(far_end).alias("_mark")),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rollcall.functions.dates import NAME_DATE_PATTERN, dated_name
+from rollcall.functions.dates import date_in_name, dated_name
 from rollcall.sinks.folders import Folder
 from rollcall.sources.schemas import SCHEMAS, TEXT, struct_of
 
@@ -42,7 +42,6 @@ class LogFolders:
         """
         lines = spark.read.text([f"{self.path}/{dated_name(self.prefix, day)}" for day in days])
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        folder_date = F.substring_index(folder, "-", -1)
         # from_json stops after the first value. Inside a list, whatever follows that is noticed too.
         wrapped = F.concat(F.lit('{"events":['), "value", F.lit("]}"))
         parsed = F.from_json(
@@ -54,7 +53,7 @@ class LogFolders:
         whole = F.col("parsed.unparsed").isNull() & (F.size("parsed.events") == 1) & event.isNotNull()
         complete = F.least(*(event[name].isNotNull() for name in REQUIRED_FIELDS))
         return lines.select(
-            F.to_date(folder_date, NAME_DATE_PATTERN).alias("log_date"),
+            date_in_name(folder).alias("log_date"),
             F.col("value").alias("line"),
             parsed.alias("parsed"),
         ).select(

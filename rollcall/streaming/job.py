@@ -76,8 +76,8 @@ class LogStream(ABC):
     def replay(self, log: DataFrame, increments: int = 3) -> DataFrame:
         """Feed a stored log through a new stream and return the result.
 
-        The stream is stopped after its first increment and resumed from the saved progress, so a
-        replay also shows that a restart works on this cluster.
+        The stream is stopped after its first increment, resumed from the saved progress, and started
+        once more with nothing left to do. So a replay also shows that restarts work on this cluster.
         """
         inbox = work_folder(self.spark, "inbox")
         rows_per_file = math.ceil(log.count() / increments)
@@ -85,7 +85,8 @@ class LogStream(ABC):
         files = len(self.spark.read.parquet(inbox).inputFiles())
         files_per_increment, left_over = divmod(max(files, increments), increments)
         self.step(inbox, files_per_increment + left_over)
-        self.catch_up(inbox, files_per_increment)
+        for _ in range(2):
+            self.catch_up(inbox, files_per_increment)
         return self.result()
 
     def table(self, name: str, schema: StructType, partition_by: str) -> BatchTable:

@@ -57,20 +57,19 @@ class PostReads(LogStream):
         if self.tallies.has(batch):
             return
         # A read may belong to a post of the day before, and a post may have reads on the day after.
-        posting_days = self._days_around(arrivals, [-1, 0])
-        nearby = self.events.read(self._days_around(arrivals, [-1, 0, 1]))
-        concerned = materialize(salted_join(nearby, arrivals.select("post_id").distinct(), ["post_id"], "left_semi"))
+        posted = self.events.read(self._days_around(arrivals, [-1, 0])).where(~F.col("is_read"))
+        reads = self.events.read(self._days_around(arrivals, [-1, 0, 1])).where("is_read")
+        concerned = salted_join(posted, arrivals.select("post_id").distinct(), ["post_id"], "left_semi")
 
-        posted = concerned.where(~F.col("is_read") & F.col("event_date").cast("string").isin(posting_days))
-        anchors = posted.select("event_id", "post_id", "center", "ts", "event_date")
-        recounted = count_following(anchors, concerned.where("is_read"), "post_id", "ts", timedelta(hours=24))
+        anchors = concerned.select("event_id", "post_id", "center", "ts", "event_date")
+        recounted = count_following(anchors, reads, "post_id", "ts", timedelta(hours=24))
         self.tallies.merge(batch, materialize(recounted.toDF(*self.tallies.schema.names)), self._keep_latest)
 
     def result(self) -> DataFrame:
         return self.tallies.read().drop("posted_date")
 
     def _days_around(self, events: DataFrame, offsets: list[int]) -> set[str]:
-        shifted = events.select("event_date", F.explode(F.lit(offsets)).alias("offset"))
+        shifted = events.select("event_date").distinct().withColumn("offset", F.explode(F.lit(offsets)))
         return self.events.partitions_of(shifted.withColumn("event_date", F.date_add("event_date", "offset")))
 
     @staticmethod

@@ -57,6 +57,21 @@ def test_from_the_raw_log_to_published_snapshots(spark, service, tmp_path):
     assert json.loads(document["_source"]) == {"academy": 1, "not_kr": 0}
 
 
+def test_a_dumped_index_with_only_three_fields_serves_as_the_log(service, tmp_path):
+    hits = [("15", "a", 6), ("15", "b", "6"), ("15", "c", "none"), ("14", "a", 1)]
+    post = {"menu": "album", "action": "create"}
+    documents = [
+        {"_index": f"app-log-2024.01.{day}", "_id": doc_id, "_source": post | {"center": center}}
+        for day, doc_id, center in hits
+    ]
+    dump = tmp_path / "dump.json"
+    dump.write_text("\n".join(map(json.dumps, documents)))
+
+    rollcall(f"run top_active_centers --input {service} --log-dump {dump} --target {tmp_path} --run-date 2024-01-15")
+    ranked = pq.read_table(tmp_path / "top_active_centers")
+    assert ranked.to_pylist() == [{"center_id": 6, "doc_count": 2, "position": 1}]
+
+
 def test_a_landed_stream_is_a_log_table(spark, service, tmp_path):
     spark.read.parquet(f"{service}/activity_log.parquet").write.parquet(f"{tmp_path}/inbox")
     rollcall(f"stream log-landing --inbox {tmp_path}/inbox --target {tmp_path}/log")
