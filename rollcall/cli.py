@@ -18,6 +18,7 @@ from rollcall.jobs.export_load import load_item_export
 from rollcall.jobs.log_ingest import ingest_log, log_table
 from rollcall.jobs.merges import CurrentDrafts, DailyPosts
 from rollcall.jobs.monthly import publish_reports, snapshot_names
+from rollcall.jobs.published import snapshot_changes
 from rollcall.runtime import build_session
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.receivers import HttpIndex
@@ -65,6 +66,12 @@ def _publish(options: argparse.Namespace) -> None:
         print(f"delivered {deliver(store.read(snapshot_names(settings)), index)} documents")
 
 
+def _compare(options: argparse.Namespace) -> None:
+    """Write the published counts that differ between two run dates."""
+    changes = snapshot_changes(SnapshotStore(build_session(), options.input), options.earlier, options.later)
+    write_table(changes, options.target, "snapshot_changes").show()
+
+
 def _list(options: argparse.Namespace) -> None:
     """List the reports that can be run."""
     summaries = {name: inspect.getdoc(report).splitlines()[0] for name, report in catalog.reports().items()}
@@ -167,6 +174,11 @@ def _parser() -> argparse.ArgumentParser:
     command = reporting("run", _run)
     command.add_argument("name", choices=catalog.reports(), metavar="name", help="see the list command")
 
+    command = writing("compare", _compare)
+    command.add_argument("--input", required=True, help="the target of publish")
+    command.add_argument("earlier", type=date.fromisoformat)
+    command.add_argument("later", type=date.fromisoformat)
+
     command = writing("load-database", _load_database)
     command.add_argument(
         "--connection", required=True, type=_json_file, metavar="FILE", help="JSON with url and options"

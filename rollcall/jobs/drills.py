@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from rollcall.jobs.indexing import deliver_devices, publish_center_posts
 from rollcall.jobs.merges import CurrentDrafts, DailyPosts
-from rollcall.jobs.monthly import publish_reports, snapshot_inventory
+from rollcall.jobs.monthly import publish_reports
+from rollcall.jobs.published import snapshot_inventory
 from rollcall.runtime import work_folder
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.receivers import FolderIndex

@@ -79,23 +79,3 @@ def monthly_report(
     """Run the monthly job and return what it published, one row per field of each document."""
     store = SnapshotStore(spark, target or work_folder(spark, "monthly_report"))
     return document_fields(store.read(publish_reports(Tables(spark, source), store, settings)))
-
-
-def snapshot_inventory(store: SnapshotStore) -> DataFrame:
-    """Each complete report snapshot with its run, its number of documents and the sum of its counts."""
-    names = store.names()
-    runs = store.spark.createDataFrame(
-        [(name, store.written_by(name)) for name in names], "index_name string, written_by_run string"
-    )
-    # The counts are a document's numbers. A version such as "13" is text and is not added.
-    counts = F.filter(
-        F.map_values(F.parse_json("_source").cast("map<string,variant>")),
-        lambda value: F.schema_of_variant(value) == "BIGINT",
-    )
-    total = F.aggregate(counts.cast("array<bigint>"), F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-    contents = (
-        store.read(names)
-        .groupBy(F.col("_index").alias("index_name"))
-        .agg(F.count("*").alias("documents"), F.sum(total).alias("total"))
-    )
-    return runs.join(contents, "index_name", "left").fillna(0)

@@ -10,7 +10,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A million bigint keys make a hash table of a few dozen megabytes.
@@ -34,6 +34,14 @@ def keep_listed(rows: DataFrame, listed: DataFrame, key: str, at_most: int | Non
     return rows.join(keys, key, "left_semi")
 
 
+def deal_out(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Spread rows that are about to multiply over all shuffle partitions.
+
+    Left to itself, Spark goes by their present size and hands them to a single task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

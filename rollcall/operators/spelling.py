@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.columns import union_all
-from rollcall.operators.joins import salted_join
+from rollcall.operators.joins import deal_out, salted_join
 from rollcall.runtime import materialize
 
 # In the last join every left row yields a pair for each right row, so parts must be small.
@@ -29,7 +29,7 @@ def within_one_edit(rows: DataFrame, id_column: str, text: str, scope: str) -> D
     entry = F.struct("id", "text", "scope")
     seekers = entries.join(_close_spellings(entries), "spelling").select("close", entry.alias("one"))
     found = entries.select(F.col("spelling").alias("close"), entry.alias("other"))
-    pairs = salted_join(materialize(seekers), found, ["close"], rows_per_salt=_ROWS_PER_SALT)
+    pairs = salted_join(materialize(deal_out(seekers, "one.id")), found, ["close"], rows_per_salt=_ROWS_PER_SALT)
     return (
         pairs.where((F.col("one.id") != F.col("other.id")) & (F.col("one.scope") == F.col("other.scope")))
         .select(

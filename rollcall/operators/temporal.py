@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.columns import union_all
-from rollcall.operators.joins import salted_join
+from rollcall.operators.joins import deal_out, salted_join
 from rollcall.operators.ordered import running_max, running_min, running_sum, with_running
 from rollcall.runtime import materialize
 
@@ -125,7 +125,7 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     Long ranges are dealt out to the tasks in blocks, so no task has to unfold one alone.
     """
     block_starts = F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_BLOCK)))
-    blocks = rows.where(first <= last).withColumn("_block", block_starts).repartition(first, "_block")
+    blocks = deal_out(rows.where(first <= last).withColumn("_block", block_starts), first, "_block")
     block_end = F.least(F.col("_block") + (_NUMBERS_PER_BLOCK - 1), last)
     return blocks.withColumn(name, F.explode(F.sequence("_block", block_end))).drop("_block")
 

@@ -45,6 +45,23 @@ def test_run_writes_a_report_with_the_given_settings(service, tmp_path):
     assert sorted(pq.read_table(tmp_path / "center_count")["kind"].to_pylist()) == ["daycare", "not_jp"]
 
 
+def test_compare_lists_counts_that_changed_appeared_or_vanished(service, tmp_path):
+    devices = [*TINY_SERVICE["push_device"], {"id": 7, "push_type": "gcm", "os": "14"}]
+    grown = write_tables(tmp_path / "grown", **TINY_SERVICE | {"push_device": devices})
+    rollcall(f"publish --input {service} --target {tmp_path}/out --run-date 2024-01-14")
+    rollcall(f"publish --input {grown} --target {tmp_path}/out --run-date 2024-01-15")
+
+    rollcall(f"compare 2024-01-14 2024-01-15 --input {tmp_path}/out --target {tmp_path}")
+
+    assert sorted(tuple(row.values()) for row in pq.read_table(tmp_path / "snapshot_changes").to_pylist()) == [
+        ("active_center", "daycare", 0, 1, 1),
+        ("active_center", "kinder", 1, 0, -1),
+        ("active_center", "not_kr", 0, 1, 1),
+        ("active_user", "admin", 2, 1, -1),
+        ("device_ver", "android / 14", 2, 3, 1),
+    ]
+
+
 def test_from_the_raw_log_to_published_snapshots(spark, service, tmp_path):
     folder = tmp_path / "raw" / "events-2024.03.02"
     folder.mkdir(parents=True)

@@ -2,16 +2,22 @@
 
 from dataclasses import replace
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.definitions import sql_definition
+from rollcall.insights.stays import teacher_moves
+from rollcall.jobs.monthly import monthly_report
 from rollcall.plans import activity, reports
+from rollcall.quality.accounts import posts_after_leaving
+from rollcall.quality.duplicates import enrollment_overlaps
 from rollcall.runtime import materialize, run_together, shared_folder, stage
 from rollcall.settings import DEFAULTS
 from rollcall.shop.extracts import order_items
 from rollcall.sources.tables import Tables
-from tests.support import configured, physical_plan
+from tests.support import assert_matches_sql, bag, configured, physical_plan, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -60,9 +66,32 @@ def test_the_user_report_splits_a_hot_child_and_a_hot_center(spark, large, parti
     assert physical_plan(counts).count("skew=true") == 2
 
 
+def test_the_many_overlaps_of_one_child_come_from_many_tasks(spark, tmp_path):
+    stays = [{"id": n, "child_id": 1, "date_approved": "2023-01-01"} for n in range(1000)]
+    overlaps = enrollment_overlaps(spark, write_tables(tmp_path, enrollments_enrollment=stays))
+    per_task = [row["count"] for row in overlaps.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 * 999 // 2 and max(per_task) < sum(per_task) / 4
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_monthly_job_does_not_depend_on_row_order_or_partitioning(spark, awkward):
+    scattered = {name: rows.orderBy(F.rand(1)).repartition(5) for name, rows in Tables(spark, awkward).items()}
+    assert_matches_sql(monthly_report(spark, scattered), sql_definition(monthly_report), awkward)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("report", [teacher_moves, posts_after_leaving])
+def test_results_stay_the_same_when_all_shuffle_files_are_lost(spark, awkward, report):
+    result = report(spark, awkward)
+    before = bag(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and bag(result) == before
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    folder = spark.conf.get("spark.checkpoint.dir")
-    assert all(folder in path for path in stage(spark.range(3)).inputFiles())
+    folder = urlparse(shared_folder(spark)).path
+    assert all(folder in path for path in stage(materialize(spark.range(3))).inputFiles())
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
@@ -71,6 +100,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert shared_folder(cluster) == "hdfs:///shared"
 
 
 def test_jobs_run_together_keep_their_order_and_raise(spark):
