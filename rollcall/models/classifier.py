@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.runtime import stage
 
-# Features are hashed, so the model keeps this size however many values a column turns out to have.
-_FEATURE_SLOTS = 4096
+# The most frequent values get a weight, which bounds the model even if a column holds free text.
+_MAX_TRAITS = 4096
 
 
 def predict_probability(
@@ -28,22 +29,32 @@ def predict_probability(
 ) -> DataFrame:
     """Learn the flag ``label`` on some rows; return ``key``, ``label`` and ``probability`` for others.
 
-    The model sees only ``categories`` and ``amounts``. A missing value is a feature of its own. If
-    the learning rows do not show both outcomes, every row gets their smoothed rate.
+    The model sees only ``categories`` and ``amounts``. A missing value is a trait of its own, and a
+    value never seen in learning has no effect. If the learning rows do not show both outcomes, every
+    row gets their smoothed rate.
     """
-    features = {name: F.coalesce(value.cast("string"), F.lit("(null)")) for name, value in categories.items()}
-    for name, value in (amounts or {}).items():
-        features |= {name: F.zeroifnull(value).cast("double"), f"{name}_missing": value.isNull()}
-
-    parts = {"_learn": learn_from, "_predict": predict_for}
-    chosen = (value.alias(name) for name, value in (parts | features).items())
-    examples = stage(rows.where(learn_from | predict_for).select(key, label, *chosen))
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(features), outputCol="features")
-    learning, wanted = (hasher.transform(examples.where(part)) for part in parts)
+    amounts = amounts or {}
+    described = {**categories, **{name: value.isNull() for name, value in amounts.items()}}
+    traits = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in described.items()))
+    examples = stage(
+        rows.where(learn_from | predict_for).select(
+            key,
+            label,
+            learn_from.alias("_learn"),
+            predict_for.alias("_predict"),
+            traits.alias("_traits"),
+            *(F.zeroifnull(value).alias(name) for name, value in amounts.items()),
+        )
+    )
+    learning, wanted = examples.where("_learn"), examples.where("_predict")
 
     size, positives = learning.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, size):
         return wanted.select(key, label, F.lit((positives + 1) / (size + 2)).alias("probability"))
-    regression = LogisticRegression(labelCol="_outcome", regParam=0.005, maxIter=30, tol=1e-4)
-    model = regression.fit(learning.withColumn("_outcome", F.col(label).cast("double")))
+    steps = [
+        CountVectorizer(inputCol="_traits", outputCol="_flags", vocabSize=_MAX_TRAITS),
+        VectorAssembler(inputCols=["_flags", *amounts], outputCol="features"),
+        LogisticRegression(labelCol="_outcome", regParam=0.005, maxIter=30, tol=1e-4),
+    ]
+    model = Pipeline(stages=steps).fit(learning.withColumn("_outcome", F.col(label).cast("double")))
     return model.transform(wanted).select(key, label, vector_to_array("probability")[1].alias("probability"))

@@ -67,6 +67,8 @@ class BatchTable:
         found = {row[0] for row in values.limit(MAX_PARTITIONS + 1).collect()}
         if len(found) > MAX_PARTITIONS:
             raise ValueError(f"{self.partition_by} has too many values to split a table by")
+        if None in found:
+            raise ValueError(f"{self.partition_by} is null in some rows")
         return found
 
     def append(self, batch: str, rows: DataFrame) -> None:

@@ -58,6 +58,11 @@ def test_a_batch_that_stops_before_its_record_does_not_exist(open_table, rows, m
     assert bag(open_table().read()) == bag([(1, 11), (2, 2)])
 
 
+def test_rows_without_a_partition_are_refused(open_table, rows):
+    with pytest.raises(ValueError, match="part is null"):
+        open_table().append_unseen("first", rows((None, 1)), "n")
+
+
 def test_a_partition_can_be_replaced_by_nothing(open_table, rows):
     table = open_table()
     table.append("first", rows((1, 10), (2, 20)))

@@ -9,6 +9,7 @@ import pytest
 from rollcall.insights.networks import center_communities
 from rollcall.operators.components import connected_groups
 from rollcall.operators.pagerank import pagerank
+from rollcall.sources.tables import Tables
 from tests.support import bag, records, write_tables
 
 
@@ -62,3 +63,11 @@ def test_planted_markets_are_found_despite_moves_between_them(spark, tmp_path):
     }
     assert sum(row.moves_outside for row in found.values()) == 2 * 3
     assert sum(row.moves_inside for row in found.values()) == 2 * (len(routes) - 4)
+
+
+def test_every_center_is_in_one_market_named_after_its_lowest_member(spark, awkward):
+    rows = center_communities(spark, awkward).collect()
+    assert bag((row.center_id,) for row in rows) == bag(Tables(spark, awkward).centers.select("id"))
+    for row in rows:
+        members = [other.center_id for other in rows if other.community_id == row.community_id]
+        assert (row.community_id, row.community_size) == (min(members), len(members))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.models.anomalies import center_activity_anomalies
+from rollcall.models.classifier import predict_probability
 from rollcall.models.forecast import center_post_forecast
 from rollcall.models.propensity import early_leave_model, workspace_purchase_model
 from rollcall.models.segments import center_usage_segments
@@ -66,6 +67,24 @@ def test_every_held_out_row_gets_a_probability_however_little_is_known(spark, aw
     assert all(0 <= row.probability <= 1 for row in predicted.collect())
 
 
+def test_a_planted_rule_is_learned_and_unseen_values_get_a_middling_chance(spark):
+    rng = random.Random(1)
+    chances = {"risky": 0.8, "safe": 0.1, None: 0.3, "": 0.6}
+    learning = [(n, kind, rng.random() < chances[kind]) for n, kind in enumerate(list(chances) * 500)]
+    wanted = [(-n, kind, False) for n, kind in enumerate([*chances, "unseen"], 1)]
+    predicted = predict_probability(
+        spark.createDataFrame(learning + wanted, "id long, kind string, left boolean"),
+        "id",
+        "left",
+        learn_from=F.col("id") >= 0,
+        predict_for=F.col("id") < 0,
+        categories={"kind": F.col("kind")},
+    )
+    *known, unseen = [row.probability for row in sorted(predicted.collect(), reverse=True)]
+    assert known == pytest.approx(list(chances.values()), abs=0.06)
+    assert 0.3 < unseen < 0.6
+
+
 def test_later_outcomes_do_not_influence_the_early_leave_model(spark, small):
     tables = Tables(spark, small)
     left = F.when(F.col("date_approved") < F.lit(day("2023-05-01")), F.col("date_left"))
@@ -115,6 +134,20 @@ def test_the_forecast_covers_every_earlier_poster_and_ignores_later_rows(spark,
     assert bag(center_post_forecast(spark, earlier).drop("actual_posts")) == bag(forecast.drop("actual_posts"))
 
 
+def test_the_forecast_sees_through_a_holiday_and_knows_newcomers_and_leavers(spark, tmp_path):
+    # Posts per week, from last week back. Last week was a holiday with half the usual traffic.
+    weeks = {1: [50, 100, 100, 100, 100, 100], 2: [5, 10, 10, 0, 0, 0], 3: [0, 0, 0, 10, 10, 10], None: [9] * 6}
+    posted = [
+        (center, day("2024-01-10") - timedelta(weeks=ago), "album", "create")
+        for center, counts in weeks.items()
+        for ago, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    log = records("event_id center log_date menu action", *((n, *row) for n, row in enumerate(posted)))
+    forecast = center_post_forecast(spark, write_tables(tmp_path, activity_log=log + log[:20]))
+    assert dict(forecast.select("center_id", "forecast").collect()) == {1: 100, 2: 10, 3: 0}
+
+
 def test_planted_anomalies_are_flagged_once_and_shared_lulls_are_not(spark, tmp_path):
     rng, start = random.Random(1), day("2023-11-06")
 
