@@ -21,15 +21,17 @@ def order_item_facts(
 ) -> DataFrame:
     """Write one row per sold order line with its payment, completed refunds and current draft."""
     tables = Tables(spark, source)
+    tables.open("order_item", "order_table", "refund", "workspace")
     own = ["order_id", "user_id", "product_sku", "ws_id"]
-    items = materialize(records.sold_items(tables, settings, *own, "product_settle_price"))
-    payments = records.orders(tables, "payment_method", "payment_date")
+    sold = records.sold_items(tables, settings, *own, "product_settle_price")
+    items = materialize(sold.join(records.refunds_per_item(tables), "item_id", "left"))
+    # With a shuffle of its own on this side too, Spark can split the join for a very large order.
+    payments = records.orders(tables, "payment_method", "payment_date").hint("rebalance")
     drafts = records.current_drafts(tables, "status", "device_os").toDF("ws_id", "ws_status", "device_os")
 
     facts = (
         salted_join(items, drafts, ["ws_id"], "left")
         .join(payments, "order_id", "left")
-        .join(records.refunds_per_item(tables), "item_id", "left")
         .select(
             "item_id",
             *own,

@@ -1,4 +1,7 @@
-"""The shop's tables with each thing once. The exports repeat rows and keep a draft's older states."""
+"""The shop's tables with each thing once. The exports repeat rows and keep a draft's older states.
+
+Copies are dropped by id alone, so that a join on that id can use the same shuffle.
+"""
 
 from __future__ import annotations
 
@@ -14,17 +17,17 @@ from rollcall.sources.tables import Tables
 
 def orders(tables: Tables, *columns: str) -> DataFrame:
     """``order_id`` and ``columns`` of every order."""
-    return tables.orders.select("order_id", *columns).distinct()
+    return tables.orders.select("order_id", *columns).dropDuplicates(["order_id"])
 
 
 def items(tables: Tables, *columns: str) -> DataFrame:
     """``item_id`` and ``columns`` of every order line, whatever its status."""
-    return tables.order_lines.select("item_id", *columns).distinct()
+    return tables.order_lines.select("item_id", *columns).dropDuplicates(["item_id"])
 
 
 def sold_items(tables: Tables, settings: Settings, *columns: str) -> DataFrame:
     """``item_id`` and ``columns`` of every sold order line."""
-    return tables.order_lines.where(is_sold(settings)).select("item_id", *columns).distinct()
+    return tables.order_lines.where(is_sold(settings)).select("item_id", *columns).dropDuplicates(["item_id"])
 
 
 def refunds_per_item(tables: Tables) -> DataFrame:
