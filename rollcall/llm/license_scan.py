@@ -27,7 +27,8 @@ KEYWORDS = "licen[cs]e|released|reserved|redistribut|permission"
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.[0-9]+)?)?(?:\.(?:txt|md|rst|lesser))?$"
 _WORD = re.compile(r"[^\W_]+")
-_SEGMENT_END = re.compile(r"\n|[.:;!?] ")
+# Whatever a notice calls its subject ("this code is ..."), a segment also begins at its verb.
+_SEGMENT_END = re.compile(r"\n|[.:;!?] | (?=licen[cs]ed|released)")
 
 
 class TemplateIndex:

@@ -23,7 +23,7 @@ _NAMES = {
     "MIT": ("MIT License",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
 }
-_NOTICES = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
+_NOTICES = ("Licensed under {}", "Licensed under the {}", "Released under the {}")
 
 # The operative sentences of the licences' own texts and standard headers.
 _GNU_HEADER = (
