@@ -42,13 +42,13 @@ class SpanClassifier(NamedTuple):
 def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from all candidates in ``docs``. With none, every labeler is trusted alike.
 
-    One row per pattern of evidence is collected: at most 160,000 for these kinds, labelers and traits, whatever the
+    One row per pattern of evidence is collected: at most 320,000 for these kinds, labelers and traits, whatever the
     corpus. Each is also shown with one family of votes hidden, so that the classifier learns what the kind and the
     traits say, and can judge spans on which labelers are silent.
     """
     spans = docs.select(F.explode(_candidates(whole_text())).alias("span"))
-    patterns = sorted(spans.select("span.kind", _evidence(F.col("span")).alias("evidence"))
-                      .groupBy("kind", "evidence").count().collect())
+    described = spans.select("span.kind", _evidence(F.col("span")).alias("evidence"))
+    patterns = sorted(described.groupBy("kind", "evidence").count().collect())
     evidence = np.array([row["evidence"] for row in patterns], float).reshape(-1, len(LABELERS) + len(TRAITS))
     kinds = np.eye(len(KINDS))[[_KIND_NAMES.index(row["kind"]) for row in patterns]]
     counts = np.array([row["count"] for row in patterns], float)

@@ -45,6 +45,7 @@ _MAIL_CUES = "contact correo courriel e-mail email mail write"
 _ADDRESS_CUES = "address client host ip login"
 _CARD_CUES = "amex card carte karte mastercard tarjeta visa"
 _PHONE_CUES = "call cell fax mobile phone tel telefon teléfono téléphone"
+_HONORIFICS = "Dr Frau Herr Madame Monsieur Mr Mrs Ms Prof Señor Señora"
 _IMPERSONAL_CUES = "build invoice isbn order part release serial sku ticket tracking version"
 
 
@@ -185,7 +186,7 @@ VOTED_KINDS = (
         "name",
         r"\p{Lu}(?<!\p{L}.)\p{Ll}++ (?:\p{Lu}\. )?\p{Lu}\p{Ll}++(?!\p{L}| \p{Lu}\p{Ll})",
         " ",
-        "dear dr frau herr madame monsieur mr mrs ms name prof señor señora signed",
+        f"dear name signed {_HONORIFICS}",
         gazetteer=f"^{_GIVEN_NAMES} ",
         ambiguous=True,
     ),
@@ -232,8 +233,8 @@ def _is_filler(span: Column) -> Column:
     return dummy_digits | span["value"].rlike(r"^(\p{L}++) \1$")
 
 
-def _names_match(pattern: str) -> Callable[[Column], Column]:
-    return lambda span: (span["kind"] == "name") & span["value"].rlike(pattern)
+def _names_match(pattern: str, field: str = "value") -> Callable[[Column], Column]:
+    return lambda span: (span["kind"] == "name") & span[field].rlike(pattern)
 
 
 class Labeler(NamedTuple):
@@ -256,6 +257,7 @@ LABELERS = (
     Labeler("surname", "gazetteer", _names_match(f" {_SURNAMES}$"), 1),
     Labeler("common_word", "gazetteer", _names_match(f"(?:^| ){_NOT_NAMES}(?: |$)"), -1),
     Labeler("cue", "context", _is_cued, 1),
+    Labeler("honorific", "context", _names_match(rf"\b{_one_of(_HONORIFICS)}\.? $", "before"), 1),
     Labeler("impersonal_cue", "context", lambda span: _follows(span, _IMPERSONAL_CUES), -1),
     Labeler("bare", "context", _is_bare, -1),
 )
