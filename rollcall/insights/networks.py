@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.insights.stays import approved_stays, moves
-from rollcall.operators.communities import community_labels
+from rollcall.operators.communities import CONVERGED, community_labels
 from rollcall.operators.components import connected_groups
 from rollcall.operators.edges import both_ways, named_groups, relabel
 from rollcall.operators.pagerank import pagerank
@@ -49,13 +49,13 @@ def center_move_rank(
     return ranks.toDF("center_id", "moves_in", "moves_out", "score")
 
 
-def center_communities(spark: SparkSession, source: Source) -> DataFrame:
+def center_communities(spark: SparkSession, source: Source, tolerance: float = CONVERGED) -> DataFrame:
     """Local markets: groups of centers that exchange teachers and children mostly among themselves.
 
     One row per center. ``community_id`` is the lowest center id in its market, and a center without
     moves is a market of one. ``moves_inside`` and ``moves_outside`` count its moves, in either
     direction, with centers of its own and of other markets. Moves to or from deleted centers do not
-    count.
+    count. A larger ``tolerance`` stops the search once a pass gains less modularity than that.
     """
     tables = Tables(spark, source)
     centers = tables.centers.select(F.col("id").alias("node"))
@@ -64,7 +64,7 @@ def center_communities(spark: SparkSession, source: Source) -> DataFrame:
         routes = routes.join(centers.toDF(end), end, "left_semi")
     routes = stage(routes)
 
-    labels = stage(community_labels(routes))
+    labels = stage(community_labels(routes, tolerance))
     inside = F.col("src") == F.col("dst")
     traffic = (
         relabel(both_ways(routes).withColumn("node", F.col("src")), labels)

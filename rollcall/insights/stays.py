@@ -38,7 +38,7 @@ def moves(stays: DataFrame) -> DataFrame:
     placed = with_values(stays, "person_id", "center_id")
     steps = successive_pairs(placed, ["role", "person_id"], ["date_approved", "id"])
     return steps.where(F.col("earlier.center_id") != F.col("later.center_id")).select(
-        "person_id",
+        "earlier.person_id",
         F.col("earlier.center_id").alias("from_center_id"),
         F.col("later.center_id").alias("to_center_id"),
         days_between("earlier.date_left", "later.date_approved").alias("gap_days"),

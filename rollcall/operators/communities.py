@@ -6,19 +6,26 @@ with all nodes choosing at the same time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.counting import column_sum
 from rollcall.operators.edges import both_ways, final_labels, relabel
+from rollcall.operators.joins import repeated_join
 from rollcall.runtime import stage
 
+# A gain in modularity below this is rounding noise.
+CONVERGED = 1e-9
+
 
-def community_labels(edges: DataFrame, tolerance: float = 0.02) -> DataFrame:
+def community_labels(edges: DataFrame, tolerance: float = CONVERGED) -> DataFrame:
     """Give each ``node`` of ``edges`` (``src``, ``dst``, ``weight``) the ``label`` of its community.
 
     Direction is ignored. Nodes move between communities while that raises modularity by more than
     ``tolerance``; then each community becomes a node and the same is done again. Modularity cannot
-    exceed 1, so both loops end.
+    exceed 1, so both loops end. By default they run until nothing is gained.
     """
     arcs = stage(_sum_weights(both_ways(edges)))
     volume = arcs.agg(F.sum("weight")).first()[0]
@@ -42,21 +49,22 @@ def _settle(arcs: DataFrame, volume: float, tolerance: float) -> tuple[DataFrame
     """Move nodes out of communities of one; return the best labels found and the modularity gained."""
     degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     labels = stage(degrees.withColumn("label", F.col("node")))
-    proposal, initial = _sweep(arcs, labels, volume)
-    modularity = initial
-    while True:
-        next_proposal, proposed = _sweep(arcs, proposal, volume)
-        gain = proposed - modularity
-        if gain > 0:
-            labels, modularity = proposal, proposed
-        if gain <= tolerance:
-            return labels, modularity - initial
-        proposal = next_proposal
+    with repeated_join(arcs, ["dst"]) as join_arcs:
+        proposal, initial = _sweep(join_arcs, labels, volume)
+        modularity = initial
+        while True:
+            next_proposal, proposed = _sweep(join_arcs, proposal, volume)
+            gain = proposed - modularity
+            if gain > 0:
+                labels, modularity = proposal, proposed
+            if gain <= tolerance:
+                return labels, modularity - initial
+            proposal = next_proposal
 
 
-def _sweep(arcs: DataFrame, labels: DataFrame, volume: float) -> tuple[DataFrame, float]:
+def _sweep(join_arcs: Callable[[DataFrame], DataFrame], labels: DataFrame, volume: float) -> tuple[DataFrame, float]:
     """Let each node join the neighbouring community it fits best. Also measures ``labels``' modularity."""
-    neighbours = arcs.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("option")), "dst")
+    neighbours = join_arcs(labels.select(F.col("node").alias("dst"), F.col("label").alias("option")))
     to_others = F.when(F.col("src") != F.col("dst"), F.col("weight")).otherwise(0)
     ties = (
         neighbours.select(F.col("src").alias("node"), "option", "weight", to_others.alias("pull"))
@@ -81,4 +89,4 @@ def _sweep(arcs: DataFrame, labels: DataFrame, volume: float) -> tuple[DataFrame
     may_move = (F.col("own.size") > F.col("degree")) | (F.col("best") > F.col("own"))
     label = F.when(may_move, F.col("best.option")).otherwise(F.col("own.option"))
     moved = stage(choices.select("node", "degree", label.alias("label"), "surplus"))
-    return moved.drop("surplus"), moved.agg(F.sum("surplus")).first()[0] / volume
+    return moved.drop("surplus"), column_sum(moved, "surplus") / volume

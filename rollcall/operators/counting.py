@@ -28,6 +28,15 @@ def sum_by(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
 
 
+def column_sum(stored: DataFrame, column: str) -> float:
+    """The sum of one column of stored rows.
+
+    An ``Observation`` could take it from the write, but in Spark 4.1 a session that has used one can no longer
+    send fitted ML models to its executors.
+    """
+    return stored.agg(F.sum(column)).first()[0]
+
+
 def categories_of(counts: DataFrame, category: str, order: Sequence[Column | str]) -> list[str]:
     """The categories in ``counts``, in the given order, to serve as column names.
 

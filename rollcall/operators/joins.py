@@ -7,15 +7,21 @@ shuffle. A side that was just aggregated by the join key does not, so such joins
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.runtime import stage
+
 # A million bigint keys make a hash table of a few dozen megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_FIELD = 24
+
 ROWS_PER_SALT = 20_000
 _MAX_SALTS = 4096
 
@@ -57,22 +63,65 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated right rows")
+    hot = hot_keys(left, keys, rows_per_salt)
+    return _spread(left, keys, hot).join(_repeat(right, keys, hot), [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table of flat columns that is usually small, but has no bound.
+
+    The table is stored and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, and beyond that both
+    sides are shuffled with their hot keys salted. The result is the same.
+    """
+    stored = stage(table)
+    varying = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(varying, F.lit(_BYTES_PER_FIELD * len(stored.columns)))
+    if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how)
+
+
+@contextmanager
+def repeated_join(
+    left: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that inner-joins ``left``, salted and shuffled only once, with each new right side.
+
+    The shuffled rows are cached for the length of the block. If an executor is lost, Spark makes its part again.
+    """
+    hot = stage(hot_keys(left, keys, rows_per_salt))
+    salted = not hot.isEmpty()
+    on = [*keys, "_salt"] if salted else list(keys)
+    placed = deal_out(_spread(left, keys, hot) if salted else left, *on).sortWithinPartitions(*on).persist()
+    try:
+        # The planner knows how a cache is partitioned only once it is filled.
+        placed.count()
+        yield lambda right: placed.hint("merge").join(_repeat(right, keys, hot) if salted else right, on).drop("_salt")
+    finally:
+        placed.unpersist()
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The keys with over ``rows_per_salt`` rows and their number of ``_salts``, few enough to broadcast."""
     parts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MAX_SALTS))
-    hot = F.broadcast(
-        left.groupBy(*keys)
+    return (
+        rows.groupBy(*keys)
         .count()
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), *keys)
         .limit(_MAX_HOT_KEYS)
         .select(*keys, parts.alias("_salts"))
     )
-    salts = F.coalesce("_salts", F.lit(1))
+
+
+def _spread(left: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     row_hash = F.xxhash64(*left.columns, F.spark_partition_id())
     # Rows with a null key match nothing, so they may go anywhere.
     keyless = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    left_salt = F.when(keyless, row_hash).otherwise(F.pmod(row_hash, salts))
-    right_salts = F.explode(F.sequence(F.lit(0), salts - 1))
+    salt = F.when(keyless, row_hash).otherwise(F.pmod(row_hash, F.coalesce("_salts", F.lit(1))))
+    return left.join(F.broadcast(hot), list(keys), "left").select(*left.columns, salt.alias("_salt"))
+
 
-    spread = left.join(hot, list(keys), "left").select(*left.columns, left_salt.alias("_salt"))
-    repeated = right.join(hot, list(keys), "left").select(*right.columns, right_salts.alias("_salt"))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+def _repeat(right: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    return right.join(F.broadcast(hot), list(keys), "left").select(*right.columns, salts.alias("_salt"))

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.operators.joins import ROWS_PER_SALT, hot_keys
 from rollcall.runtime import materialize
 
 
@@ -76,10 +77,30 @@ def with_running(rows: DataFrame, order: Sequence[Column | str], **results: Runn
     )
 
 
-def successive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Pair each row with the next one of its key, as the structs ``earlier`` and ``later``."""
-    numbered = with_position(rows, [*keys, *order], "_place")
-    whole_row = F.struct(*rows.columns)
-    earlier = numbered.select(*keys, (F.col("_place") + 1).alias("_place"), whole_row.alias("earlier"))
-    later = numbered.select(*keys, "_place", whole_row.alias("later"))
-    return earlier.join(later, [*keys, "_place"]).drop("_place")
+def successive_pairs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Pair each row with the next one of its key, as the structs ``earlier`` and ``later``. Keys must not be null.
+
+    One window does it, in one shuffle. Only keys with over ``hot_rows`` rows are cut into slices.
+    """
+    hot = materialize(hot_keys(rows, keys, hot_rows))
+    if hot.isEmpty():
+        return _pairs_within(rows, keys, order, rows.columns)
+    calm, crowded = (rows.join(F.broadcast(hot), list(keys), how) for how in ("left_anti", "left_semi"))
+    slices = materialize(crowded.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    whole_row, place = F.struct(*rows.columns), F.struct(*order)
+    ends = slices.groupBy(*keys, "_slice").agg(
+        F.min_by(whole_row, place).alias("_first"), F.max_by(whole_row, place).alias("earlier")
+    )
+    across = ends.select("earlier", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_slice")).alias("later"))
+    return (
+        _pairs_within(calm, keys, order, rows.columns)
+        .union(_pairs_within(slices, [*keys, "_slice"], order, rows.columns))
+        .union(across.where(F.col("later").isNotNull()))
+    )
+
+
+def _pairs_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    later = F.lead(F.struct(*columns)).over(Window.partitionBy(*group).orderBy(*order))
+    return rows.select(F.struct(*columns).alias("earlier"), later.alias("later")).where(F.col("later").isNotNull())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import salted_join
+from rollcall.operators.counting import column_sum
+from rollcall.operators.joins import repeated_join, salted_join
 from rollcall.runtime import materialize, stage
 
 
@@ -14,7 +15,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``; the scores add up to 1. A node
     without leaving edges gives its score to all nodes alike. That share is what the edges did not
-    deliver, so it costs one sum per iteration.
+    deliver, so it costs one sum per iteration. The edges are shuffled once for all iterations.
     """
     edges = stage(edges)
     nodes = stage(_degrees(edges))
@@ -29,12 +30,13 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     shares = stage(stay.union(routes.select("src", "dst", F.col("weight") / F.col("weight_out"))))
 
     scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        flows = shares.join(scores.withColumnRenamed("node", "src"), "src")
-        inflow = flows.groupBy("dst").agg((damping * F.sum(F.col("share") * F.col("score"))).alias("inflow"))
-        inflow = materialize(inflow)
-        rest = (1 - inflow.agg(F.sum("inflow")).first()[0]) / node_count
-        scores = inflow.select(F.col("dst").alias("node"), (F.col("inflow") + rest).alias("score"))
+    with repeated_join(shares, ["src"]) as join_shares:
+        for _ in range(iterations):
+            flows = join_shares(scores.withColumnRenamed("node", "src"))
+            arrivals = flows.groupBy("dst").agg((damping * F.sum(F.col("share") * F.col("score"))).alias("inflow"))
+            inflow = materialize(arrivals)
+            rest = (1 - column_sum(inflow, "inflow")) / node_count
+            scores = inflow.select(F.col("dst").alias("node"), (F.col("inflow") + rest).alias("score"))
     return nodes.join(scores, "node")
 
 

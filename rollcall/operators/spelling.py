@@ -9,7 +9,7 @@ from rollcall.operators.columns import union_all
 from rollcall.operators.joins import deal_out, salted_join
 from rollcall.runtime import materialize
 
-# In the last join every left row yields a pair for each right row, so parts must be small.
+# In these joins every left row yields a pair for each right row, so parts must be small.
 _ROWS_PER_SALT = 200
 
 
@@ -50,6 +50,7 @@ def _close_spellings(entries: DataFrame) -> DataFrame:
 
     equal = spellings.where(F.col("count") > 1).select("spelling", F.col("spelling").alias("close"))
     longer = rests.select(F.col("rest").alias("spelling"), F.col("spelling").alias("close"))
-    same_rest = rests.join(rests.withColumnRenamed("spelling", "close"), ["cut", "rest"])
+    others = rests.withColumnRenamed("spelling", "close")
+    same_rest = salted_join(rests, others, ["cut", "rest"], rows_per_salt=_ROWS_PER_SALT)
     replaced = same_rest.where(F.col("spelling") < F.col("close")).select("spelling", "close")
     return union_all(equal, longer, replaced)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.columns import project, rename
 from rollcall.operators.counting import from_wide_row, to_wide_row
-from rollcall.operators.joins import salted_join
+from rollcall.operators.joins import repeated_join, salted_join
 from rollcall.operators.ordered import running_max, running_sum, successive_pairs, with_position, with_running
 from rollcall.operators.picks import first_per_key, last_per_key, top_per_group, with_rank
 from rollcall.operators.spelling import within_one_edit
 from rollcall.operators.temporal import as_of_join, count_following, explode_range, merge_spans, overlapping_pairs
-from tests.support import at, bag
+from tests.support import at, bag, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -105,11 +105,13 @@ def test_running_aggregates_carry_over_slices_without_values(spark):
     assert bag(swept) == bag(expected)
 
 
-def test_successive_pairs(spark):
+@pytest.mark.parametrize("hot_rows", [40, 1000])
+def test_successive_pairs(spark, hot_rows):
     rows = timed_rows(6, 300)
     in_order = sorted(rows, key=lambda row: (row[1], row[2], row[0]))
     expected = [(one[0], other[0]) for one, other in pairwise(in_order) if one[1] == other[1]]
-    pairs = successive_pairs(frame(spark, rows), ["key"], ["ts", "id"])
+    pairs = successive_pairs(frame(spark, rows), ["key"], ["ts", "id"], hot_rows)
+    assert "SortMergeJoin" not in physical_plan(pairs)
     assert bag(pairs.select("earlier.id", "later.id")) == bag(expected)
 
 
@@ -182,3 +184,13 @@ def test_within_one_edit(spark):
     every_pair = rows.join(rows.toDF("other", "other_t", "s"), "s").where("id < other")
     expected = every_pair.where(distance <= 1).select("id", "other", distance)
     assert bag(within_one_edit(rows, "id", "t", "s")) == bag(expected)
+
+
+@pytest.mark.parametrize("rows_per_salt", [20, 1000])
+def test_a_repeated_join_shuffles_only_its_right_side(spark, rows_per_salt):
+    left = frame(spark, timed_rows(9, 300))
+    right = spark.range(5).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    with repeated_join(left, ["key"], rows_per_salt) as join_left:
+        joined = join_left(right)
+        assert bag(joined) == bag(left.join(right, "key"))
+        assert physical_plan(join_left(right)).count("ENSURE_REQUIREMENTS") == 1
