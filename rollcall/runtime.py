@@ -72,10 +72,13 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, which is read by column and has a true size.
 
     Loops that join a result with itself need this. A checkpoint keeps the size estimate of its plan,
-    every join multiplies the estimates, and soon planning alone would take hours.
+    every join multiplies the estimates, and soon planning alone would take hours. The table is
+    removed when the application ends.
     """
     path = work_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    made = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).deleteOnExit(made)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
