@@ -13,8 +13,8 @@ from rollcall.sources.tables import Source, Tables
 BASELINE_DAYS = 28
 MIN_BASELINE_DAYS = 14
 
-# In a day's overall traffic a center weighs at most this much, so that no single one sets the pace.
-_MAX_WEIGHT_IN_TRAFFIC = 100
+# Centers are dealt into this many panels, and a day's traffic is the median of what the panels saw.
+_PANELS = 15
 
 
 def center_activity_anomalies(spark: SparkSession, source: Source, threshold: float = 4.0) -> DataFrame:
@@ -33,8 +33,16 @@ def center_activity_anomalies(spark: SparkSession, source: Source, threshold: fl
         .groupBy(F.col("center").alias("center_id"), "log_date")
         .agg(F.count_distinct("event_id").alias("events"))
     )
-    scored = _with_score(stage(_with_baseline(_with_silent_days(daily))))
+    return (
+        daily_anomalies(daily, threshold)
+        .join(center_profiles(tables), "center_id")
+        .select("center_id", "kind", "status", "log_date", "anomaly", "events", "expected", "score")
+    )
 
+
+def daily_anomalies(daily: DataFrame, threshold: float) -> DataFrame:
+    """The anomalies in the ``events`` per ``center_id`` and ``log_date``, where a silent day has no row."""
+    scored = _with_score(stage(_with_baseline(_with_silent_days(daily))))
     score = F.col("score")
     anomaly = (
         F.when(score > 0, "flood")
@@ -47,9 +55,28 @@ def center_activity_anomalies(spark: SparkSession, source: Source, threshold: fl
         scored.where(F.abs(score) >= threshold)
         .withColumn("first_alarm", first_alarm)
         .where("first_alarm")
-        .join(center_profiles(tables), "center_id")
-        .select("center_id", "kind", "status", "log_date", anomaly.alias("anomaly"), "events", "expected", "score")
+        .select("center_id", "log_date", anomaly.alias("anomaly"), "events", "expected", "score")
+    )
+
+
+def _traffic(daily: DataFrame) -> DataFrame:
+    """How busy each day was, as a multiple of the usual. Scaling all counts leaves it unchanged.
+
+    A center's events count relative to its own level, with a weight that grows only as the root of that level.
+    A flood or an outage moves one panel, and so hardly the median. Where most panels were silent, the mean serves.
+    """
+    levelled = daily.withColumn("level", F.avg("events").over(Window.partitionBy("center_id")))
+    panels = levelled.groupBy("log_date", F.pmod(F.xxhash64("center_id"), F.lit(_PANELS)).alias("panel")).agg(
+        F.sum(F.col("events") / F.sqrt("level")).alias("activity")
+    )
+    relative = panels.withColumn("pace", F.col("activity") / F.avg("activity").over(Window.partitionBy("panel")))
+    # The rows are one per calendar day and panel.
+    staffed = relative.withColumn("panels", F.size(F.collect_set("panel").over(Window.partitionBy())))
+    days = staffed.groupBy("log_date", "panels").agg(
+        F.sort_array(F.collect_list("pace"), asc=False).alias("paces"), F.sum("pace").alias("total")
     )
+    median = F.get("paces", F.shiftright("panels", 1))
+    return days.select("log_date", F.coalesce(median, F.col("total") / F.col("panels")).alias("traffic"))
 
 
 def _with_silent_days(daily: DataFrame) -> DataFrame:
@@ -59,8 +86,7 @@ def _with_silent_days(daily: DataFrame) -> DataFrame:
     """
     # One row per calendar day, which bounds its windows and its broadcast.
     calendar = F.broadcast(
-        daily.groupBy("log_date")
-        .agg(F.sum(F.least("events", F.lit(_MAX_WEIGHT_IN_TRAFFIC))).cast("double").alias("traffic"))
+        _traffic(daily)
         .withColumn("day", F.row_number().over(Window.orderBy("log_date")))
         .withColumn("last_day", F.max("day").over(Window.partitionBy()))
     )

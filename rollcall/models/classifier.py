@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from rollcall.runtime import stage
 
-# The most frequent values get a weight, which bounds the model even if a column holds free text.
-_MAX_TRAITS = 4096
+MAX_ITERATIONS = 500
+
+# CountVectorizer drops rare values beyond a default size. This is the most that a vector can hold.
+_EVERY_VALUE = 2**31 - 1
 
 
 def predict_probability(
@@ -26,12 +29,14 @@ def predict_probability(
     predict_for: Column,
     categories: Mapping[str, Column],
     amounts: Mapping[str, Column] | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn the flag ``label`` on some rows; return ``key``, ``label`` and ``probability`` for others.
 
     The model sees only ``categories`` and ``amounts``. A missing value is a trait of its own, and a
     value never seen in learning has no effect. If the learning rows do not show both outcomes, every
-    row gets their smoothed rate.
+    row gets their smoothed rate. Every value seen gets a weight. The fit runs until it converges, and
+    warns if ``max_iterations`` come first.
     """
     amounts = amounts or {}
     described = {**categories, **{name: value.isNull() for name, value in amounts.items()}}
@@ -52,9 +57,11 @@ def predict_probability(
     if positives in (0, size):
         return wanted.select(key, label, F.lit((positives + 1) / (size + 2)).alias("probability"))
     steps = [
-        CountVectorizer(inputCol="_traits", outputCol="_flags", vocabSize=_MAX_TRAITS),
+        CountVectorizer(inputCol="_traits", outputCol="_flags", vocabSize=_EVERY_VALUE),
         VectorAssembler(inputCols=["_flags", *amounts], outputCol="features"),
-        LogisticRegression(labelCol="_outcome", regParam=0.005, maxIter=30, tol=1e-4),
+        LogisticRegression(labelCol="_outcome", regParam=0.005, maxIter=max_iterations),
     ]
     model = Pipeline(stages=steps).fit(learning.withColumn("_outcome", F.col(label).cast("double")))
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        warnings.warn(f"The model of {label} had not converged after {max_iterations} iterations", stacklevel=2)
     return model.transform(wanted).select(key, label, vector_to_array("probability")[1].alias("probability"))

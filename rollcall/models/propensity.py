@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import days_between
 from rollcall.functions.labels import CENTER_COUNTRY
-from rollcall.models.classifier import predict_probability
+from rollcall.models.classifier import MAX_ITERATIONS, predict_probability
 from rollcall.plans.centers import center_profiles
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.shop.records import drafts_with_outcome
@@ -32,6 +32,7 @@ def early_leave_model(
     learn_before: date = date(2023, 5, 1),
     predict_from: date = date(2023, 8, 1),
     predict_before: date = date(2023, 11, 1),
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The chance, as known at approval, that an enrollment ends within 90 days.
 
@@ -61,11 +62,16 @@ def early_leave_model(
             "year_of_life": F.width_bucket(days_between(birthday, approved) / 365.25, F.lit(0), F.lit(7), 7),
             **{name: F.col(name) for name in attributes},
         },
+        max_iterations=max_iterations,
     )
 
 
 def workspace_purchase_model(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, learn_before: date = date(2023, 10, 1)
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    learn_before: date = date(2023, 10, 1),
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The chance that a draft is bought, from its contents, its exclusion settings and its platform."""
     categories = ("device_os", *DRAFT_FILTERS)
@@ -79,4 +85,5 @@ def workspace_purchase_model(
         predict_for=~earlier,
         categories={name: F.lower(name) for name in categories},
         amounts={name: F.log1p(name) for name in DRAFT_COUNTS},
+        max_iterations=max_iterations,
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,16 +15,22 @@ from rollcall.runtime import run_together, stage
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.tables import Source, Tables
 
-_CELLS_PER_SHARE = 50
-
 # k-means can settle on a poor split, so it is started several times and the best result is kept.
 _STARTS = 4
 
 
 def center_usage_segments(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, segments: int = 4, min_events: int = 30
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    segments: int = 4,
+    min_events: int = 30,
+    max_iterations: int = 300,
 ) -> DataFrame:
-    """Each sufficiently active center with its shares of events by menu and its ``segment``."""
+    """Each sufficiently active center with its shares of events by menu and its ``segment``.
+
+    k-means runs until its means stand still, and warns if ``max_iterations`` come first.
+    """
     events = with_values(Tables(spark, source).log, "center", "menu").select("event_id", "center", "menu")
     menus = {f"{menu}_share": F.col("menu") == menu for menu in settings.post_menus}
     menus["other_share"] = ~F.col("menu").isin(*settings.post_menus)
@@ -37,29 +44,25 @@ def center_usage_segments(
         .where(F.col("event_count") >= min_events)
     )
     shares = list(menus)
-    return centers.withColumn("segment", _nearest(shares, _segment_means(centers, shares, segments)))
+    return centers.withColumn("segment", _nearest(shares, _segment_means(centers, shares, segments, max_iterations)))
 
 
-def _segment_means(centers: DataFrame, shares: Sequence[str], segments: int) -> list[list[float]]:
-    """Run k-means on a fine grid, each cell weighted by its centers and placed at their mean.
-
-    The grid has a fixed size, so the many passes of k-means cost the same for any number of centers.
-    """
-    cell = [F.floor(F.col(name) * _CELLS_PER_SHARE) for name in shares]
-    cells = stage(
-        centers.groupBy(*cell)
-        .agg(array_to_vector(F.array(*map(F.avg, shares))).alias("features"), F.count("*").alias("centers"))
-        .select("features", "centers")
-    )
-    few = cells.take(segments + 1)
+def _segment_means(centers: DataFrame, shares: Sequence[str], segments: int, max_iterations: int) -> list[list[float]]:
+    """Run k-means on the distinct mixes, each weighted by its centers."""
+    counted = centers.groupBy(*shares).count()
+    mixes = stage(counted.select(array_to_vector(F.array(*shares)).alias("features"), "count"))
+    few = mixes.take(segments + 1)
     if len(few) <= segments:
+        # A segment for each mix leaves no distance at all.
         return sorted(row.features.toArray().tolist() for row in few)
     models = run_together(
         centers.sparkSession,
-        lambda seed: KMeans(k=segments, weightCol="centers", seed=seed).fit(cells),
+        lambda seed: KMeans(k=segments, weightCol="count", seed=seed, maxIter=max_iterations, tol=1e-9).fit(mixes),
         range(_STARTS),
     )
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        warnings.warn(f"The segments had not settled after {max_iterations} iterations", stacklevel=2)
     return sorted(mean.tolist() for mean in best.clusterCenters())
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.models.anomalies import center_activity_anomalies
+from rollcall.models.anomalies import center_activity_anomalies, daily_anomalies
 from rollcall.models.classifier import predict_probability
 from rollcall.models.forecast import center_post_forecast
 from rollcall.models.propensity import early_leave_model, workspace_purchase_model
@@ -148,20 +148,55 @@ def test_the_forecast_sees_through_a_holiday_and_knows_newcomers_and_leavers(spa
     assert dict(forecast.select("center_id", "forecast").collect()) == {1: 100, 2: 10, 3: 0}
 
 
-def test_planted_anomalies_are_flagged_once_and_shared_lulls_are_not(spark, tmp_path):
-    rng, start = random.Random(1), day("2023-11-06")
+PLANTED = [(1, 30, "flood"), (2, 31, "slump"), (3, 28, "outage"), (4, 35, "exit")]
+START = day("2023-11-06")
+
+
+def days_with_planted_anomalies(centers):
+    rng = random.Random(1)
 
     def events_on(center, offset):
         usual = rng.randint(54, 66) // (5 if offset % 7 > 4 or offset == 21 else 1)
         planted = {(1, 30): 300, (2, 31): 5, (3, 28): 0, (3, 29): 0, (99, 30): 300}
         return 0 if center == 4 and offset >= 35 else planted.get((center, offset), usual)
 
-    places = [(center, offset) for center in (*range(1, 21), 99, None) for offset in range(42)]
-    log = [(center, start + timedelta(offset)) for center, offset in places for _ in range(events_on(center, offset))]
+    return [(center, START + timedelta(n), events_on(center, n)) for center in centers for n in range(42)]
+
+
+def flagged(anomalies):
+    return sorted((row.center_id, (row.log_date - START).days, row.anomaly) for row in anomalies.collect())
+
+
+def test_planted_anomalies_are_flagged_once_and_shared_lulls_are_not(spark, tmp_path):
+    days = days_with_planted_anomalies((*range(1, 21), 99, None))
+    log = [(center, log_date) for center, log_date, count in days for _ in range(count)]
     events = records("event_id center log_date", *((n, *row) for n, row in enumerate(log)))
     copies = [next(row for row in events if row["center"] == 5 and row["log_date"] > day("2023-12-10"))] * 500
     source = write_tables(tmp_path, activity_log=events + copies, centers_center=[{"id": n} for n in range(1, 21)])
 
-    anomalies = center_activity_anomalies(spark, source).collect()
-    flagged = [(row.center_id, (row.log_date - start).days, row.anomaly) for row in anomalies]
-    assert sorted(flagged) == [(1, 30, "flood"), (2, 31, "slump"), (3, 28, "outage"), (4, 35, "exit")]
+    assert flagged(center_activity_anomalies(spark, source)) == PLANTED
+
+
+@pytest.mark.parametrize("volume", [10, 100])
+def test_the_same_anomalies_are_found_at_any_volume(spark, volume):
+    days = [(*place, count * volume) for *place, count in days_with_planted_anomalies((*range(1, 21), 99)) if count]
+    daily = spark.createDataFrame(days, "center_id long, log_date date, events long")
+    assert flagged(daily_anomalies(daily, threshold=4.0)) == [*PLANTED, (99, 30, "flood")]
+
+
+def test_four_close_mixes_give_four_segments(spark, tmp_path):
+    log = [(center, "chat" if n <= center % 4 else "album") for center in range(8) for n in range(400 + center)]
+    events = records("event_id center menu", *((n, *row) for n, row in enumerate(log)))
+    segmented = center_usage_segments(spark, write_tables(tmp_path, activity_log=events))
+    segments = [row.segment for row in sorted(segmented.collect())]
+    assert segments[:4] == segments[4:] and set(segments) == {0, 1, 2, 3}
+
+
+def test_each_of_thousands_of_values_gets_a_weight(spark):
+    rows = spark.range(15_000).withColumn("left", F.col("id") % 2 == 0)
+    later = F.col("id") >= 10_000
+    options = {"learn_from": ~later, "predict_for": later, "categories": {"kind": F.col("id") % 5000}}
+    predicted = predict_probability(rows, "id", "left", **options).collect()
+    assert all(abs(row.probability - row.left) < 0.2 for row in predicted)
+    with pytest.warns(UserWarning, match="not converged"):
+        predict_probability(rows, "id", "left", **options, max_iterations=1)
