@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from rollcall.functions.dates import date_in_name, dated_name
 from rollcall.sinks.folders import Folder
@@ -18,7 +19,17 @@ from rollcall.sources.schemas import SCHEMAS, TEXT, struct_of
 # An event's day is not in its line but in the name of its folder.
 EVENT_SCHEMA = StructType([field for field in SCHEMAS["activity_log"] if field.name != "log_date"])
 
-REQUIRED_FIELDS = ("event_id", "menu", "action", "center")
+# As in a search service, a number may be written as text. So fields are read as text and then cast.
+EVENT_AS_TEXT = struct_of(**dict.fromkeys(EVENT_SCHEMA.names, TEXT))
+
+REQUIRED_FIELDS = ("menu", "action", "center")
+
+
+def typed_event(fields: Column, spare_id: Column) -> Column:
+    """An event from its fields as text. What cannot be read is null, and ``spare_id`` stands in for a lacking id."""
+    typed = {field.name: fields[field.name].try_cast(field.dataType) for field in EVENT_SCHEMA}
+    typed["event_id"] = F.coalesce(typed["event_id"], spare_id)
+    return F.struct(*(value.alias(name) for name, value in typed.items()))
 
 
 @dataclass(frozen=True)
@@ -37,28 +48,29 @@ class LogFolders:
     def read(self, spark: SparkSession, days: Iterable[date]) -> DataFrame:
         """Every ``line`` of the given days with its ``log_date``, parsed ``event`` and ``problem``.
 
-        The problem is ``malformed`` if the line is not one JSON object that fits the schema,
-        ``incomplete`` if a required field is null, and otherwise null.
+        The problem is ``malformed`` if the line is not valid JSON, ``incomplete`` if a required field
+        is missing or unreadable, and otherwise null. A line without an id is an event of its own.
         """
         lines = spark.read.text([f"{self.path}/{dated_name(self.prefix, day)}" for day in days])
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        # from_json stops after the first value. Inside a list, whatever follows that is noticed too.
-        wrapped = F.concat(F.lit('{"events":['), "value", F.lit("]}"))
-        parsed = F.from_json(
-            wrapped,
-            struct_of(events=ArrayType(EVENT_SCHEMA), unparsed=TEXT),
-            {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false"},
-        )
-        event = F.get("parsed.events", 0)
-        whole = F.col("parsed.unparsed").isNull() & (F.size("parsed.events") == 1) & event.isNotNull()
-        complete = F.least(*(event[name].isNotNull() for name in REQUIRED_FIELDS))
-        return lines.select(
+        parsed = lines.select(
             date_in_name(folder).alias("log_date"),
             F.col("value").alias("line"),
-            parsed.alias("parsed"),
-        ).select(
-            "log_date",
-            "line",
-            event.alias("event"),
-            F.when(~whole, "malformed").when(~complete, "incomplete").alias("problem"),
+            F.from_json("value", EVENT_AS_TEXT).alias("fields"),
+            F.xxhash64("_metadata.file_path", F.monotonically_increasing_id()).alias("spare_id"),
         )
+        events = parsed.select("log_date", "line", typed_event(F.col("fields"), F.col("spare_id")).alias("event"))
+        complete = F.least(*(F.col("event")[name].isNotNull() for name in REQUIRED_FIELDS))
+        return events.withColumn("problem", F.when(~_is_json(F.col("line")), "malformed").when(~complete, "incomplete"))
+
+
+def _is_json(line: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    Spark's parser stops after the first value. So the text is put in a list before a mark, under a key, neither of
+    which it can know. The mark comes second only if the text has neither added a value nor left the list.
+    """
+    mark = f"m{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit(f'{{"{mark}":['), line, F.lit(f',"{mark}"]}}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.get(F.from_json(wrapped, f"{mark} array<string>", strict)[mark], 1).eqNullSafe(mark)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.operators.columns import rename
@@ -136,11 +138,11 @@ def read_export(spark: SparkSession, path: str, export: str) -> DataFrame:
     """Read an export's CSV files under clean names. A file with other headers fails the job.
 
     A record that does not fit the schema keeps its text in ``unparsed_text``, which is null for all
-    others. Files with line breaks inside fields cannot be split, so export to many files.
+    others. Files with line breaks inside fields cannot be split, so export to many files. Each
+    file may end its lines in LF or in CRLF.
     """
     reader = spark.read.schema(export_schema(export).add(UNPARSED, TEXT)).options(
         **CSV_DIALECT,
-        lineSep=_line_end(spark, path),
         enforceSchema="false",
         columnNameOfCorruptRecord=UNPARSED,
         # The default is NUL, which would then be lost wherever it comes before a quote.
@@ -149,10 +151,16 @@ def read_export(spark: SparkSession, path: str, export: str) -> DataFrame:
         # holds, it stays empty text and only a field with nothing in it is null.
         nullValue=uuid.uuid4().hex,
     )
-    return with_clean_names(reader.csv(path), export)
-
-
-def _line_end(spark: SparkSession, path: str) -> str:
-    """How the header line ends. Left to find out by itself, Spark rewrites line breaks inside fields."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+    # A filter on the file's path is applied before any file is opened.
+    in_crlf_file = F.col("_metadata.file_path").isin(_crlf_files(spark, path))
+    endings = {"\r\n": in_crlf_file, "\n": ~in_crlf_file}
+    parts = (reader.csv(path, lineSep=ending).where(chosen) for ending, chosen in endings.items())
+    return with_clean_names(reduce(DataFrame.union, parts), export)
+
+
+def _crlf_files(spark: SparkSession, path: str) -> list[str]:
+    """The files whose header ends in CRLF. Left to find out by itself, Spark rewrites line breaks inside fields."""
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = numbered.groupBy("file_path").agg(F.min_by(F.col("value").endswith("\r"), "place").alias("crlf"))
+    return [row.file_path for row in headers.where("crlf").collect()]

@@ -34,8 +34,8 @@ def write_export(path, rows, headers=HEADERS["item"], line_end="\n"):
 
 
 def test_log_lines_are_loaded_once_or_quarantined_as_they_were(spark, tmp_path):
-    malformed = [event(2)[:-1], event(3) + event(4), event(5) + " x", event(6, ts="noon"), "", "null", "[]", "7"]
-    incomplete = [event(7, center=None), event(None), "{}"]
+    malformed = [event(2)[:-1], event(3) + event(4), event(5) + " x", event(6) + '],"x":[', ""]
+    incomplete = [event(7, center=None), event(8, center="none"), "{}", "null", "[]", "7"]
     good = event(1, ts="2023-03-12T02:30:00.123456", message='"🙂"\n', menu="", unknown_field=[1])
     write_day(tmp_path / "raw", "log-2024.01.15", good, good, *malformed, *incomplete)
     write_day(tmp_path / "raw", "other-2024.01.16", event(8))
@@ -46,12 +46,29 @@ def test_log_lines_are_loaded_once_or_quarantined_as_they_were(spark, tmp_path):
     assert bag(log_quarantine(spark, target).read().select("line", "problem")) == bag(
         [(line, "malformed") for line in malformed] + [(line, "incomplete") for line in incomplete]
     )
-    assert summary.collect() == [(day("2024-01-15"), 13, 8, 3, 1, 1, 4)]
+    assert summary.collect() == [(day("2024-01-15"), 13, 5, 6, 1, 1, 4)]
     assert log_table(spark, target).read().collect() == [
         (1, day("2024-01-15"), at("2023-03-12 02:30:00.123456"), "", "read", 1, None, None, '"🙂"\n')
     ]
 
 
+def test_numbers_as_text_and_lines_with_only_the_required_fields_are_loaded(spark, tmp_path):
+    bare = json.dumps({"menu": "album", "action": "create", "center": 3})
+    write_day(tmp_path / "raw", "log-2024.01.15", event(1, center="12"), event(2, ts="noon"), bare, bare)
+    ingest_log(spark, LogFolders(str(tmp_path / "raw")), str(tmp_path))
+    loaded = log_table(spark, str(tmp_path)).read()
+    assert bag(loaded.select("center", "ts")) == bag([(12, None), (1, None), (3, None), (3, None)])
+
+
+def test_each_export_file_has_its_own_line_ending(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for number, line_end in enumerate(["\n", "\r\n", "\n"], 1):
+        row = {"item_id": number, "product_option": "a\r\nb\nc", "ws_id": 7}
+        write_export(tmp_path / "raw" / f"items {number}.csv", [row], line_end=line_end)
+    loaded = load_item_export(spark, str(tmp_path / "raw"), str(tmp_path / "target"))
+    assert bag(loaded.select(*row)) == bag((number, "a\r\nb\nc", 7) for number in (1, 2, 3))
+
+
 def test_loading_a_day_again_replaces_that_day_only(spark, tmp_path):
     raw, target = tmp_path / "raw", str(tmp_path / "target")
     write_day(raw, "log-2024.01.15", event(1), "torn")
