@@ -7,10 +7,10 @@ links AS (
     FROM centers_admin
     UNION ALL
     SELECT user_id, center_id, 'teacher', 2, row_number() OVER (ORDER BY id DESC)
-    FROM employments_employment
+    FROM employments_employment WHERE teacher_id IS NOT NULL
     UNION ALL
     SELECT c.user_id, e.center_id, 'parent', 3, row_number() OVER (ORDER BY c.id, e.id)
-    FROM enrollments_enrollment e JOIN families_child c ON c.id = e.child_id
+    FROM enrollments_enrollment e JOIN families_child c ON c.id = e.child_id WHERE c.parent_id IS NOT NULL
 ),
 affiliation AS (
     SELECT user_id, center_id, role

@@ -65,6 +65,16 @@ def labelled_users(tables: Tables, settings: Settings) -> DataFrame:
     return reportable_users(tables.users).join(affiliations, "user_id", "left").withColumn("kind", label)
 
 
+def reported_users(tables: Tables, settings: Settings) -> DataFrame:
+    """``labelled_users`` as the user report has them: a link counts only through a teacher or parent record."""
+    tables.open("users_user", "centers_center", *LINK_TABLES)
+    recorded = {
+        "employments_employment": with_values(tables.employments, "teacher_id"),
+        "families_child": with_values(tables.children, "parent_id"),
+    }
+    return labelled_users(tables.replacing(**recorded), settings)
+
+
 def user_affiliation(spark: SparkSession, source: Source) -> DataFrame:
     """One center per linked user: an admin link beats an employment, which beats an enrollment.
 

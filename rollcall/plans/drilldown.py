@@ -18,7 +18,7 @@ from rollcall.operators.joins import keep_listed
 from rollcall.operators.ordered import with_position
 from rollcall.operators.picks import last_per_key
 from rollcall.plans import activity, extracts
-from rollcall.plans.affiliation import ROLES, affiliate, center_links, labelled_users
+from rollcall.plans.affiliation import ROLES, affiliate, center_links, reported_users
 from rollcall.plans.centers import center_profiles
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.tables import Source, Tables
@@ -84,7 +84,7 @@ def winning_links(spark: SparkSession, source: Source) -> DataFrame:
 
 def users_as_reported(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every reportable user with their center, if any, and the cell of the user report they fall in."""
-    return labelled_users(Tables(spark, source), settings).select("user_id", "type", "center_id", "kind")
+    return reported_users(Tables(spark, source), settings).select("user_id", "type", "center_id", "kind")
 
 
 def users_by_own_country(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.labels import platform_label
 from rollcall.operators.counting import categories_of, count_by, from_wide_row, to_wide_row
 from rollcall.plans.activity import active_center_labels, active_users
-from rollcall.plans.affiliation import labelled_users
+from rollcall.plans.affiliation import reported_users
 from rollcall.plans.centers import center_labels
 from rollcall.runtime import materialize
 from rollcall.settings import DEFAULTS, Settings
@@ -21,7 +21,7 @@ def user_count(spark: SparkSession, source: Source, settings: Settings = DEFAULT
     It is the center's country that decides between home and abroad, not the user's own. Users
     without a center count as abroad.
     """
-    return count_by(labelled_users(Tables(spark, source), settings), ["type", "kind"], "user_count")
+    return count_by(reported_users(Tables(spark, source), settings), ["type", "kind"], "user_count")
 
 
 def center_count(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

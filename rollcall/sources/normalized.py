@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.operators.joins import lookup
 from rollcall.sources.schemas import LONG, SCHEMAS, TEXT, conform, struct_of
 from rollcall.sources.shop_exports import HEADERS, export_schema, with_clean_names
 
@@ -65,7 +66,8 @@ def assemble(table: str, stored: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def _look_up(rows: DataFrame, key: str, id_and_value: DataFrame, name: str) -> DataFrame:
-    return rows.join(id_and_value.toDF(key, name), key, "left")
+    """A database gives no size estimates, and most rows share one country, so the lookup is measured first."""
+    return lookup(rows, id_and_value.toDF(key, name), [key], "left")
 
 
 def _with_account(rows: DataFrame, key: str, people: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def _centers(stored: Callable[[str], DataFrame]) -> DataFrame:
     )
     typed = _look_up(stored("centers_center"), "type_id", stored("centers_type"), "type_name")
     coded = _look_up(typed, "portal_center_id", stored("centers_portal_center"), "portal_code")
-    return _look_up(coded, "id", addresses, "addresses")
+    return coded.join(addresses.toDF("id", "addresses"), "id", "left")
 
 
 def _workspaces(stored: Callable[[str], DataFrame]) -> DataFrame:

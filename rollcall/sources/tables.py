@@ -47,6 +47,12 @@ class Tables(Mapping[str, DataFrame]):
         """Open several tables side by side. Each costs a file listing and a small Spark job."""
         run_together(self.spark, self.__getitem__, [name for name in names if name not in self._opened])
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same input with some tables exchanged."""
+        other = Tables(self.spark, self._source)
+        other._opened = self._opened | {name: conform(rows, name) for name, rows in tables.items()}
+        return other
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(name)

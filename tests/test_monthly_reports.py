@@ -7,7 +7,7 @@ import pytest
 from rollcall.plans import activity, affiliation, extracts, leavers, reports
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.tables import Tables
-from tests.support import bag, configured, day, write_tables
+from tests.support import bag, configured, day, records, write_tables
 from tests.tiny_service import TINY_SERVICE
 
 
@@ -97,3 +97,15 @@ def test_one_departed_child_is_enough_and_an_unknown_flag_is_no_departure(spark,
 def test_the_directory_repeats_a_center_per_address_and_admin(spark, service):
     rows = dict(extracts.center_directory(spark, service).groupBy("center_id").count().collect())
     assert rows == {1: 2, 2: 1, 3: 2, 4: 1, 5: 1, 6: 1}
+
+
+def test_a_link_without_a_teacher_or_parent_record_gives_no_center(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        centers_center=TINY_SERVICE["centers_center"],
+        users_user=records("id type alpha2", (1, "teacher", "KR"), (2, "parent", "KR")),
+        employments_employment=records("id teacher_id user_id center_id", (1, 5, 1, 1), (2, None, 1, 2)),
+        families_child=records("id parent_id user_id", (1, None, 2)),
+        enrollments_enrollment=records("id child_id center_id", (1, 1, 1)),
+    )
+    assert bag(reports.user_count(spark, source)) == bag([("teacher", "daycare", 1), ("parent", "not_kr", 1)])
