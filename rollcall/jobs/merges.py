@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rollcall.functions.dates import day_of, month_of
+from rollcall.functions.dates import day_of
 from rollcall.operators.counting import with_values
 from rollcall.plans.activity import posts
-from rollcall.runtime import stage
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.shop.records import latest_states
-from rollcall.sinks.batch_table import BatchTable
+from rollcall.sinks.keyed_table import KeyedTable
 from rollcall.sinks.tables import table_path
 from rollcall.sources.schemas import DATE, LONG, SCHEMAS, TIME, conform, struct_of
 
@@ -23,22 +22,29 @@ class DailyPosts:
     SCHEMA = struct_of(center_id=LONG, event_date=DATE, posts=LONG, first_ts=TIME, last_ts=TIME)
 
     def __init__(self, spark: SparkSession, target: str, settings: Settings = DEFAULTS) -> None:
-        self.table = BatchTable(spark, table_path(target, "daily_posts"), self.SCHEMA, "event_date")
+        self.table = KeyedTable(spark, table_path(target, "daily_posts"), self.SCHEMA, "event_date", "center_id")
         self._settings = settings
 
     def merge(self, batch: str, log: DataFrame) -> None:
         """Merge a batch of whole log days, unless a batch of this name was merged before.
 
         Copies of an event share their log day and so their batch. That lets the counts of batches
-        be added up without looking at an earlier batch again.
+        be added up without looking at an earlier batch again. A batch that holds a log day which was merged
+        under another name is refused, since that day would count twice.
         """
+        if self.table.has(batch):
+            return
+        days = {str(row.log_date): batch for row in log.select("log_date").distinct().collect()}
+        merged = self.table.versions.notes()
+        if repeated := sorted(days.keys() & merged.keys()):
+            raise ValueError(f"The log of {repeated[0]} was already merged as batch {merged[repeated[0]]!r}")
         timed = with_values(posts(conform(log, "activity_log"), self._settings), "ts")
         changes = timed.groupBy("center_id", day_of("ts").alias("event_date")).agg(
             F.count_distinct("event_id").alias("posts"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
-        self.table.merge(batch, changes, self._add_up)
+        self.table.merge(batch, changes, self._add_up, notes=days)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -55,29 +61,23 @@ class DailyPosts:
 class CurrentDrafts:
     """The newest known state of every book draft.
 
-    The table is split by the month of that state. Drafts are mostly edited while they are young, so
-    a batch rewrites a few recent months and reads only the two key columns of the others.
+    A batch reads the two key columns within its own range of ids, and writes only the states that are newer.
     """
 
-    SCHEMA = StructType([*SCHEMAS["workspace"], StructField("month", DATE)])
+    SCHEMA = StructType([*SCHEMAS["workspace"], StructField("bucket", LONG)])
+    _BUCKETS = 8
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = BatchTable(spark, table_path(target, "current_drafts"), self.SCHEMA, "month")
+        self.table = KeyedTable(spark, table_path(target, "current_drafts"), self.SCHEMA, "bucket", "workspace_id")
 
     def merge(self, batch: str, states: DataFrame) -> None:
         """Insert unknown drafts and replace known ones by newer states only, in any order of batches."""
         if self.table.has(batch):
             return
-        known = self.table.read().select("workspace_id", F.col("modified_at").alias("known_at"))
-        newer = stage(
-            latest_states(conform(states, "workspace"))
-            .join(known, "workspace_id", "left")
-            .where(F.col("known_at").isNull() | (F.col("modified_at") > F.col("known_at")))
-        )
-        outdated = self.table.partitions_of(with_values(newer, "known_at").withColumn("month", month_of("known_at")))
-        kept = self.table.read(outdated).join(newer, "workspace_id", "left_anti")
-        added = newer.drop("known_at").withColumn("month", month_of("modified_at"))
-        self.table.replace(batch, kept.unionByName(added), outdated)
+        offered = conform(states, "workspace").withColumn("bucket", F.pmod("workspace_id", F.lit(self._BUCKETS)))
+        known = self.table.read(like=offered).select("workspace_id", F.col("modified_at").alias("known_at"))
+        is_newer = F.col("known_at").isNull() | (F.col("modified_at") > F.col("known_at"))
+        self.table.put(batch, latest_states(offered).join(known, "workspace_id", "left").where(is_newer))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read().drop("bucket")

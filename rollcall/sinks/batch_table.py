@@ -14,66 +14,92 @@ a time. Nothing is deleted here; ``unused_folders`` lists what housekeeping may
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Mapping
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.sinks.batch_log import BatchLog
 from rollcall.sinks.folders import Folder
 
 # Partitions are days or hash buckets, and this many days are more than two centuries.
 MAX_PARTITIONS = 100_000
 
+_WRITES_PER_TIER = 8
+
 
 class BatchTable:
     """The table at ``path``, split by a date or integer column that is never null.
 
-    Partition values are passed around as text, the way they are spelt in folder names.
+    Partition values are passed around as text, the way they are spelt in folder names. Files are sorted by
+    the schema's first column. ``thin`` may drop outdated rows when appended batches are compacted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str,
+        thin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self.spark = spark
         self.schema = schema
         self.partition_by = partition_by
+        self._thin = thin
         self._folder = Folder(spark, path)
-        self._records: dict[str, dict] = {}
+        self._log = BatchLog(self._folder)
 
     def exists(self) -> bool:
         """Whether any batch has been applied. Until then the table reads as empty."""
-        return bool(self._history())
+        return self.version() > 0
+
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._log.count()
 
     def has(self, batch: str) -> bool:
         """Whether the batch with this name has been applied."""
-        return batch in self._history()
+        return self._log.find(batch) is not None
+
+    def notes(self) -> dict[str, str]:
+        """What the batches have noted along with their rows, each key with its latest value."""
+        return dict(self._log.state()["notes"])
+
+    def writes(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
+        """The writes that hold the given partitions, or all."""
+        current = self._log.state()["writes"]
+        return {value: writes for value, writes in current.items() if partitions is None or value in partitions}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
-        return self._scan(
-            self._partition_path(write, value)
-            for value, writes in self._current_writes().items()
-            if partitions is None or value in partitions
-            for write in writes
-        )
+        return self._scan(self.writes(partitions))
+
+    def read_near(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows in the partitions of ``rows`` and within their range of the integer ``key``.
+
+        Files are sorted and ids mostly rise with time, so Parquet's statistics skip most of what is stored.
+        """
+        ranges = self._per_partition(rows, F.min(key), F.max(key))
+        bounds = [bound for pair in ranges.values() for bound in pair if bound is not None]
+        return self.read(ranges).where(F.col(key).between(min(bounds, default=0), max(bounds, default=0)))
 
     def written_by(self, batch: str) -> DataFrame:
         """The rows that an applied batch wrote."""
-        record = self._history()[batch]
-        return self._scan(self._partition_path(record["write"], value) for value in record["holds"])
+        record = self._log.find(batch)
+        return self._scan({value: [record["write"]] for value in record["holds"]})
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
-        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        found = {row[0] for row in values.limit(MAX_PARTITIONS + 1).collect()}
-        if len(found) > MAX_PARTITIONS:
-            raise ValueError(f"{self.partition_by} has too many values to split a table by")
-        if None in found:
-            raise ValueError(f"{self.partition_by} is null in some rows")
-        return found
+        return set(self._per_partition(rows, F.count("*")))
 
-    def append(self, batch: str, rows: DataFrame) -> None:
+    def append(self, batch: str, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Add ``rows`` to what the table holds."""
-        self.replace(batch, rows, ())
+        if not self.has(batch):
+            self._compact()
+            self._commit(batch, rows, {}, notes)
 
     def append_unseen(self, batch: str, rows: DataFrame, key: str) -> DataFrame:
         """Add one row per ``key`` that its partition does not hold yet, and return those added.
@@ -83,13 +109,13 @@ class BatchTable:
         """
         if not self.has(batch):
             identity = [self.partition_by, key]
-            stored = self.read(self.partitions_of(rows))
-            self.append(batch, rows.dropDuplicates(identity).join(stored, identity, "left_anti"))
+            self.append(batch, rows.dropDuplicates(identity).join(self.read_near(rows, key), identity, "left_anti"))
         return self.written_by(batch)
 
     def merge(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows + changes)``.
 
+        This suits partitions of a bounded size; ``KeyedTable`` is for those that grow with the data.
         ``changes`` is read twice, first for its partitions alone, and must not change in between.
         """
         if self.has(batch):
@@ -97,22 +123,16 @@ class BatchTable:
         touched = self.partitions_of(changes)
         self.replace(batch, combine(self.read(touched).unionByName(changes)), touched)
 
-    def replace(self, batch: str, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
-        """Empty the given partitions, or all, and add ``rows``, in one step."""
-        if self.has(batch):
-            return
-        record_name = self._next_record()
-        emptied = sorted(self._current_writes() if partitions is None else partitions)
-        write = f"write=w{uuid.uuid4().hex}"
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(f"{self._folder.path}/{write}")
-        record = {"batch": batch, "write": write, "empties": emptied, "holds": self._values_in(write)}
-        self._folder.add_record(record_name, record)
+    def replace(
+        self, batch: str, rows: DataFrame, partitions: Collection[str], notes: Mapping[str, str] | None = None
+    ) -> None:
+        """Empty the given partitions and add ``rows``, in one step."""
+        if not self.has(batch):
+            self._commit(batch, rows, self.writes(partitions), notes)
 
     def unused_folders(self) -> list[str]:
         """Partition folders that were replaced or never completed. Ask while no batch is running."""
-        current = self._current_writes()
+        current = self.writes()
         return [
             self._partition_path(write, value)
             for write in self._folder.names()
@@ -121,24 +141,39 @@ class BatchTable:
             if write not in current.get(value, ())
         ]
 
-    def _history(self) -> dict[str, dict]:
-        """The records by batch name, oldest first. Records never change, so each is read once."""
-        while self._folder.has(self._next_record()):
-            record = self._folder.read_record(self._next_record())
-            self._records[record["batch"]] = record
-        return self._records
-
-    def _next_record(self) -> str:
-        return f"_batches/{len(self._records) + 1:08d}.json"
-
-    def _current_writes(self) -> dict[str, list[str]]:
-        writes: dict[str, list[str]] = {}
-        for record in self._history().values():
-            for value in record["empties"]:
-                writes.pop(value, None)
-            for value in record["holds"]:
-                writes.setdefault(value, []).append(record["write"])
-        return writes
+    def _compact(self) -> None:
+        """Unite a partition's writes of one tier, once there are enough, into one of the next.
+
+        So a row is rewritten, and a partition has folders, only in the logarithm of the number of batches.
+        """
+        for tier in count():
+            peers = {
+                value: [write for write in writes if write.startswith(f"write=t{tier}-")]
+                for value, writes in self.writes().items()
+            }
+            crowded = {value: writes for value, writes in peers.items() if len(writes) >= _WRITES_PER_TIER}
+            if not crowded:
+                return
+            self._commit(uuid.uuid4().hex, self._thin(self._scan(crowded)), crowded, tier=tier + 1)
+
+    def _commit(
+        self, batch: str, rows: DataFrame, retires: dict, notes: Mapping[str, str] | None = None, tier: int = 0
+    ) -> None:
+        write = f"write=t{tier}-{uuid.uuid4().hex}"
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
+        in_order = balanced.sortWithinPartitions(self.partition_by, self.schema.names[0])
+        in_order.write.partitionBy(self.partition_by).parquet(f"{self._folder.path}/{write}")
+        contents = {"write": write, "holds": self._values_in(write), "retires": retires, "notes": dict(notes or {})}
+        self._log.commit({"batch": batch, **contents})
+
+    def _per_partition(self, rows: DataFrame, *measures: Column) -> dict[str, list]:
+        measured = rows.groupBy(self.partition_by).agg(*measures).limit(MAX_PARTITIONS + 1).collect()
+        if len(measured) > MAX_PARTITIONS:
+            raise ValueError(f"{self.partition_by} has too many values to split a table by")
+        if any(row[0] is None for row in measured):
+            raise ValueError(f"{self.partition_by} is null in some rows")
+        return {str(value): rest for value, *rest in measured}
 
     def _values_in(self, write: str) -> list[str]:
         prefix = f"{self.partition_by}="
@@ -147,9 +182,9 @@ class BatchTable:
     def _partition_path(self, write: str, value: str) -> str:
         return f"{self._folder.path}/{write}/{self.partition_by}={value}"
 
-    def _scan(self, paths: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        folders = list(paths)
+    def _scan(self, writes: Mapping[str, list[str]]) -> DataFrame:
+        folders = [self._partition_path(write, value) for value, names in writes.items() for write in names]
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return reader.option("basePath", self._folder.path).parquet(*folders).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
+        return reader.parquet(*folders).select(*self.schema.names)

@@ -2,5 +2,5 @@
 
 An event counts however late it arrives, so no watermark could ever close a window or let the state
 store forget an event id. The jobs therefore keep their history in tables split by day, and an
-increment reads and rewrites only the days that it touches.
+increment reads only the days and writes only the keys that it touches.
 """

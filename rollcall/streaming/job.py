@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from rollcall.runtime import work_folder
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.batch_table import BatchTable
+from rollcall.sinks.keyed_table import KeyedTable
 from rollcall.sinks.tables import table_path
 from rollcall.sources.schemas import SCHEMAS
 
@@ -31,7 +32,7 @@ class LogStream(ABC):
         self.spark = spark
         self.target = target or work_folder(spark, "stream")
         self.settings = settings
-        self._tables: dict[str, BatchTable] = {}
+        self._tables: dict[str, BatchTable | KeyedTable] = {}
 
     def prepare(self, log: DataFrame) -> DataFrame:
         """The streaming part of the plan. Its output reaches ``apply`` one increment at a time."""
@@ -95,9 +96,15 @@ class LogStream(ABC):
             self._tables[name] = BatchTable(self.spark, table_path(self.target, name), schema, partition_by)
         return self._tables[name]
 
+    def keyed_table(self, name: str, schema: StructType, partition_by: str, key: str) -> KeyedTable:
+        """One of this stream's tables, in which an increment rewrites only its own keys."""
+        if name not in self._tables:
+            self._tables[name] = KeyedTable(self.spark, table_path(self.target, name), schema, partition_by, key)
+        return self._tables[name]
+
     def first_arrivals(self, events: DataFrame, batch: str) -> DataFrame:
         """The events that no earlier increment held, once each.
 
-        Copies share their log day, so a live increment is compared with about one day of events.
+        Copies share their log day, so an increment is compared only with its own days and range of ids.
         """
         return self.table("events", events.schema, "log_date").append_unseen(batch, events, "event_id")

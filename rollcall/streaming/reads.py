@@ -12,9 +12,9 @@ from rollcall.functions.rules import is_post
 from rollcall.operators.counting import with_values
 from rollcall.operators.joins import salted_join
 from rollcall.operators.temporal import count_following
-from rollcall.runtime import materialize
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.batch_table import BatchTable
+from rollcall.sinks.keyed_table import KeyedTable
 from rollcall.sources.schemas import DATE, FLAG, LONG, TIME, struct_of
 from rollcall.sources.tables import Source, Tables
 from rollcall.streaming.job import LogStream
@@ -35,7 +35,7 @@ class PostReads(LogStream):
         return self.table("events", schema, "event_date")
 
     @property
-    def tallies(self) -> BatchTable:
+    def tallies(self) -> KeyedTable:
         schema = struct_of(
             event_id=LONG,
             post_id=LONG,
@@ -45,7 +45,7 @@ class PostReads(LogStream):
             read_count=LONG,
             first_read_ts=TIME,
         )
-        return self.table("post_reads", schema, "posted_date")
+        return self.keyed_table("post_reads", schema, "posted_date", "event_id")
 
     def prepare(self, log: DataFrame) -> DataFrame:
         is_read = F.col("action") == "read"
@@ -56,14 +56,16 @@ class PostReads(LogStream):
         arrivals = self.events.append_unseen(batch, rows, "event_id")
         if self.tallies.has(batch):
             return
+        lowest, highest = arrivals.agg(F.min("post_id"), F.max("post_id")).first()
+        in_range = F.col("post_id").between(F.lit(lowest), F.lit(highest))
         # A read may belong to a post of the day before, and a post may have reads on the day after.
-        posted = self.events.read(self._days_around(arrivals, [-1, 0])).where(~F.col("is_read"))
-        reads = self.events.read(self._days_around(arrivals, [-1, 0, 1])).where("is_read")
+        posted = self.events.read(self._days_around(arrivals, [-1, 0])).where(in_range & ~F.col("is_read"))
+        reads = self.events.read(self._days_around(arrivals, [-1, 0, 1])).where(in_range & F.col("is_read"))
         concerned = salted_join(posted, arrivals.select("post_id").distinct(), ["post_id"], "left_semi")
 
         anchors = concerned.select("event_id", "post_id", "center", "ts", "event_date")
         recounted = count_following(anchors, reads, "post_id", "ts", timedelta(hours=24))
-        self.tallies.merge(batch, materialize(recounted.toDF(*self.tallies.schema.names)), self._keep_latest)
+        self.tallies.put(batch, recounted.toDF(*self.tallies.schema.names))
 
     def result(self) -> DataFrame:
         return self.tallies.read().drop("posted_date")
@@ -72,13 +74,6 @@ class PostReads(LogStream):
         shifted = events.select("event_date").distinct().withColumn("offset", F.explode(F.lit(offsets)))
         return self.events.partitions_of(shifted.withColumn("event_date", F.date_add("event_date", "offset")))
 
-    @staticmethod
-    def _keep_latest(tallies: DataFrame) -> DataFrame:
-        """Reads are only ever added, so the latest tally has the most reads and the earliest first one."""
-        return tallies.groupBy("event_id", "post_id", "center_id", "posted_ts", "posted_date").agg(
-            F.max("read_count").alias("read_count"), F.min("first_read_ts").alias("first_read_ts")
-        )
-
 
 def stream_post_reads(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay the log and return every post with its number of reads within a day and the first of them."""

@@ -11,7 +11,7 @@ from rollcall.functions.dates import day_of
 from rollcall.functions.rules import is_create
 from rollcall.operators.counting import with_values
 from rollcall.operators.temporal import merge_spans
-from rollcall.sinks.batch_table import BatchTable
+from rollcall.sinks.keyed_table import KeyedTable
 from rollcall.sources.schemas import DATE, LONG, TIME, struct_of
 from rollcall.sources.tables import Source, Tables
 from rollcall.streaming.job import LogStream
@@ -23,16 +23,16 @@ class UserSessions(LogStream):
     """Groups each user's events into sessions that end after more than ``idle_limit`` without one.
 
     The table ``session_parts`` holds the sessions cut at midnight, so that a late event changes its
-    own day only, even if it joins two sessions. Parts near midnight are joined when they are read.
+    own user's day only, even if it joins two sessions. Parts near midnight are joined when they are read.
     """
 
     columns = ("event_id", "log_date", "ts", "user_id", "action")
     idle_limit = timedelta(minutes=30)
 
     @property
-    def parts(self) -> BatchTable:
+    def parts(self) -> KeyedTable:
         schema = struct_of(user_id=LONG, event_date=DATE, first_ts=TIME, last_ts=TIME, event_count=LONG, creates=LONG)
-        return self.table("session_parts", schema, "event_date")
+        return self.keyed_table("session_parts", schema, "event_date", "user_id")
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return with_values(log, "user_id", "ts")

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.counting import with_values
 from rollcall.operators.temporal import merge_spans
 from rollcall.plans.activity import posts
+from rollcall.runtime import materialize
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sinks.batch_table import BatchTable
+from rollcall.sinks.keyed_table import KeyedTable
 from rollcall.sources.schemas import LONG, TIME, struct_of
 from rollcall.sources.tables import Source, Tables
 from rollcall.streaming.job import LogStream
 
+# Buckets only name folders. A large one is written by many tasks, and an increment rewrites none.
 _BUCKETS = 8
+_CENTER = ("center_id", "bucket")
 
 
 class CenterSilences(LogStream):
@@ -45,13 +48,14 @@ class CenterSilences(LogStream):
         self._observed_until = observed_until
 
     @property
-    def stretches(self) -> BatchTable:
-        return self.table("stretches", struct_of(center_id=LONG, bucket=LONG, first_ts=TIME, last_ts=TIME), "bucket")
+    def stretches(self) -> KeyedTable:
+        schema = struct_of(center_id=LONG, bucket=LONG, first_ts=TIME, last_ts=TIME)
+        return self.keyed_table("stretches", schema, "bucket", "center_id")
 
     @property
-    def alerts(self) -> BatchTable:
+    def alerts(self) -> KeyedTable:
         schema = struct_of(center_id=LONG, last_post_ts=TIME, resumed_ts=TIME, bucket=LONG)
-        return self.table("alerts", schema, "bucket")
+        return self.keyed_table("alerts", schema, "bucket", "center_id")
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return with_values(posts(log, self.settings), "ts").select(
@@ -62,18 +66,32 @@ class CenterSilences(LogStream):
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.stretches.merge(batch, rows, lambda spans: merge_spans(spans, ["center_id", "bucket"], self.patience))
-        # Time passes for silent centers too, so all alerts are drawn anew. There are few per center.
-        self.alerts.replace(batch, self._silences(self.stretches.read()))
+        if self.alerts.has(batch):
+            return
+        arrivals = materialize(self._unite(rows))
+        self.stretches.merge(batch, arrivals, self._unite)
+
+        before = self.alerts.versions.notes().get("now")
+        latest = self._observed_until or arrivals.agg(F.max("last_ts")).first()[0]
+        now = max(filter(None, [before, latest and latest.isoformat()]), default=None)
+        # Time passes for silent centers too: those whose patience ran out since the last increment are redrawn.
+        just_overdue = self.stretches.versions.read().where(self._overdue(now) & ~self._overdue(before))
+        concerned = materialize(arrivals.select(*_CENTER).union(just_overdue.select(*_CENTER)).distinct())
+        silences = self._silences(self.stretches.read(like=concerned), now)
+        self.alerts.put(batch, silences, cleared=concerned, notes={"now": now})
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("bucket")
 
-    def _silences(self, stretches: DataFrame) -> DataFrame:
-        now = self._observed_until or stretches.agg(F.max("last_ts")).first()[0]
-        overdue = F.col("last_ts") + F.lit(self.patience) < F.lit(now and now.isoformat()).cast(TIME)
+    def _unite(self, spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, _CENTER, self.patience)
+
+    def _overdue(self, now: str | None) -> Column:
+        return F.col("last_ts") < F.lit(now).cast(TIME) - F.lit(self.patience)
+
+    def _silences(self, stretches: DataFrame, now: str | None) -> DataFrame:
         resumed = F.lead("first_ts").over(Window.partitionBy("center_id").orderBy("first_ts"))
-        gaps = stretches.withColumn("resumed_ts", resumed).where(F.col("resumed_ts").isNotNull() | overdue)
+        gaps = stretches.withColumn("resumed_ts", resumed).where(F.col("resumed_ts").isNotNull() | self._overdue(now))
         return gaps.withColumnRenamed("last_ts", "last_post_ts")
 
 

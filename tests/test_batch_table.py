@@ -4,8 +4,11 @@ import pytest
 
 from rollcall.jobs.merges import CurrentDrafts, DailyPosts
 from rollcall.operators.counting import sum_by
+from rollcall.sinks import batch_table
+from rollcall.sinks.batch_log import BatchLog
 from rollcall.sinks.batch_table import BatchTable
 from rollcall.sinks.folders import Folder
+from rollcall.sinks.keyed_table import KeyedTable
 from rollcall.sources.schemas import LONG, struct_of
 from tests.support import at, bag, day, files_in, records, table_frame
 
@@ -78,14 +81,45 @@ def test_append_unseen_returns_the_same_rows_when_repeated(open_table, rows):
     assert bag(table.read()) == bag([(1, 1), (1, 2), (2, 1)])
 
 
-def test_a_late_post_updates_its_own_day(spark, tmp_path):
-    def log(*events):
-        posts = [row | {"menu": "album", "action": "create", "center": 1} for row in records("event_id ts", *events)]
-        return table_frame(spark, "activity_log", posts)
+def test_a_long_history_is_opened_from_a_few_records_and_still_knows_every_batch(spark, tmp_path, monkeypatch):
+    log = BatchLog(Folder(spark, tmp_path))
+    for n in range(205):
+        retires = {"1": [f"w{n - 1}"]} if n else {}
+        log.commit({"batch": f"b{n}", "write": f"w{n}", "holds": ["1"], "retires": retires, "notes": {str(n % 2): n}})
+
+    opened, read_record = [], Folder.read_record
+    monkeypatch.setattr(Folder, "read_record", lambda folder, name: opened.append(name) or read_record(folder, name))
+    log = BatchLog(Folder(spark, tmp_path))
+    assert log.state() == {"writes": {"1": ["w204"]}, "notes": {"0": 204, "1": 203}}
+    assert len(opened) == 6
+    assert [bool(log.find(name)) for name in ("b0", "b199", "b204", "b205")] == [True, True, True, False]
+
+
+def test_compaction_bounds_the_folders_and_keeps_only_current_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "_WRITES_PER_TIER", 2)
+    schema = struct_of(key=LONG, part=LONG, n=LONG)
+    table = KeyedTable(spark, str(tmp_path), schema, "part", "key")
+    first = spark.createDataFrame([(1, 0, 0), (2, 0, 0), (3, 0, 0)], schema)
+    table.put("0", first)
+    table.put("1", first.limit(0), cleared=first.where("key = 3"))
+    for n in range(2, 5):
+        table.put(str(n), spark.createDataFrame([(1, 0, n), (1, 0, -n)], schema))
+
+    assert bag(table.read()) == bag([(1, 0, 4), (1, 0, -4), (2, 0, 0)])
+    assert len(table.versions.writes()["0"]) == 2
+    assert table.versions.read().where("key = 1").count() == 4
+
+
+def test_a_late_post_updates_its_own_day_and_no_log_day_counts_twice(spark, tmp_path):
+    def log(log_date, *events):
+        post = {"log_date": log_date, "menu": "album", "action": "create", "center": 1}
+        return table_frame(spark, "activity_log", [row | post for row in records("event_id ts", *events)])
 
     daily = DailyPosts(spark, str(tmp_path))
-    daily.merge("monday", log((1, "2024-01-01 10:00"), (1, "2024-01-01 10:00"), (2, None)))
-    daily.merge("friday", log((3, "2024-01-01 08:00")))
+    daily.merge("monday", log("2024-01-01", (1, "2024-01-01 10:00"), (1, "2024-01-01 10:00"), (2, None)))
+    daily.merge("friday", log("2024-01-05", (3, "2024-01-01 08:00")))
+    with pytest.raises(ValueError, match="already merged as batch 'friday'"):
+        DailyPosts(spark, str(tmp_path)).merge("again", log("2024-01-05", (3, "2024-01-01 08:00")))
     assert daily.read().collect() == [(1, day("2024-01-01"), 2, at("2024-01-01 08:00"), at("2024-01-01 10:00"))]
 
 
@@ -99,12 +133,12 @@ def test_an_old_export_under_a_new_name_never_overwrites_a_newer_state(spark, ex
     drafts.merge("new", export((1, "2024-01-02", None)))
     drafts.merge("old", export((1, "2024-01-01", "editing"), (2, "2024-01-01", "ready")))
     assert dict(drafts.read().select("workspace_id", "status").collect()) == {1: None, 2: "ready"}
-    assert [row.workspace_id for row in drafts.table.written_by("old").collect()] == [2]
+    assert [row.workspace_id for row in drafts.table.versions.written_by("old").collect()] == [2]
 
 
-def test_an_upsert_rewrites_only_the_months_that_lose_a_state(spark, export, tmp_path):
+def test_an_upsert_writes_only_the_drafts_that_changed(spark, export, tmp_path):
     drafts = CurrentDrafts(spark, str(tmp_path))
     drafts.merge("first", export((1, "2023-10-05", "a"), (2, "2023-11-05", "b"), (3, "2023-11-06", "c")))
     drafts.merge("second", export((2, "2024-01-01", "d"), (2, "2023-12-01", "e"), (1, "2023-10-05", "a")))
     assert bag(drafts.read().select("workspace_id", "status")) == bag([(1, "a"), (2, "d"), (3, "c")])
-    assert bag(drafts.table.written_by("second").select("workspace_id")) == bag([(2,), (3,)])
+    assert bag(drafts.table.versions.written_by("second").select("workspace_id")) == bag([(2,)])

@@ -103,3 +103,18 @@ def test_late_posts_shorten_and_withdraw_alerts(live):
     assert alerts == [(1, at("2024-01-08"), at("2024-01-20")), (2, at("2024-01-02"), at("2024-01-20"))]
 
     assert [alert.center_id for alert in live.run(CenterSilences, event(6, "2024-01-14"))] == [2]
+
+
+def test_one_post_redraws_only_its_center_and_those_that_just_fell_overdue(spark, live):
+    long_silent = [event(center, "2023-12-01", center=center) for center in range(10, 30)]
+    live.run(CenterSilences, *long_silent, event(1, "2024-01-01"), event(2, "2024-01-06", center=2))
+    assert len(live.run(CenterSilences, event(3, "2024-01-09", center=3))) == 21
+    written = CenterSilences(spark, str(live.target)).alerts.versions.written_by("1")
+    assert {row.center_id for row in written.collect()} == {1, 3}
+
+
+def test_one_event_rewrites_only_its_own_users_day(spark, live):
+    live.run(UserSessions, *(event(user, user_id=user) for user in range(20)))
+    assert len(live.run(UserSessions, event(20, "2024-01-15 10:05", user_id=7))) == 20
+    written = UserSessions(spark, str(live.target)).parts.versions.written_by("1")
+    assert written.select("user_id", "event_count").collect() == [(7, 2)]
