@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from os import PathLike
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,16 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether one of the files, named as by ``DataFrame.inputFiles``, is this path or lies under it."""
+
+        def place(uri: str) -> str:
+            parts = urlparse(uri)
+            return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}/"
+
+        own = place(self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString())
+        return any(place(uri).startswith(own) for uri in uris)
+
     def read_record(self, name: str) -> dict:
         with closing(self._files.open(self._locate(name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
