@@ -5,29 +5,30 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections import ChainMap
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from rollcall import catalog
 from rollcall.jobs.database_load import load_input_tables
 from rollcall.jobs.export_load import load_item_export
 from rollcall.jobs.log_ingest import ingest_log, log_table
 from rollcall.jobs.merges import CurrentDrafts, DailyPosts
-from rollcall.jobs.monthly import publish_reports, snapshot_names
+from rollcall.jobs.monthly import deliver_reports, publish_reports
 from rollcall.jobs.published import snapshot_changes
-from rollcall.runtime import build_session
+from rollcall.jobs.retention import LogArchive
+from rollcall.runtime import build_session, stage
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.receivers import HttpIndex
-from rollcall.sinks.search_index import deliver
 from rollcall.sinks.snapshots import SnapshotStore
 from rollcall.sinks.tables import write_table
 from rollcall.sources.database import Database
 from rollcall.sources.log_files import LogFolders
-from rollcall.sources.log_index import read_log_dump
+from rollcall.sources.log_index import INDEX_PREFIX, read_log_dump, read_log_index
 from rollcall.sources.normalized import ASSEMBLED_TABLES
 from rollcall.sources.tables import Tables
 from rollcall.streaming.active_centers import ActiveCenters, Leaderboard
@@ -58,12 +59,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _publish(options: argparse.Namespace) -> None:
     """Publish the five monthly reports as dated snapshots."""
     spark, settings = build_session(), _settings(options)
-    store = SnapshotStore(spark, options.target)
-    for name in publish_reports(_tables(spark, options), store, settings, resume=options.resume):
-        print(f"published {name}")
+    tables = _tables(spark, options)
     if options.search_index:
-        index = HttpIndex(**options.search_index)
-        print(f"delivered {deliver(store.read(snapshot_names(settings)), index)} documents")
+        service = HttpIndex(**options.search_index)
+        deliver_reports(tables, options.target, service, settings, uuid.uuid4().hex, resume=options.resume).show()
+    else:
+        for name in publish_reports(tables, SnapshotStore(spark, options.target), settings, resume=options.resume):
+            print(f"published {name}")
 
 
 def _compare(options: argparse.Namespace) -> None:
@@ -99,6 +101,11 @@ def _load_log(options: argparse.Namespace) -> None:
     ingest_log(build_session(), folders, options.target, options.days).orderBy("log_date", ascending=False).show()
 
 
+def _expire_log(options: argparse.Namespace) -> None:
+    """Reduce the loaded log's days before last month to counts, and compact the others."""
+    LogArchive(build_session(), options.target).expire(Settings(options.run_date))
+
+
 def _load_items(options: argparse.Namespace) -> None:
     """Load the shop's CSV export of order lines into a table."""
     load_item_export(build_session(), options.input, options.target).groupBy("outcome").count().show()
@@ -122,19 +129,29 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(run_date=options.run_date, home_country=options.home_country)
+    return Settings(options.run_date, options.home_country, active_center_limit=options.active_centers)
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    elsewhere = {}
+    tables = Tables(spark, options.input)
+    if options.log_index:
+        log = stage(read_log_index(spark, HttpIndex(**options.log_index), options.run_date, options.log_prefix))
+        for field, count in log.select(F.explode("unreadable")).groupBy("col").count().collect():
+            print(f"{count} log documents have an unreadable {field}")
+        return tables.replacing(activity_log=log)
     if options.log_dump:
-        elsewhere["activity_log"] = read_log_dump(spark, options.log_dump)
+        return tables.replacing(activity_log=read_log_dump(spark, options.log_dump))
     if options.log:
-        log = log_table(spark, options.log)
-        if not log.exists():
+        stored = log_table(spark, options.log)
+        if not stored.exists():
             raise SystemExit(f"No log has been loaded into {options.log}")
-        elsewhere["activity_log"] = log.read()
-    return Tables(spark, ChainMap(elsewhere, Tables(spark, options.input)))
+        days = [options.run_date.isoformat()] if options.command is _publish else None
+        return tables.replacing(activity_log=stored.read(days))
+    return tables
+
+
+def _limit(text: str) -> int | None:
+    return None if text == "all" else int(text)
 
 
 def _accepted(function: Callable, **arguments: object) -> dict[str, object]:
@@ -163,6 +180,17 @@ def _parser() -> argparse.ArgumentParser:
         log = command.add_mutually_exclusive_group()
         log.add_argument("--log", help="take the log from this target of load-log or log-landing")
         log.add_argument("--log-dump", help="take the log from this dump of the search service's daily indices")
+        log.add_argument(
+            "--log-index", type=_json_file, metavar="FILE", help="read the run date's log from this search service"
+        )
+        command.add_argument("--log-prefix", default=INDEX_PREFIX, help="how the daily indices' names begin")
+        command.add_argument(
+            "--active-centers",
+            type=_limit,
+            default=DEFAULTS.active_center_limit,
+            metavar="N|all",
+            help="how many of a day's busiest centers count as active (default: %(default)s)",
+        )
         command.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
         command.add_argument("--home-country", default=DEFAULTS.home_country)
         return command
@@ -190,6 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--prefix", default=LogFolders.prefix)
     command.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")
 
+    command = writing("expire-log", _expire_log)
+    command.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+
     command = writing("load-items", _load_items)
     command.add_argument("--input", required=True, help="CSV file or folder")
 

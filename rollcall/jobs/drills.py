@@ -1,4 +1,4 @@
-"""Recovery drills: stops, reruns, retries and late batches, played through on real input.
+"""Recovery drills: reruns, repeated batches and late batches, played through on real input.
 
 Each drill works in a new folder of the shared working space and returns what that folder holds in
 the end. Every step starts afresh and knows only what the folder holds, as a new run would. Run the
@@ -7,62 +7,20 @@ drills before trusting a new file system or cluster with the scheduled jobs.
 
 from __future__ import annotations
 
-from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.jobs.indexing import deliver_devices, publish_center_posts
+from rollcall.jobs.indexing import publish_center_posts
 from rollcall.jobs.merges import CurrentDrafts, DailyPosts
-from rollcall.jobs.monthly import publish_reports
-from rollcall.jobs.published import snapshot_inventory
 from rollcall.runtime import work_folder
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sinks.receivers import FolderIndex
-from rollcall.sinks.search_index import read_folder_index
 from rollcall.sinks.snapshots import SnapshotStore
-from rollcall.sources.schemas import SCHEMAS
 from rollcall.sources.tables import Source, Tables
 
 
-class PlannedStop(Exception):
-    """The stop that a drill brings about on purpose."""
-
-
-class StoppingStore(SnapshotStore):
-    """A store that stops the run once one report's files are written but not yet marked complete."""
-
-    def __init__(self, spark: SparkSession, target: str, report: str) -> None:
-        super().__init__(spark, target)
-        self._report = report
-
-    def write(self, name: str, documents: DataFrame) -> None:
-        super().write(name, documents)
-        if name.startswith(f"{self._report}-"):
-            raise PlannedStop(name)
-
-
-def monthly_report_restart(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish last month, stop this month's run at its third report, and resume it.
-
-    The inventory shows which of the three runs wrote each snapshot.
-    """
-    tables = Tables(spark, source)
-    target = work_folder(spark, "restart_drill")
-    last_month_end = settings.month_start - timedelta(days=1)
-    month_before = last_month_end.replace(day=min(settings.run_date.day, last_month_end.day))
-
-    publish_reports(tables, SnapshotStore(spark, target), replace(settings, run_date=month_before), run_id="1")
-    with suppress(PlannedStop):
-        publish_reports(tables, StoppingStore(spark, target, "active_center"), settings, run_id="2")
-    publish_reports(tables, SnapshotStore(spark, target), settings, resume=True, run_id="3")
-
-    inventory = snapshot_inventory(SnapshotStore(spark, target))
-    return inventory.withColumn("written_by_run", F.col("written_by_run").cast("int"))
-
-
 def snapshot_replace(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish three days of posts, then the second again with fewer rows and the third with none."""
     tables = Tables(spark, source)
@@ -76,17 +34,6 @@ def snapshot_replace(spark: SparkSession, source: Source, settings: Settings = D
     return rows.select(F.col("_index").alias("index_name"), "row.*")
 
 
-def search_index_delivery(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Deliver all devices to a folder index twice, as a retry would, and return what it holds."""
-    tables = Tables(spark, source)
-    index = FolderIndex(work_folder(spark, "delivery_drill"))
-    for _ in range(2):
-        deliver_devices(tables, index, settings)
-
-    held = read_folder_index(spark, index).withColumn("device", F.from_json("_source", SCHEMAS["push_device"]))
-    return held.select(F.col("_index").alias("index_name"), F.col("_id").alias("doc_id"), "device.*").drop("id")
-
-
 def daily_activity_merge(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the log in three batches (older, last month, newer) and then last month once more."""
     log = Tables(spark, source).log

@@ -1,22 +1,27 @@
-"""Large extracts as search-index documents."""
+"""Large extracts as search-index documents, and the log read from such an index."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.definitions import same_result_as
 from rollcall.functions.dates import clock_text, dated_name
-from rollcall.operators.counting import count_by
+from rollcall.functions.rules import is_create
+from rollcall.operators.counting import with_values
 from rollcall.plans import extracts
-from rollcall.plans.activity import log_of_day, posts
-from rollcall.runtime import work_folder
+from rollcall.plans.activity import post_counts, ranked_centers
+from rollcall.runtime import stage, work_folder
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.documents import as_documents, numbered_documents, with_json_source
 from rollcall.sinks.receivers import Receiver
-from rollcall.sinks.search_index import deliver
+from rollcall.sinks.search_index import Replacement, deliver, replace_index
 from rollcall.sinks.snapshots import SnapshotStore
+from rollcall.sources.log_index import INDEX_PREFIX, read_log_index
 from rollcall.sources.schemas import TIME
+from rollcall.sources.search_index import READERS
 from rollcall.sources.tables import Source, Tables
 
 CENTER_POSTS = "center_posts"
@@ -47,6 +52,29 @@ def deliver_devices(tables: Tables, receiver: Receiver, settings: Settings) -> i
     return deliver(documents, receiver)
 
 
+def publish_members(tables: Tables, receiver: Receiver, settings: Settings, types: Sequence[str]) -> Replacement:
+    """Make the reportable users of the given types, numbered by id, the whole of the run date's members index."""
+    name = dated_name("members", settings.run_date)
+    members = extracts.reportable_users(tables.users).where(F.col("type").isin(list(types)))
+    documents = numbered_documents(members.select("user_id", "username", "type", "last_login"), name, ["user_id"])
+    return replace_index(documents, name, receiver)
+
+
+def top_centers_in_index(
+    spark: SparkSession, service: Receiver, settings: Settings, prefix: str = INDEX_PREFIX, readers: int = READERS
+) -> DataFrame:
+    """Rank the centers by their posts in the run date's log index, which is read once.
+
+    Every row also has the number of ``unreadable_posts``, whose center is no integer and which so count for nobody.
+    """
+    log = read_log_index(spark, service, settings.run_date, prefix, readers)
+    created = log.where(is_create() & F.col("menu").isin(*settings.post_menus))
+    counts = stage(created.groupBy(F.col("center").alias("center_id")).agg(F.count("*").alias("doc_count")))
+    unreadable = sum(row.doc_count for row in counts.where(F.col("center_id").isNull()).collect())
+    ranked = ranked_centers(with_values(counts, "center_id"), settings)
+    return ranked.withColumn("unreadable_posts", F.lit(unreadable).cast("long"))
+
+
 def center_post_documents(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each center's number of posts on the run date, as a document under the center's id."""
     return with_json_source(_center_posts(Tables(spark, source), settings))
@@ -64,5 +92,5 @@ def publish_center_posts(
 
 
 def _center_posts(tables: Tables, settings: Settings) -> DataFrame:
-    counts = count_by(posts(log_of_day(tables.log, settings.run_date), settings), ["center_id"], "doc_count")
+    counts = post_counts(tables, settings)
     return as_documents(counts, dated_name(CENTER_POSTS, settings.run_date), F.col("center_id"))

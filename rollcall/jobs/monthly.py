@@ -1,18 +1,24 @@
-"""The monthly job: publish the five reports as dated snapshots."""
+"""The monthly job: publish the five reports as dated snapshots, and deliver those to a search service."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import dated_name
 from rollcall.plans import reports
-from rollcall.plans.activity import active_center_labels
+from rollcall.plans.activity import active_center_labels, warn_if_centers_are_cut
 from rollcall.plans.affiliation import LINK_TABLES
 from rollcall.runtime import materialize, run_together, work_folder
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.documents import document_fields, numbered_documents, wide_row_document
+from rollcall.sinks.folders import Folder
+from rollcall.sinks.receivers import Receiver
+from rollcall.sinks.search_index import replace_index
 from rollcall.sinks.snapshots import SnapshotStore
+from rollcall.sinks.tables import table_path
 from rollcall.sources.tables import Source, Tables
 
 # The published reports, in the order of publication.
@@ -24,7 +30,7 @@ def snapshot_names(settings: Settings) -> list[str]:
 
 
 def report_documents(report: str, tables: Tables, active_centers: DataFrame, settings: Settings) -> DataFrame:
-    """One report as documents. A document's id is its row's place, so every run numbers alike."""
+    """Compute and store one report, as documents. A document's id is its row's place, so every run numbers alike."""
     name = dated_name(report, settings.run_date)
     abroad_last = F.col("kind") == settings.abroad_label
     match report:
@@ -65,14 +71,46 @@ def publish_reports(
     if {"active_center", "active_user"} <= set(pending):
         active_centers = materialize(active_centers)
 
-    def compute(report: str) -> DataFrame:
-        return materialize(report_documents(report, tables, active_centers, settings))
-
-    for report, documents in zip(pending, run_together(tables.spark, compute, pending), strict=True):
+    jobs = [partial(report_documents, report, tables, active_centers, settings) for report in pending]
+    if pending:
+        jobs.append(partial(warn_if_centers_are_cut, tables, settings))
+    computed = run_together(tables.spark, lambda job: job(), jobs)
+    for report, documents in zip(pending, computed[: len(pending)], strict=True):
         store.publish(names[report], documents, run_id)
     return [names[report] for report in pending]
 
 
+def deliver_reports(
+    tables: Tables, target: str, receiver: Receiver, settings: Settings, run_id: str, *, resume: bool = False
+) -> DataFrame:
+    """Publish the reports to ``target``, make each the whole of its dated index, and return the run's records.
+
+    An index gets its record only once it is complete, so one with a rejected document has none. Each run needs a
+    ``run_id`` of its own.
+    """
+    spark = tables.spark
+    store, records = SnapshotStore(spark, target), Folder(spark, _deliveries(target, run_id))
+    publish_reports(tables, store, settings, resume=resume, run_id=run_id)
+
+    def deliver(name: str) -> None:
+        outcome = replace_index(store.read([name]), name, receiver, senders=1)
+        records.add_record(f"{name}.json", {"index_name": name, **outcome._asdict()})
+
+    run_together(spark, deliver, snapshot_names(settings))
+    return delivery_records(spark, target, run_id)
+
+
+def delivery_records(spark: SparkSession, target: str, run_id: str) -> DataFrame:
+    """Each index that a run delivered, with the number of documents ``sent`` and of stale ones ``removed``."""
+    folder = Folder(spark, _deliveries(target, run_id))
+    paths = [folder.path] if folder.has(".") else []
+    return spark.read.schema("index_name string, sent long, removed long").json(paths)
+
+
+def _deliveries(target: str, run_id: str) -> str:
+    return table_path(table_path(target, "deliveries"), run_id)
+
+
 def monthly_report(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:

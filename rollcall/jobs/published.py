@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import date_in_name, dated_name
-from rollcall.functions.money import total
 from rollcall.jobs.monthly import REPORTS
 from rollcall.sinks.snapshots import SnapshotStore
 
-# Where a document is one row of a report, the field that holds its count. In a wide row all do.
-_COUNT_FIELDS = {"user_count": "user_count", "center_count": "center_count", "device_ver": "count"}
+# Where a document is one row of a report: the fields that say what it counts, and last that of its count.
+# In the other reports every field is a count.
+_ROW_FIELDS = {
+    "user_count": ("type", "kind", "user_count"),
+    "center_count": ("kind", None, "center_count"),
+    "device_ver": ("os", "version", "count"),
+}
 
 
 def snapshot_inventory(store: SnapshotStore) -> DataFrame:
@@ -24,7 +28,7 @@ def snapshot_inventory(store: SnapshotStore) -> DataFrame:
     )
     contents = (
         store.read(names)
-        .select(F.col("_index").alias("index_name"), "_id", F.explode_outer(_counts()).alias("cell", "count"))
+        .select(F.col("_index").alias("index_name"), "_id", F.inline_outer(_counts()))
         .groupBy("index_name")
         .agg(F.count_distinct("_id").alias("documents"), F.sum("count").alias("total"))
     )
@@ -32,20 +36,24 @@ def snapshot_inventory(store: SnapshotStore) -> DataFrame:
 
 
 def snapshot_changes(store: SnapshotStore, earlier: date, later: date) -> DataFrame:
-    """The published counts that differ between two run dates. A count that one date lacks is 0 there.
+    """The published counts that differ between two run dates. A count that one date lacks is null there.
 
     The tables hold only current values, so the snapshots are the one record of how these moved.
     """
     documents = store.read({dated_name(report, day) for report in REPORTS for day in (earlier, later)})
 
     def on(day: date) -> Column:
-        return total(F.when(date_in_name("_index") == F.lit(day), F.col("count")))
+        return F.sum(F.when(date_in_name("_index") == F.lit(day), F.col("count")))
 
+    before, after = F.col("earlier_count"), F.col("later_count")
+    change = F.when(before.isNull(), "appeared").when(after.isNull(), "vanished").otherwise("changed")
     return (
-        documents.select("_index", F.explode(_counts()).alias("cell", "count"))
-        .groupBy(_report().alias("report"), "cell")
-        .agg(on(earlier).alias("before"), on(later).alias("after"), (on(later) - on(earlier)).alias("change"))
-        .where(F.col("change") != 0)
+        documents.select("_index", F.inline(_counts()))
+        .groupBy(_report().alias("report"), "category", "subcategory")
+        .agg(on(earlier).alias("earlier_count"), on(later).alias("later_count"))
+        .where(~before.eqNullSafe(after))
+        .select("report", "category", "subcategory", change.alias("change"), before, after)
+        .withColumn("difference", F.zeroifnull(after) - F.zeroifnull(before))
     )
 
 
@@ -54,9 +62,14 @@ def _report() -> Column:
 
 
 def _counts() -> Column:
-    """A document's counts by what they count, such as ``{"parent / daycare": 12}``."""
+    """A document's counts, each with the ``category`` and ``subcategory`` that it counts."""
+
+    def cell(category: Column, subcategory: Column, count: Column) -> Column:
+        return F.struct(category.alias("category"), subcategory.alias("subcategory"), count.cast("long").alias("count"))
+
     fields = F.from_json("_source", "map<string,string>")
-    count_field = F.coalesce(*(F.when(_report() == report, field) for report, field in _COUNT_FIELDS.items()))
-    labels = F.map_values(F.map_filter(fields, lambda name, _: name != count_field))
-    one_count = F.create_map(F.concat_ws(" / ", labels), fields[count_field])
-    return F.when(count_field.isNull(), fields).otherwise(one_count).cast("map<string,bigint>")
+    as_row = (
+        F.when(_report() == report, F.array(cell(*(fields[name] if name else F.lit("") for name in names))))
+        for report, names in _ROW_FIELDS.items()
+    )
+    return F.coalesce(*as_row, F.transform(F.map_entries(fields), lambda pair: cell(pair.key, F.lit(""), pair.value)))

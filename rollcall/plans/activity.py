@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,9 +35,36 @@ def busiest_first() -> list[Column]:
     return [F.desc("doc_count"), F.asc("center_id")]
 
 
+def post_counts(tables: Tables, settings: Settings) -> DataFrame:
+    """The ``doc_count`` of stored posts on the run date for each center id, whether or not it still exists."""
+    return count_by(posts(log_of_day(tables.log, settings.run_date), settings), ["center_id"], "doc_count")
+
+
 def busiest_centers(tables: Tables, settings: Settings) -> DataFrame:
-    """The center ids with the most stored posts on the run date, whether or not they still exist."""
-    counts = count_by(posts(log_of_day(tables.log, settings.run_date), settings), ["center_id"], "doc_count")
+    """The ``post_counts`` within the limit on active centers."""
+    return _within_limit(post_counts(tables, settings), settings)
+
+
+def warn_if_centers_are_cut(tables: Tables, settings: Settings) -> None:
+    """Say so if more centers posted on the run date than count as active."""
+    limit = settings.active_center_limit
+    if limit is not None and (posting := post_counts(tables, settings).count()) > limit:
+        message = f"{posting} centers posted on {settings.run_date}, but only the busiest {limit} count as active"
+        warnings.warn(message, stacklevel=2)
+
+
+def ranked_centers(counts: DataFrame, settings: Settings) -> DataFrame:
+    """Post counts within the limit on active centers, with their ``position``. Ties go to the lowest id."""
+    busiest = _within_limit(counts, settings)
+    if settings.active_center_limit is None:
+        ranked = with_position(busiest, busiest_first(), "position")
+    else:
+        # The limit bounds what this window has to sort.
+        ranked = busiest.withColumn("position", F.row_number().over(Window.orderBy(*busiest_first())))
+    return ranked.select("center_id", "doc_count", F.col("position").cast("int"))
+
+
+def _within_limit(counts: DataFrame, settings: Settings) -> DataFrame:
     if settings.active_center_limit is None:
         return counts
     return counts.orderBy(*busiest_first()).limit(settings.active_center_limit)
@@ -83,13 +111,7 @@ def active_users(tables: Tables, active_centers: DataFrame, settings: Settings)
 
 def top_active_centers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The centers with the most posts in the run date's log, ranked, with ties to the lowest id."""
-    busiest = busiest_centers(Tables(spark, source), settings)
-    if settings.active_center_limit is None:
-        ranked = with_position(busiest, busiest_first(), "position")
-    else:
-        # The limit bounds what this window has to sort.
-        ranked = busiest.withColumn("position", F.row_number().over(Window.orderBy(*busiest_first())))
-    return ranked.select("center_id", "doc_count", F.col("position").cast("int"))
+    return ranked_centers(post_counts(Tables(spark, source), settings), settings)
 
 
 def active_center_details(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

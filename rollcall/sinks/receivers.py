@@ -1,33 +1,29 @@
-"""Receivers of bulk requests: a search service over HTTP, and a folder that behaves like one.
-
-Receivers run inside tasks, so this module imports nothing else from the package.
-"""
+"""The search service as tasks talk to it: bulk requests that write, and sliced searches that read."""
 
 from __future__ import annotations
 
-import hashlib
+import http.client
 import json
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from itertools import islice
 from typing import NamedTuple, Protocol
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet as pq
-
 # HTTP statuses that mean "not now" rather than "never".
 BUSY_STATUSES = (429, 502, 503, 504)
 
 
 class Document(NamedTuple):
+    """A document with its ``source`` as JSON text. In a bulk request, one without a source is a deletion."""
+
     index: str
-    id: int
-    source: str
+    id: int | str
+    source: str | None
 
 
 class Rejection(NamedTuple):
@@ -46,7 +42,13 @@ class Receiver(Protocol):
     max_documents: int
 
     def bulk(self, documents: Sequence[Document]) -> list[Rejection]:
-        """Insert or replace up to ``max_documents`` documents, and return those not accepted."""
+        """Insert, replace or delete up to ``max_documents`` documents, and return those not accepted."""
+
+    def search(self, index: str, part: int, parts: int, with_source: bool = True) -> Iterator[list[Document]]:
+        """Page through one of ``parts`` disjoint slices of an index. Raises unless the whole slice was read."""
+
+    def refresh(self, index: str) -> bool:
+        """Make all accepted requests visible to searches, and say whether the index exists."""
 
 
 def send_all(receiver: Receiver, documents: Iterable[Document], pauses: Sequence[float]) -> int:
@@ -71,7 +73,7 @@ def send_all(receiver: Receiver, documents: Iterable[Document], pauses: Sequence
 
 @dataclass(frozen=True)
 class HttpIndex:
-    """A search service with the Elasticsearch bulk API. ``headers`` carry any credentials."""
+    """A search service with the Elasticsearch bulk and scroll APIs. ``headers`` carry any credentials."""
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -79,60 +81,54 @@ class HttpIndex:
     timeout_seconds: float = 60
 
     def bulk(self, documents: Sequence[Document]) -> list[Rejection]:
-        body = "".join(
-            f"{json.dumps({'index': {'_index': index, '_id': doc_id}})}\n{source}\n"
-            for index, doc_id, source in documents
-        )
-        headers = {"Content-Type": "application/x-ndjson", **self.headers}
-        request = urllib.request.Request(f"{self.url.rstrip('/')}/_bulk", body.encode(), headers)
+        def lines(index: str, doc_id: int | str, source: str | None) -> str:
+            action = json.dumps({"delete" if source is None else "index": {"_index": index, "_id": doc_id}})
+            return f"{action}\n" if source is None else f"{action}\n{source}\n"
+
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                outcomes = [item["index"] for item in json.load(response)["items"]]
+            items = self._call("POST", "_bulk", "".join(lines(*document) for document in documents))["items"]
         except urllib.error.HTTPError as error:
             return [Rejection(document, error.code, error.reason) for document in documents]
+        except (OSError, http.client.HTTPException) as error:
+            # After a timeout or a reset it is unknown what arrived, but sending it again is harmless.
+            return [Rejection(document, 503, repr(error)) for document in documents]
         return [
             Rejection(document, outcome["status"], json.dumps(outcome.get("error")))
-            for document, outcome in zip(documents, outcomes, strict=True)
-            if outcome["status"] >= 300
+            for document, item in zip(documents, items, strict=True)
+            for action, outcome in item.items()
+            if outcome["status"] >= 300 and (action, outcome["status"]) != ("delete", 404)
         ]
 
-
-@dataclass(frozen=True)
-class FolderIndex:
-    """A shared folder in place of the search service, for trial runs and offline hand-overs.
-
-    Each request becomes one file, named after the documents it holds, so a request that is sent
-    again takes the place of its first copy. ``search_index.read_folder_index`` reads it back.
-    """
-
-    folder: str
-    max_documents: int = 500
-
-    def bulk(self, documents: Sequence[Document]) -> list[Rejection]:
-        if len(documents) > self.max_documents:
-            return [Rejection(document, 413, "too many documents in one request") for document in documents]
-        accepted, rejections = {}, []
-        for document in documents:
-            if document.index and document.id is not None and _is_json_object(document.source):
-                accepted[document.index, document.id] = document
-            else:
-                rejections.append(Rejection(document, 400, "needs an index, an id and a JSON object"))
-        if accepted:
-            self._store(accepted.values())
-        return rejections
-
-    def _store(self, documents: Iterable[Document]) -> None:
-        indices, ids, sources = zip(*documents, strict=True)
-        rows = pa.table({"_index": indices, "_id": ids, "_source": sources, "received": [time.time_ns()] * len(ids)})
-        files, folder = pyarrow.fs.FileSystem.from_uri(self.folder)
-        files.create_dir(folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        pq.write_table(rows, draft, filesystem=files)
-        files.move(draft, f"{folder}/{hashlib.sha256(repr((indices, ids)).encode()).hexdigest()}.parquet")
-
-
-def _is_json_object(text: str | None) -> bool:
-    try:
-        return isinstance(json.loads(text or ""), dict)
-    except ValueError:
-        return False
+    def search(self, index: str, part: int, parts: int, with_source: bool = True) -> Iterator[list[Document]]:
+        query = {"size": self.max_documents, "sort": ["_doc"], "_source": with_source}
+        if parts > 1:
+            query["slice"] = {"id": part, "max": parts}
+        page = self._call("POST", f"{urllib.parse.quote(index, safe='')}/_search?scroll=5m", query)
+        try:
+            while True:
+                if page.get("timed_out") or page["_shards"]["successful"] < page["_shards"]["total"]:
+                    raise OSError(f"Part of {index} could not be read")
+                if not (hits := page["hits"]["hits"]):
+                    return
+                yield [Document(index, hit["_id"], json.dumps(hit["_source"]) if with_source else None) for hit in hits]
+                page = self._call("POST", "_search/scroll", {"scroll": "5m", "scroll_id": page["_scroll_id"]})
+        finally:
+            # A scroll that cannot be closed expires by itself.
+            with suppress(OSError):
+                self._call("DELETE", "_search/scroll", {"scroll_id": page.get("_scroll_id")})
+
+    def refresh(self, index: str) -> bool:
+        try:
+            self._call("POST", f"{urllib.parse.quote(index, safe='')}/_refresh", "")
+        except urllib.error.HTTPError as error:
+            if error.code == 404:
+                return False
+            raise
+        return True
+
+    def _call(self, method: str, path: str, body: str | dict) -> dict:
+        kind, text = ("x-ndjson", body) if isinstance(body, str) else ("json", json.dumps(body))
+        headers = {"Content-Type": f"application/{kind}", **self.headers}
+        request = urllib.request.Request(f"{self.url.rstrip('/')}/{path}", text.encode(), headers, method=method)
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            return json.load(response)

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.picks import last_per_key
-from rollcall.sinks import receivers
-from rollcall.sinks.documents import DOCUMENT_SCHEMA, with_json_source
-from rollcall.sinks.folders import Folder
-from rollcall.sinks.receivers import Document, FolderIndex, Receiver, send_all
-
-# The receivers travel with the task, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(receivers)
+from rollcall.runtime import prepare_python_workers, stage
+from rollcall.sinks.documents import with_json_source
+from rollcall.sinks.receivers import Document, Receiver, send_all
+from rollcall.sources.search_index import READERS, read_index
 
 RETRY_PAUSES = (1, 4, 16)
 
 
+class Replacement(NamedTuple):
+    sent: int
+    removed: int
+
+
 def deliver(
     documents: DataFrame,
     receiver: Receiver,
@@ -37,15 +38,20 @@ def deliver(
         rows = (Document(*row) for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         yield pa.record_batch({"sent": [send_all(receiver, rows, pauses)]})
 
+    prepare_python_workers(documents.sparkSession)
     outgoing = with_json_source(documents)
     if senders is not None:
         outgoing = outgoing.repartition(senders, "_index", "_id")
     return outgoing.mapInArrow(send_partition, "sent long").agg(F.sum("sent")).first()[0] or 0
 
 
-def read_folder_index(spark: SparkSession, index: FolderIndex) -> DataFrame:
-    """What a folder index holds: for each index and id, the document that was received last."""
-    if not Folder(spark, index.folder).has("."):
-        return spark.createDataFrame([], DOCUMENT_SCHEMA)
-    requests = spark.read.schema(f"{DOCUMENT_SCHEMA.toDDL()}, received long").parquet(index.folder)
-    return last_per_key(requests, ["_index", "_id"], ["received"]).drop("received")
+def replace_index(documents: DataFrame, index: str, receiver: Receiver, senders: int | None = None) -> Replacement:
+    """Make ``documents``, even none, the whole content of ``index``. They are read twice and must not change.
+
+    They are upserted first, so the index is never empty in between. Then every other id that it holds is deleted.
+    That goes by the index itself and not by an earlier run, so delivering again repairs any state.
+    """
+    sent = deliver(documents.withColumn("_index", F.lit(index)), receiver, senders)
+    held = read_index(documents.sparkSession, receiver, index, senders or READERS, with_source=False)
+    stale = stage(held.join(documents.select(F.col("_id").cast("string")), "_id", "left_anti"))
+    return Replacement(sent, deliver(stale, receiver, senders))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,15 @@ from rollcall.sinks.documents import DOCUMENT_SCHEMA, JSON_OPTIONS
 from rollcall.sinks.folders import Folder
 from rollcall.sinks.tables import table_path
 
-_MARKER = "_COMPLETE.json"
+_RECORDS = "_published"
 
 
 class SnapshotStore:
     """The snapshots under one target folder.
 
-    A marker inside a snapshot's folder, written last, says that it is complete and which run wrote
-    it. Readers see only marked snapshots, and a restart needs nothing but the markers.
+    Every publication is written to a new folder under the snapshot's name. A record, added last, makes that
+    folder the current one and says which run wrote it. So a write that fails, also of a rerun, changes nothing
+    for readers, and a restart needs nothing but the records.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
@@ -29,15 +31,17 @@ class SnapshotStore:
 
         ``run_id`` defaults to the id of the Spark application.
         """
-        self.write(name, documents)
-        self._folder.add_record(f"{name}/{_MARKER}", {"run": run_id or self.spark.sparkContext.applicationId})
+        record = {"edition": self.write(name, documents), "run": run_id or self.spark.sparkContext.applicationId}
+        self._folder.add_record(f"{name}/{_RECORDS}/{len(self._records(name)) + 1:06d}.json", record)
 
-    def write(self, name: str, documents: DataFrame) -> None:
-        """The first half of ``publish``: the files are in place, but nobody sees them yet."""
-        documents.write.mode("overwrite").options(**JSON_OPTIONS).json(table_path(self._folder.path, name))
+    def write(self, name: str, documents: DataFrame) -> str:
+        """The first half of ``publish``: write an edition that nobody sees yet, and return its folder's name."""
+        edition = f"edition-{uuid.uuid4().hex}"
+        documents.write.options(**JSON_OPTIONS).json(f"{table_path(self._folder.path, name)}/{edition}")
+        return edition
 
     def is_complete(self, name: str) -> bool:
-        return self._folder.has(f"{name}/{_MARKER}")
+        return bool(self._records(name))
 
     def names(self) -> list[str]:
         """The complete snapshots."""
@@ -45,13 +49,28 @@ class SnapshotStore:
 
     def written_by(self, name: str) -> str:
         """The id of the run that published a snapshot."""
-        return self._folder.read_record(f"{name}/{_MARKER}")["run"]
+        return self._current(name)["run"]
+
+    def path_of(self, name: str) -> str:
+        """The folder that holds a snapshot's current files."""
+        return f"{table_path(self._folder.path, name)}/{self._current(name)['edition']}"
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """The documents of the named snapshots, or of all complete ones, with ``_source`` as text."""
-        wanted = self.names() if names is None else list(names)
-        missing = [name for name in wanted if not self.is_complete(name)]
-        if missing:
-            raise FileNotFoundError(f"No complete snapshot of {', '.join(missing)} in {self._folder.path}")
-        paths = [table_path(self._folder.path, name) for name in wanted]
+        paths = [self.path_of(name) for name in (self.names() if names is None else names)]
         return self.spark.read.schema(DOCUMENT_SCHEMA).json(paths)
+
+    def unused_folders(self) -> list[str]:
+        """Editions that were replaced or never completed, for housekeeping. Ask while no run is publishing."""
+        current = set(map(self.path_of, self.names()))
+        inside = ((name, entry) for name in self._folder.names() for entry in self._folder.names(name))
+        editions = (f"{self._folder.path}/{name}/{entry}" for name, entry in inside if entry.startswith("edition-"))
+        return [path for path in editions if path not in current]
+
+    def _records(self, name: str) -> list[str]:
+        return [entry for entry in self._folder.names(f"{name}/{_RECORDS}") if entry.endswith(".json")]
+
+    def _current(self, name: str) -> dict:
+        if not (records := self._records(name)):
+            raise FileNotFoundError(f"No complete snapshot of {name} in {self._folder.path}")
+        return self._folder.read_record(f"{name}/{_RECORDS}/{records[-1]}")

@@ -2,24 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import date_in_name
-from rollcall.sources.log_files import EVENT_SCHEMA
+from rollcall.functions.dates import date_in_name, dated_name
+from rollcall.sinks.folders import Folder
+from rollcall.sinks.receivers import Receiver
+from rollcall.sources.log_files import EVENT_AS_TEXT, EVENT_SCHEMA, typed_event
 from rollcall.sources.schemas import SCHEMAS, TEXT, struct_of
+from rollcall.sources.search_index import READERS, read_index
+
+INDEX_PREFIX = "logstash"
+
+_DATED = r".*(-\d{4}\.\d\d\.\d\d)"
+
+
+def read_log_index(
+    spark: SparkSession, service: Receiver, day: date, prefix: str = INDEX_PREFIX, readers: int = READERS
+) -> DataFrame:
+    """One day's index, and no other, as ``activity_log``. A missing index is an empty day.
+
+    The monthly job needs only ``menu``, ``action`` and ``center``, and fields that a document lacks are null. A
+    number may be written as text. A value that cannot be read is null too, and its field is named in the further
+    column ``unreadable``. Documents without an ``event_id`` get a hash of their index and id.
+    """
+    documents = read_index(spark, service, dated_name(prefix, day), readers)
+    fields = F.from_json("_source", EVENT_AS_TEXT, {"mode": "FAILFAST"})
+    return _as_log(documents.withColumn("_source", fields), F.lit(day))
 
 
 def read_log_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Read dumped documents (JSON lines with ``_index``, ``_id``, ``_source``) as ``activity_log``.
+    """Read dumped documents (JSON lines with ``_index``, ``_id``, ``_source``) like ``read_log_index``.
 
-    The monthly job needs only ``menu``, ``action`` and ``center``, and fields that a document lacks
-    are null. As in the search service, a number may be written as text. Documents without an
-    ``event_id`` get a hash of their index and id. A line that is not JSON fails the job.
+    If each file or folder in ``path`` bears the dated name of its index, a report on one day opens only that
+    day's. Otherwise the day comes from each document. A line that is not JSON fails the job.
     """
-    as_text = struct_of(**dict.fromkeys(EVENT_SCHEMA.names, TEXT))
-    documents = spark.read.schema(struct_of(_index=TEXT, _id=TEXT, _source=as_text)).json(path, mode="FAILFAST")
-    columns = {field.name: F.col("_source")[field.name].try_cast(field.dataType) for field in EVENT_SCHEMA}
-    columns["event_id"] = F.coalesce(columns["event_id"], F.xxhash64("_index", "_id"))
-    columns["log_date"] = date_in_name("_index")
-    return documents.select(*(columns[name].alias(name) for name in SCHEMAS["activity_log"].names))
+    names = [name for name in Folder(spark, path).names() if not name.startswith((".", "_"))]
+    dated = names and all(re.match(_DATED, name) for name in names)
+    index = F.regexp_extract("_metadata.file_path", _DATED, 1) if dated else F.col("_index")
+    documents = spark.read.schema(struct_of(_index=TEXT, _id=TEXT, _source=EVENT_AS_TEXT)).json(path, mode="FAILFAST")
+    return _as_log(documents, date_in_name(index))
+
+
+def _as_log(documents: DataFrame, day: Column) -> DataFrame:
+    fields = F.col("_source")
+    unreadable = (
+        F.when(fields[field.name].isNotNull() & fields[field.name].try_cast(field.dataType).isNull(), field.name)
+        for field in EVENT_SCHEMA
+    )
+    events = documents.select(
+        day.alias("log_date"),
+        typed_event(fields, F.xxhash64("_index", "_id")).alias("event"),
+        F.array_compact(F.array(*unreadable)).alias("unreadable"),
+    )
+    return events.select("*", "event.*").select(*SCHEMAS["activity_log"].names, "unreadable")

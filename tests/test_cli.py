@@ -54,11 +54,11 @@ def test_compare_lists_counts_that_changed_appeared_or_vanished(service, tmp_pat
     rollcall(f"compare 2024-01-14 2024-01-15 --input {tmp_path}/out --target {tmp_path}")
 
     assert sorted(tuple(row.values()) for row in pq.read_table(tmp_path / "snapshot_changes").to_pylist()) == [
-        ("active_center", "daycare", 0, 1, 1),
-        ("active_center", "kinder", 1, 0, -1),
-        ("active_center", "not_kr", 0, 1, 1),
-        ("active_user", "admin", 2, 1, -1),
-        ("device_ver", "android / 14", 2, 3, 1),
+        ("active_center", "daycare", "", "appeared", None, 1, 1),
+        ("active_center", "kinder", "", "vanished", 1, None, -1),
+        ("active_center", "not_kr", "", "changed", 0, 1, 1),
+        ("active_user", "admin", "", "changed", 2, 1, -1),
+        ("device_ver", "android", "14", "changed", 2, 3, 1),
     ]
 
 
@@ -99,3 +99,10 @@ def test_merge_applies_a_named_batch(spark, tmp_path):
     export = write_tables(tmp_path / "export", workspace=records("workspace_id modified_at", (1, "2024-01-01")))
     rollcall(f"merge current-drafts --input {export}/workspace.parquet --batch monday --target {tmp_path}")
     assert CurrentDrafts(spark, str(tmp_path)).table.has("monday")
+
+
+@pytest.mark.parametrize(("limit", "centers"), [("1", 1), ("all", 4)])
+def test_the_limit_on_active_centers_can_be_set_and_lifted(service, tmp_path, limit, centers):
+    options = f"--input {service} --target {tmp_path} --run-date 2024-01-15 --active-centers {limit}"
+    rollcall(f"run top_active_centers {options}")
+    assert pq.read_table(tmp_path / "top_active_centers").num_rows == centers

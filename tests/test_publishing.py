@@ -1,6 +1,7 @@
 """What the writing jobs leave in their target."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.jobs import landing, monthly
-from rollcall.jobs.drills import PlannedStop, StoppingStore
 from rollcall.settings import DEFAULTS
 from rollcall.shop import extracts
 from rollcall.sinks.documents import as_documents
@@ -25,7 +25,8 @@ def tables(spark, tmp_path_factory):
     return Tables(spark, write_tables(tmp_path_factory.mktemp("service"), **TINY_SERVICE))
 
 
-def lines_in(folder: Path) -> list[dict]:
+def lines_in(spark, snapshot: Path) -> list[dict]:
+    folder = Path(SnapshotStore(spark, snapshot.parent).path_of(snapshot.name))
     documents = [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]
     return sorted(documents, key=lambda document: document["_id"])
 
@@ -38,10 +39,10 @@ def test_reports_are_written_as_json_documents_under_dated_names(spark, tables,
     monthly.publish_reports(tables, SnapshotStore(spark, tmp_path), DEFAULTS)
 
     assert {path.name for path in tmp_path.iterdir()} == {f"{report}-2024.01.15" for report in monthly.REPORTS}
-    assert lines_in(tmp_path / "active_center-2024.01.15") == [
+    assert lines_in(spark, tmp_path / "active_center-2024.01.15") == [
         {"_index": "active_center-2024.01.15", "_id": 0, "_source": {"daycare": 1, "not_kr": 1}}
     ]
-    assert [document["_source"] for document in lines_in(tmp_path / "device_ver-2024.01.15")] == [
+    assert [document["_source"] for document in lines_in(spark, tmp_path / "device_ver-2024.01.15")] == [
         {"os": "ios", "version": "17", "count": 2},
         {"os": "android", "version": "14", "count": 1},
         {"os": "android", "version": "14", "count": 1},
@@ -49,8 +50,15 @@ def test_reports_are_written_as_json_documents_under_dated_names(spark, tables,
 
 
 def test_a_resumed_run_writes_only_what_is_missing(spark, tables, tmp_path):
-    with pytest.raises(PlannedStop):
-        monthly.publish_reports(tables, StoppingStore(spark, tmp_path, "active_center"), DEFAULTS)
+    class StoppingStore(SnapshotStore):
+        def write(self, name, documents):
+            edition = super().write(name, documents)
+            if name.startswith("active_center"):
+                raise OSError("stopped")
+            return edition
+
+    with pytest.raises(OSError, match="stopped"):
+        monthly.publish_reports(tables, StoppingStore(spark, tmp_path), DEFAULTS)
     store = SnapshotStore(spark, tmp_path)
     assert store.names() == ["center_count-2024.01.15", "user_count-2024.01.15"]
     finished = files_in(tmp_path / "user_count-2024.01.15")
@@ -83,7 +91,7 @@ def test_republishing_leaves_nothing_stale_and_other_dates_untouched(spark, tmp_
 
     store.publish("n-2024.01.16", numbers(spark, "n-2024.01.16", remaining))
 
-    assert len(lines_in(tmp_path / "n-2024.01.16")) == remaining
+    assert len(lines_in(spark, tmp_path / "n-2024.01.16")) == remaining
     assert files_in(tmp_path / "n-2024.01.15") == other_date
     assert store.names() == ["n-2024.01.15", "n-2024.01.16"]
 
@@ -97,6 +105,20 @@ def test_a_failed_write_raises_and_is_not_visible(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         store.read(["n"])
 
+    store.publish("n", numbers(spark, "n", 3), run_id="good")
+    with pytest.raises(Exception, match="out of space"):
+        store.publish("n", failing, run_id="bad")
+    assert (store.read(["n"]).count(), store.written_by("n")) == (3, "good")
+
+    replaced = store.path_of("n")
+    store.publish("n", numbers(spark, "n", 1))
+    assert replaced in store.unused_folders() and store.path_of("n") not in store.unused_folders()
+
+
+def test_a_run_says_when_its_limit_cuts_off_active_centers(spark, tables, tmp_path):
+    with pytest.warns(UserWarning, match="4 centers posted on 2024-01-15, but only the busiest 3"):
+        monthly.publish_reports(tables, SnapshotStore(spark, tmp_path), replace(DEFAULTS, active_center_limit=3))
+
 
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b", "*"])
 def test_a_table_name_cannot_reach_beyond_its_own_folder(name):

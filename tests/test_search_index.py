@@ -4,15 +4,24 @@ import io
 import json
 import urllib.error
 import urllib.request
+from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from rollcall.sinks.documents import as_documents, with_json_source
-from rollcall.sinks.receivers import DeliveryError, Document, FolderIndex, HttpIndex, send_all
-from rollcall.sinks.search_index import deliver, read_folder_index
-from tests.support import bag
+from rollcall.jobs.indexing import top_centers_in_index
+from rollcall.jobs.monthly import deliver_reports, delivery_records, snapshot_names
+from rollcall.settings import DEFAULTS, Settings
+from rollcall.sinks.documents import as_documents
+from rollcall.sinks.receivers import DeliveryError, Document, HttpIndex, Rejection, send_all
+from rollcall.sinks.search_index import deliver, replace_index
+from rollcall.sources.log_index import read_log_dump
+from rollcall.sources.search_index import read_index
+from rollcall.sources.tables import Tables
+from tests.support import bag, day, write_tables
+from tests.tiny_service import TINY_SERVICE
 
 # The address and the key are made up for the test.
 SERVICE = HttpIndex("https://search.invalid/", {"Authorization": "ApiKey made-up"})
@@ -21,7 +30,7 @@ DOCUMENTS = [Document("people", 1, '{"name":"하늘"}'), Document("people", 2, '
 
 @pytest.fixture
 def answer_with(monkeypatch):
-    """Answer each request with an HTTP error code or with one status per document."""
+    """Answer each request with an HTTP error code, an exception, a body, or one status per document."""
     requests = []
 
     def script(*answers):
@@ -30,7 +39,10 @@ def answer_with(monkeypatch):
             requests.append(request)
             if isinstance(answer, int):
                 raise urllib.error.HTTPError(request.full_url, answer, "refused", {}, None)
-            return io.BytesIO(json.dumps({"items": [{"index": {"status": code}} for code in answer]}).encode())
+            if isinstance(answer, Exception):
+                raise answer
+            body = {"items": [{"index": {"status": code}} for code in answer]} if isinstance(answer, list) else answer
+            return io.BytesIO(json.dumps(body).encode())
 
         monkeypatch.setattr(urllib.request, "urlopen", urlopen)
         return requests
@@ -42,26 +54,99 @@ def numbers(spark, count, version):
     return as_documents(spark.range(count), "n", F.col("id"), F.struct(F.lit(version).alias("version")))
 
 
+@dataclass(frozen=True)
+class FileService:
+    """A search service that keeps a file per document. Its ``broken`` index can be neither written nor read."""
+
+    folder: Path
+    broken: str = ""
+    max_documents: int = 7
+
+    def bulk(self, documents):
+        assert len(documents) <= self.max_documents
+        for index, doc_id, source in (document for document in documents if document.index != self.broken):
+            (self.folder / index).mkdir(parents=True, exist_ok=True)
+            (self.folder / index / str(doc_id)).write_text(source or "")
+        return [Rejection(document, 400, "broken") for document in documents if document.index == self.broken]
+
+    def search(self, index, part, parts, with_source=True):
+        if index == self.broken and part == 1:
+            raise OSError("slice lost")
+        for path in (self.folder / index).iterdir():
+            if int(path.name) % parts == part and (text := path.read_text()):
+                yield [Document(index, path.name, text if with_source else None)]
+
+    def refresh(self, index):
+        return (self.folder / index).exists()
+
+
 def test_a_later_delivery_replaces_documents_however_it_is_cut_into_requests(spark, tmp_path):
-    index = FolderIndex(str(tmp_path), max_documents=7)
-    assert deliver(numbers(spark, 100, 1), index, senders=2) == 100
-    assert deliver(numbers(spark, 60, 2), index, senders=3) == 60
-    expected = [("n", n, f'{{"version":{2 if n < 60 else 1}}}') for n in range(100)]
-    assert bag(read_folder_index(spark, index)) == bag(expected)
+    service = FileService(tmp_path)
+    assert deliver(numbers(spark, 100, 1), service, senders=2) == 100
+    assert deliver(numbers(spark, 60, 2), service, senders=3) == 60
+    expected = [("n", str(n), f'{{"version":{2 if n < 60 else 1}}}') for n in range(100)]
+    assert bag(read_index(spark, service, "n", readers=3)) == bag(expected)
+
+
+def test_republishing_fewer_documents_or_none_leaves_nothing_stale(spark, tmp_path):
+    service = FileService(tmp_path)
+    service.bulk([Document("other", 50, "{}")])
+    for count, removed in [(10, 0), (4, 6), (0, 4)]:
+        assert replace_index(numbers(spark, count, 1), "n", service, senders=2) == (count, removed)
+        assert sorted(int(page[0].id) for page in service.search("n", 0, 1)) == list(range(count))
+    assert len(list(service.search("other", 0, 1))) == 1
+
+
+def test_a_rejected_document_fails_the_run_and_its_index_is_not_recorded(spark, tmp_path):
+    *others, last = snapshot_names(DEFAULTS)
+    tables, target = Tables(spark, write_tables(tmp_path / "input", **TINY_SERVICE)), str(tmp_path / "target")
+    with pytest.raises(PythonException, match="400 broken"):
+        deliver_reports(tables, target, FileService(tmp_path / "service", broken=last), DEFAULTS, "first")
+    assert {row.index_name for row in delivery_records(spark, target, "first").collect()} == set(others)
 
 
-def test_one_rejected_document_fails_the_job(spark, tmp_path):
-    # The cut-off JSON is made up for the test.
-    source = F.when(F.col("_id") == 5, '{"version":').otherwise(F.col("_source"))
-    documents = with_json_source(numbers(spark, 10, 1)).withColumn("_source", source)
-    with pytest.raises(PythonException, match="n/5: 400"):
-        deliver(documents, FolderIndex(str(tmp_path)), senders=1)
+def test_the_log_is_read_from_the_run_dates_index_alone_and_wholly(spark, tmp_path):
+    posts = [json.dumps({"menu": "album", "action": "create", "center": center}) for center in (12, "12", 5, "-", 1.5)]
+    for index in ("logstash-2024.01.15", "logstash-2024.01.16"):
+        FileService(tmp_path).bulk([Document(index, number, post) for number, post in enumerate(posts)])
+    service = FileService(tmp_path, broken="logstash-2024.01.16")
 
+    assert bag(top_centers_in_index(spark, service, DEFAULTS, readers=3)) == bag([(12, 2, 1, 2), (5, 1, 2, 2)])
+    assert top_centers_in_index(spark, service, Settings(day("2024-01-14"))).collect() == []
+    with pytest.raises(Exception, match="slice lost"):
+        top_centers_in_index(spark, service, Settings(day("2024-01-16")), readers=2)
 
-def test_the_folder_index_refuses_an_oversized_request(tmp_path):
-    rejections = FolderIndex(str(tmp_path), max_documents=1).bulk(DOCUMENTS)
-    assert [rejection.status for rejection in rejections] == [413, 413]
-    assert not list(tmp_path.iterdir())
+
+def test_only_one_days_dump_is_opened_and_unreadable_fields_are_named(spark, tmp_path):
+    (tmp_path / "log-2024.01.15.json").write_text(json.dumps({"_id": "a", "_source": {"center": "-", "user_id": "7"}}))
+    # This made-up damage would fail any job that opened the file.
+    (tmp_path / "log-2024.01.16.json").write_text("{torn")
+    log = read_log_dump(spark, str(tmp_path)).where("log_date = '2024-01-15'")
+    assert log.select("center", "user_id", "unreadable").collect() == [(None, 7, ["center"])]
+
+
+def test_http_searches_scroll_through_their_slice_and_refuse_partial_answers(answer_with):
+    def page(*ids, successful=2):
+        hits = [{"_id": doc_id, "_source": {}} for doc_id in ids]
+        return {"_scroll_id": "s", "_shards": {"total": 2, "successful": successful}, "hits": {"hits": hits}}
+
+    requests = answer_with(page("a", "b"), page("c"), page(), {}, page("a", successful=1), {}, 404)
+    assert [[document.id for document in found] for found in SERVICE.search("log", 1, 4)] == [["a", "b"], ["c"]]
+    assert json.loads(requests[0].data)["slice"] == {"id": 1, "max": 4} and requests[3].get_method() == "DELETE"
+    with pytest.raises(OSError, match="Part of log"):
+        list(SERVICE.search("log", 0, 1))
+    assert not SERVICE.refresh("missing")
+
+
+def test_deleting_what_is_already_gone_is_no_rejection(answer_with):
+    requests = answer_with({"items": [{"delete": {"status": 404}}]})
+    assert SERVICE.bulk([Document("people", "3", None)]) == []
+    assert requests[0].data == b'{"delete": {"_index": "people", "_id": "3"}}\n'
+
+
+def test_timeouts_and_resets_are_retried(answer_with):
+    answer_with(TimeoutError(), ConnectionResetError(), [201, 201])
+    assert send_all(SERVICE, DOCUMENTS, pauses=(0, 0)) == 2
 
 
 def test_http_requests_use_the_bulk_format(answer_with):
