@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from configparser import ConfigParser
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -72,12 +73,29 @@ def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def result_shapes(folder: Path) -> dict[str, dict[str, str]]:
+    """The promised ``columns`` and ``key`` of results, by name."""
+    shapes = ConfigParser()
+    shapes.read_string((folder / "result_shapes.ini").read_text(encoding="utf-8"))
+    return {name: dict(shapes[name]) for name in shapes.sections()}
+
+
+def assert_has_shape(result: DataFrame, rows: Iterable[Sequence], shape: Mapping[str, str]) -> None:
+    assert ", ".join(map(" ".join, result.dtypes)) == shape["columns"]
+    if "key" in shape:
+        places = [result.columns.index(name) for name in shape["key"].split(", ")]
+        keys = Counter(tuple(row[place] for place in places) for row in rows)
+        assert [key for key, count in keys.items() if count > 1] == []
+
+
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, shape: Mapping[str, str] | None = None) -> None:
     columns, rows = run_sql(sql, folder)
     assert result.columns == columns
     actual, expected = bag(result), bag(rows)
     surplus, lacking = list(actual - expected), list(expected - actual)
     assert not surplus and not lacking, f"only in Spark: {surplus[:3]}; only in SQL: {lacking[:3]}"
+    if shape:
+        assert_has_shape(result, actual.elements(), shape)
 
 
 @contextmanager

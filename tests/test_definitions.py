@@ -1,21 +1,23 @@
-"""Every report with an exact result returns what its SQL states."""
+"""Every report with an exact result returns what its SQL states, in the shape that its readers rely on."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from rollcall import catalog
 from rollcall.definitions import sql_definition
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_has_shape, assert_matches_sql, physical_plan, result_shapes
 
 REPORTS = catalog.reports()
 EXACT = [name for name, report in REPORTS.items() if sql_definition(report)]
 INEXACT = sorted(set(REPORTS) - set(EXACT))
+SHAPES = result_shapes(Path(__file__).parent)
 
 
 def check_report(spark, name, folder):
     result = REPORTS[name](spark, folder)
-    assert_matches_sql(result, sql_definition(REPORTS[name]), folder)
+    assert_matches_sql(result, sql_definition(REPORTS[name]), folder, SHAPES.get(name))
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert slow_step not in physical_plan(result)
 
@@ -42,7 +44,14 @@ def test_report_matches_its_sql(checks, name, data):
 
 @pytest.mark.parametrize("name", INEXACT)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty, name):
-    assert REPORTS[name](spark, empty).collect() == []
+    result = REPORTS[name](spark, empty)
+    assert result.collect() == []
+    if name in SHAPES:
+        assert_has_shape(result, [], SHAPES[name])
+
+
+def test_every_promised_shape_belongs_to_a_report():
+    assert set(SHAPES) <= set(REPORTS)
 
 
 def test_only_estimates_and_learned_results_lack_sql():
