@@ -108,12 +108,16 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     return packing_plan(read_documents(spark, source))
 
 
-def packing_plan(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece lies in sequences of 4096 tokens, with a checksum of its ids. The tokenizer goes by words."""
+def packing_plan(docs: DataFrame, tokenizer: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Where each piece lies in sequences of 4096 tokens, with a checksum of its ids and if wanted the ``ids``.
+
+    The tokenizer must be one that goes by words, as ``cut_into_pieces`` describes.
+    """
     rules = PackingRules()
     tokenizer = tokenizer or _tokenizer_file("word_bpe_49k.json")
     pieces = cut_into_pieces(docs, tokenizer, _END_OF_DOCUMENT, rules.longest_piece, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), rules)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(checked if keep_ids else checked.drop("ids"), rules)
 
 
 def _span_summary(found: DataFrame, kinds: Sequence[str]) -> DataFrame:

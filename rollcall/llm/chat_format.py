@@ -55,7 +55,8 @@ def parse_turns(formatted: Column) -> Column:
 
     def parse(written: Column) -> Column:
         role = F.substr(F.substring_index(written, TEXT_START, 1), F.lit(len(TURN_START) + 1))
-        return F.struct(unescape(role).alias("role"), unescape(F.substring_index(written, TEXT_START, -1)).alias("text"))
+        text = F.substring_index(written, TEXT_START, -1)
+        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
     return F.transform(F.array_remove(F.split(formatted, TURN_END), ""), parse)
 

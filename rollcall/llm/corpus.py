@@ -5,19 +5,11 @@ Operators decide on small rows that carry a document's key. The text itself move
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import salted_join
-from rollcall.runtime import stage
-
 KEY = ["key_id", "key_hash"]
 
-MAX_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_FIELD = 24
-
 
 def whole_text() -> Column:
     """The ``text`` column, with null as empty."""
@@ -32,20 +24,6 @@ def key_columns(*also: str) -> list[Column]:
     ]
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a table of flat columns that is usually small, but grows with the corpus.
-
-    The table is stored and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, and beyond that both
-    sides are shuffled with their hot keys salted. The result is the same.
-    """
-    stored = stage(table)
-    varying = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(varying, F.lit(_BYTES_PER_FIELD * len(stored.columns)))
-    if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how)
-
-
 def chosen_rows(docs: DataFrame, chosen: DataFrame, *also: str) -> DataFrame:
     """The columns of ``chosen``, each with one whole row of its document as the struct ``row``.
 

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import KEY, chosen_rows, key_columns, lookup, whole_text
+from rollcall.llm.corpus import KEY, chosen_rows, key_columns, whole_text
 from rollcall.llm.expressions import ascii_lower, byte_blocks
-from rollcall.operators.joins import salted_join
+from rollcall.operators.joins import lookup, salted_join
 from rollcall.runtime import stage
 
 BLOCK_BYTES = 2048

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import map_batches, map_groups
-from rollcall.llm.corpus import KEY, chosen_rows, key_columns, lookup, whole_text
+from rollcall.llm.corpus import KEY, chosen_rows, key_columns, whole_text
 from rollcall.llm.minhash import VALUE, VALUES_PER_BAND, Similarity, lowest_connected, words_of
 from rollcall.operators.components import component_labels
-from rollcall.operators.joins import salted_join
+from rollcall.operators.joins import lookup, salted_join
 from rollcall.runtime import stage
 
 # A tile holds two blocks of at most about this many nodes and words.
@@ -87,13 +87,14 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return columns
 
     texts = docs.select(*key_columns(), F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return map_batches(texts, sketch, "key_id long, key_hash long, doc_id long, node binary, words int, signature binary")
+    schema = "key_id long, key_hash long, doc_id long, node binary, words int, signature binary"
+    return map_batches(texts, sketch, schema)
 
 
 def _unpruned_edges(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect the same nodes as the candidate pairs that survive pruning."""
     width = VALUES_PER_BAND * VALUE.itemsize
-    banded = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band"))
+    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     members = banded.select("node", "signature", bucket.alias("group"))
     # Near copies meet in most bands, and one of the buckets with the same members is enough.

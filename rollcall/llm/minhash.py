@@ -69,8 +69,8 @@ class Similarity:
             wide += hashes[place : place + len(wide)]
             wide *= _MULTIPLIER
         shingles = (wide >> np.uint64(32)).astype(np.uint32)
-        steps = range(0, len(shingles), _SHINGLES_PER_STEP)
-        least = np.minimum.reduce([(self._permutations * shingles[at : at + _SHINGLES_PER_STEP]).min(1) for at in steps])
+        steps = (shingles[at : at + _SHINGLES_PER_STEP] for at in range(0, len(shingles), _SHINGLES_PER_STEP))
+        least = np.minimum.reduce([(self._permutations * step).min(axis=1) for step in steps])
         return least.astype(VALUE).tobytes()
 
     def surviving_pairs(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -105,8 +105,9 @@ def best_fit(lengths: np.ndarray, rules: PackingRules) -> tuple[np.ndarray, np.n
         need = np.array([[length], [1], [length * length]])
         fitting = np.flatnonzero((residuals[:, :opened] >= need).all(axis=0))
         if len(fitting):
-            room = residuals[:, fitting]
-            chosen = fitting[np.argmin(scale @ ((room - need) ** 2.0 if rules.choice == "norm" else room * (1.0 * need)))]
+            room = residuals[:, fitting].astype(float)
+            slack = (room - need) ** 2 if rules.choice == "norm" else room * need
+            chosen = fitting[np.argmin(scale @ slack)]
         else:
             chosen, opened = opened, opened + 1
         sequences[place], offsets[place] = chosen, rules.max_tokens - residuals[0, chosen]

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import KEY, chosen_rows, key_columns, lookup, rows_with_text, whole_text
+from rollcall.llm.corpus import KEY, chosen_rows, key_columns, rows_with_text, whole_text
 from rollcall.llm.expressions import let, total
+from rollcall.operators.joins import lookup
 from rollcall.runtime import stage
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -76,8 +76,8 @@ def _path_steps(links: DataFrame) -> DataFrame:
     """A row for every message of every branch, with its ``height`` above the leaf."""
     parents = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     jumps, circling = _ancestor_jumps(links)
-    leaves = links.join(parents.union(circling), _MESSAGE, "left_anti")
-    steps = stage(leaves.select("conv_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("height")))
+    leaves = links.join(parents.union(circling), _MESSAGE, "left_anti").withColumn("leaf_id", F.col("message_id"))
+    steps = stage(leaves.select(*_BRANCH, "message_id", F.lit(0).alias("height")))
     for level, jump in enumerate(jumps):
         higher = salted_join(steps, jump, _MESSAGE).select(
             *_BRANCH, F.col("ancestor").alias("message_id"), (F.col("height") + 2**level).alias("height")

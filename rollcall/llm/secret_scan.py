@@ -14,10 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import KEY, key_columns, lookup, whole_text
+from rollcall.llm.corpus import KEY, key_columns, whole_text
 from rollcall.llm.expressions import byte_blocks
 from rollcall.llm.spans import find_matches, in_text_order
 from rollcall.llm.trigram_queries import ANY_TEXT, Query, trigram_query
+from rollcall.operators.joins import lookup
 
 _BLOCK_BYTES = 1024
 
@@ -62,7 +63,8 @@ def trigram_index(docs: DataFrame) -> DataFrame:
     trigrams below the shuffle, so postings that nobody asks for are never written.
     """
     blocks = docs.select(*key_columns(), F.explode(byte_blocks(F.lower(whole_text()), _BLOCK_BYTES, 2)).alias("block"))
-    places = blocks.where(F.length("block") >= 3).withColumn("at", F.explode(F.sequence(F.lit(1), F.length("block") - 2)))
+    last_start = F.length("block") - 2
+    places = blocks.where(last_start >= 1).withColumn("at", F.explode(F.sequence(F.lit(1), last_start)))
     return places.select(F.substring("block", F.col("at"), 3).alias("trigram"), *KEY).distinct()
 
 

@@ -69,7 +69,7 @@ def masked(text: Column, spans: Column) -> Column:
 
     def rewrite(found: Column, ends: Column) -> Column:
         def pieces(cut) -> Column:
-            # With starts and ends each sorted, a stretch is uncovered just if it lies between an end and the next start.
+            # With starts and ends each sorted, the uncovered stretches lie between an end and the next start.
             def lead_and_mask(span: Column, place: Column) -> Column:
                 free_from = F.zeroifnull(F.get(ends, place - 1))
                 mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
