@@ -38,8 +38,8 @@ def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4096 tokens."""
-    return packing_plan(docs)
+    """Place every piece of every document in a sequence of at most 4096 tokens, ready for ``assemble_sequences``."""
+    return packing_plan(docs, keep_ids=True)
 
 
 STAGES = [
