@@ -5,9 +5,13 @@ Operators decide on small rows that carry a document's key. The text itself move
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.operators.columns import named
+
 KEY = ["key_id", "key_hash"]
 
 
@@ -29,10 +33,11 @@ def chosen_rows(docs: DataFrame, chosen: DataFrame, *also: str) -> DataFrame:
 
     Spark thins out the repeats of a row in every task before the shuffle.
     """
-    keyed = docs.select(*key_columns(*also), F.struct("*").alias("row"))
-    flat = [F.col("row")[name] for name, kind in docs.dtypes if name != "text" and kind in ("string", "bigint", "int")]
-    repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY, *flat))
-    return keyed.withColumn("repeat", repeat).where(F.col("repeat") == 1).drop("repeat").join(chosen, KEY)
+    # One hash settles which repeat stays. Ordering by many columns would make planning exponential in their number.
+    others = [named(name) for name, kind in docs.dtypes if name != "text" and not re.search("map<|variant", kind)]
+    keyed = docs.select(*key_columns(*also), F.xxhash64(*others).alias("variant"), F.struct("*").alias("row"))
+    numbered = keyed.withColumn("repeat", F.row_number().over(Window.partitionBy(*KEY).orderBy("variant")))
+    return numbered.where(F.col("repeat") == 1).select(*KEY, "row").join(chosen, KEY)
 
 
 def rows_with_text(rows: DataFrame, text: Column) -> DataFrame:
