@@ -96,7 +96,7 @@ def _unpruned_edges(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     width = VALUES_PER_BAND * VALUE.itemsize
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    members = banded.select("node", "signature", bucket.alias("group"))
+    members = banded.select("node", bucket.alias("group"))
     # Near copies meet in most bands, and one of the buckets with the same members is enough.
     buckets = (
         members.groupBy("group")
@@ -113,7 +113,9 @@ def _unpruned_edges(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         attached = np.flatnonzero(roots != np.arange(len(tile)))
         return {"src": tile["node"].take(attached), "dst": tile["node"].take(roots[attached])}
 
-    return map_groups(_tiles(lookup(members, buckets, ["group"])), _TILE, prune, "src binary, dst binary")
+    # Signatures are fetched last, so that they are not shuffled once per band for the many nodes that are alone.
+    candidates = lookup(members, buckets, ["group"]).join(nodes.select("node", "signature"), "node")
+    return map_groups(_tiles(candidates), _TILE, prune, "src binary, dst binary")
 
 
 def _verified_links(docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -> DataFrame:
