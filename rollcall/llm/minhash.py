@@ -29,7 +29,7 @@ class Similarity:
     """Texts are linked if the Jaccard similarity of their sets of ``shingle_words`` words reaches ``threshold``.
 
     A pair becomes a candidate by agreeing in one of ``bands`` bands, and is dropped once its posterior probability
-    of reaching the threshold is under ``tolerance``. With the defaults, a pair at exactly 0.8 is lost a few times in
+    of reaching the threshold is under ``tolerance``. With the defaults, a pair at exactly 0.8 is lost about once in
     a million, and more similar pairs far less often. Lower thresholds need more bands.
     """
 
