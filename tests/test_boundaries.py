@@ -4,10 +4,20 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
+from rollcall.insights.centers import dormant_centers
+from rollcall.insights.engagement import center_posting_streaks
 from rollcall.insights.reach import family_reach
-from rollcall.insights.stays import teacher_moves
+from rollcall.insights.stays import enrollment_retention, teacher_moves
+from rollcall.quality.accounts import posts_after_leaving
+from rollcall.quality.duplicates import enrollment_overlaps
+from rollcall.quality.values import category_spellings, late_posts, stay_contradictions
 from rollcall.shop.ledger import shop_monthly_close
-from tests.support import bag, day, records, write_tables
+from rollcall.shop.orders import order_reconciliation, refund_reconciliation
+from tests.support import at, bag, day, records, write_tables
+
+
+def posts(columns, *rows):
+    return [{"event_id": n, "menu": "album", "action": "create"} | row for n, row in enumerate(records(columns, *rows))]
 
 
 def test_a_read_reaches_a_family_only_on_a_day_that_it_belongs(spark, tmp_path):
@@ -67,3 +77,95 @@ def test_a_move_is_a_step_to_another_center_and_ties_go_by_id(spark, tmp_path):
     )
     moves = teacher_moves(spark, write_tables(tmp_path, employments_employment=stays))
     assert bag(moves) == bag([(10, 20, 1, 1, -3.0), (20, 10, 1, 1, None)])
+
+
+def test_a_center_is_dormant_without_a_post_from_the_cutoff_through_the_run_date(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        centers_center=records("id created", *((n, "2023-11-30 23:59:59") for n in range(1, 5)), (5, "2023-12-01")),
+        activity_log=posts("center log_date", *enumerate(["2023-11-30", "2023-12-01", "2024-01-15", "2024-01-16"], 1)),
+    )
+    dormant = dormant_centers(spark, source).select("center_id", "last_post_date")
+    assert dict(dormant.collect()) == {1: day("2023-11-30"), 4: None}
+
+
+def test_a_streak_runs_over_the_weekend_and_the_earlier_of_two_wins(spark, tmp_path):
+    log = posts("center log_date", *((1, f"2024-01-{date:02d}") for date in (5, 6, 8, 10, 11)))
+    streaks = center_posting_streaks(spark, write_tables(tmp_path, activity_log=log))
+    assert streaks.collect() == [(1, 4, 2, 2, day("2024-01-05"), day("2024-01-08"))]
+
+
+def test_leaving_on_the_checkpoint_is_not_retained_and_a_later_checkpoint_not_observed(spark, tmp_path):
+    stays = records(
+        "center_id date_approved date_left",
+        (1, "2023-12-16", "2024-01-15 23:59"),
+        (1, "2023-12-16", "2024-01-16"),
+        (1, "2023-12-17", None),
+    )
+    source = write_tables(tmp_path, centers_center=[{"id": 1}], enrollments_enrollment=stays)
+    assert enrollment_retention(spark, source).collect() == [(day("2023-12-01"), "not_kr", 30, 2, 1, 0.5)]
+
+
+def test_enrollments_that_only_touch_do_not_overlap(spark, tmp_path):
+    stays = records(
+        "id child_id date_approved date_left",
+        (1, 1, "2023-01-01", "2023-02-01"),
+        (2, 1, "2023-02-01", None),
+        (3, 1, "2023-03-01", "2023-03-01"),
+        (4, 1, "2023-04-01", None),
+    )
+    overlaps = enrollment_overlaps(spark, write_tables(tmp_path, enrollments_enrollment=stays))
+    assert overlaps.collect() == [(2, 4, 1, at("2023-04-01"), None, False)]
+
+
+def test_a_post_is_flagged_between_leaving_and_returning(spark, tmp_path):
+    moments = ["2023-02-01", "2023-02-01 00:00:01", "2023-03-01"]
+    source = write_tables(
+        tmp_path,
+        employments_employment=records(
+            "id user_id center_id date_approved date_left",
+            (1, 5, 7, "2023-01-01", moments[0]),
+            (2, 5, 7, moments[2], None),
+        ),
+        activity_log=posts("user_id center ts", *((5, 7, moment) for moment in moments)),
+    )
+    assert posts_after_leaving(spark, source).collect() == [(1, 5, 7, at(moments[0]), 1, at(moments[1]))]
+
+
+def test_orders_and_refunds_are_reconciled_with_repeats_counted_once(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        order_table=records("order_id order_quantity order_payment_price", (1, 1, 10), (2, 0, None), (3, 1, 10)),
+        order_item=records(
+            "item_id order_id product_quantity product_sale_price product_refund_payment_price",
+            *[(1, 1, 1, 10, 4)] * 2,
+            (2, 2, None, None, None),
+            (3, 4, 1, 10, 5),
+        ),
+        refund=records(
+            "refund_id item_id status refund_payment_price",
+            *[(1, 1, "completed", 4)] * 2,
+            (2, 2, "completed", 1),
+            (3, 3, "rejected", 5),
+        ),
+    )
+    orders = order_reconciliation(spark, source).select("order_id", "problem")
+    assert dict(orders.collect()) == {2: "price", 3: "no_lines", 4: "no_header"}
+    assert bag(refund_reconciliation(spark, source)) == bag([(2, "line_too_low", 0, 1), (3, "line_too_high", 5, 0)])
+
+
+def test_suspicious_values_on_their_edges(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        push_device=records("push_type", ("apns",), ("apns",), ("APNS ",), ("apns_sandbox",)),
+        enrollments_enrollment=records(
+            "id is_approved date_approved date_left",
+            (1, False, "2023-01-01", "2023-01-01"),
+            (2, True, "2023-01-02", "2023-01-01"),
+            (3, None, "2023-01-01", None),
+        ),
+        activity_log=posts("center ts log_date", (1, "2024-01-01 23", "2024-01-02"), (2, "2024-01-01", "2024-01-01")),
+    )
+    assert category_spellings(spark, source).collect() == [("push_device.push_type", "APNS ", "apns", 1)]
+    assert stay_contradictions(spark, source).collect() == [("child", 2, None, "left_before_approval")]
+    assert late_posts(spark, source).collect() == [(day("2024-01-01"), 2, 1, 1, 2, 1)]
