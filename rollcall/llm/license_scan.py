@@ -10,8 +10,9 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from rollcall.runtime import stage
 
 UNRECOGNISED = "NOASSERTION"
 
-KEYWORDS = "licen[cs]e|released|reserved|redistribut|permission"
+KEYWORDS = "licen[cs]e|released|reserved|redistribut|permission|creative commons"
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.[0-9]+)?)?(?:\.(?:txt|md|rst|lesser))?$"
 _WORD = re.compile(r"[^\W_]+")
@@ -45,40 +46,45 @@ class TemplateIndex:
         self._templates = [(name, len(words)) for name, words in worded]
         self._rarest = 1 + math.log(1 + len(dict(worded)))
         self._idf = {term: self._rarest - math.log(1 + count) for term, count in users.items()}
-        self._postings = defaultdict(list)
+        postings = defaultdict(list)
         for number, (_, words) in enumerate(worded):
             vector = {term: count * self._idf[term] for term, count in Counter(_terms(words)).items()}
             length = math.hypot(*vector.values())
             for term, weight in vector.items():
-                self._postings[term].append((number, weight / length))
+                postings[term].append((number, self._idf[term] * weight / length))
+        # By term: the templates that hold it, and what one occurrence in a text adds to each dot product.
+        self._postings = {term: np.array(entries) for term, entries in postings.items()}
 
     def best_match(self, text: str, min_cosine: float) -> tuple[str | None, float | None]:
         """The licence and cosine of the best header. Any grant beats reserving all rights; ties go to longer texts."""
-        segments = _SEGMENT_END.split(text.lower())
+        segments = list(filter(_WORD.search, _SEGMENT_END.split(text.lower())))
         starts = (place for place, segment in enumerate(segments) if self._keywords.search(segment))
+        best = np.zeros(len(self._templates))
+        for cosines in chain.from_iterable(self._cosines(segments, start) for start in starts):
+            best = np.maximum(best, cosines)
         matches = (
             (name != ALL_RIGHTS_RESERVED, cosine, words, name)
-            for start in starts
-            for (name, words), cosine in self._cosines(segments, start)
+            for (name, words), cosine in zip(self._templates, best.round(9).tolist(), strict=True)
             if cosine >= min_cosine
         )
         _, cosine, _, name = max(matches, default=(None,) * 4)
         return name, cosine
 
-    def _cosines(self, segments: list[str], start: int) -> Iterator[tuple[tuple[str, int], float]]:
+    def _cosines(self, segments: list[str], start: int) -> Iterator[np.ndarray]:
         """Grow a header segment by segment, up to twice the longest template, with its cosines after each."""
         room = 2 * max(words for _, words in self._templates)
-        counts, dots, squares, last_word = Counter(), defaultdict(float), 0.0, []
+        counts, dots, squares, last_word = defaultdict(int), np.zeros(len(self._templates)), 0.0, []
         for place in range(start, len(segments)):
             words = _WORD.findall(segments[place])
-            for term in [*words, *pairwise(last_word + words)]:
-                weight = self._idf.get(term, self._rarest)
-                squares += (2 * counts[term] + 1) * weight**2
+            terms = [*words, *pairwise(last_word + words)]
+            for term in terms:
+                squares += (2 * counts[term] + 1) * self._idf.get(term, self._rarest) ** 2
                 counts[term] += 1
-                for number, template_weight in self._postings.get(term, ()):
-                    dots[number] += weight * template_weight
-            yield from ((self._templates[number], round(dot / math.sqrt(squares), 9)) for number, dot in dots.items())
-            last_word, room = words[-1:] or last_word, room - len(words)
+            if known := [self._postings[term] for term in terms if term in self._postings]:
+                numbers, gains = np.concatenate(known).T
+                dots += np.bincount(numbers.astype(int), gains, len(dots))
+                yield dots / math.sqrt(squares)
+            last_word, room = words[-1:], room - len(words)
             if room <= 0:
                 return
 

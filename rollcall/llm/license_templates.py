@@ -53,6 +53,10 @@ _TEXTS = (
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD-2-Clause", _BSD_CLAUSES.format("")),
     ("BSD-3-Clause", _BSD_CLAUSES.format(_BSD_THIRD_CLAUSE)),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", _GNU_HEADER.format("General", "1")),
     ("GPL-2.0", _GNU_HEADER.format("General", "2")),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0", _GNU_HEADER.format("General", "3")),
@@ -62,6 +66,7 @@ _TEXTS = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    ("LGPL-2.0", _GNU_HEADER.format("Library General", "2")),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1")),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
     ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
@@ -73,6 +78,7 @@ _TEXTS = (
         "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
         "following conditions:",
     ),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (ALL_RIGHTS_RESERVED, "All rights reserved."),
