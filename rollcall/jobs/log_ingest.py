@@ -48,7 +48,8 @@ def ingest_log(
     batch, partitions = uuid.uuid4().hex, [day.isoformat() for day in days]
     log_quarantine(spark, target).replace(batch, lines.where(~good), partitions)
     table = log_table(spark, target)
-    table.replace(batch, events, partitions)
+    # A day that had expired is whole again, so the note that points to its summary is cleared.
+    table.replace(batch, events, partitions, notes=dict.fromkeys(partitions, ""))
     return _account_for(lines, table.written_by(batch))
 
 

@@ -51,7 +51,8 @@ class LogArchive:
 
     def summary(self, days: Collection[str] | None = None) -> DataFrame:
         """The number of ``log_rows`` per day, center, menu and action, for the given expired days or for all."""
-        current = [(day, write) for day, write in self.log.notes().items() if days is None or day in days]
+        noted = self.log.notes().items()
+        current = [(day, write) for day, write in noted if write and (days is None or day in days)]
         if not current:
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
         folders = (f"{self._summaries}/{write}/log_date={day}" for day, write in current)

@@ -4,10 +4,12 @@ from contextlib import suppress
 
 import pytest
 
+from rollcall.jobs.log_ingest import ingest_log
 from rollcall.jobs.purge import deleted_account_purge
 from rollcall.jobs.retention import LogArchive
 from rollcall.settings import DEFAULTS
 from rollcall.sinks.folders import Folder
+from rollcall.sources.log_files import LogFolders
 from rollcall.sources.tables import Tables
 from tests.support import bag, day, files_in, records, table_frame, write_tables
 
@@ -42,6 +44,16 @@ def test_expiry_survives_a_stop_runs_once_and_takes_in_late_rows(spark, tmp_path
     assert bag(archive().inventory(DEFAULTS)) == bag([(old, "summary", 1, 3, 3, 1), (recent, "raw", 2, 2, 2, 1)])
 
 
+def test_an_expired_day_that_is_loaded_again_counts_once(spark, tmp_path):
+    (tmp_path / "log-2023.11.30").mkdir()
+    (tmp_path / "log-2023.11.30" / "0.json").write_text('{"menu": "album", "action": "create", "center": 7}')
+    archive = LogArchive(spark, str(tmp_path))
+    for _ in range(2):
+        ingest_log(spark, LogFolders(str(tmp_path)), str(tmp_path))
+        archive.expire(DEFAULTS)
+    assert archive.inventory(DEFAULTS).collect() == [(day("2023-11-30"), "summary", 1, 1, 1, 1)]
+
+
 def test_a_purge_follows_children_and_drafts_and_spares_its_input(spark, tmp_path):
     source = write_tables(
         tmp_path / "input",
