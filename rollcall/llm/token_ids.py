@@ -9,8 +9,8 @@ import numpy as np
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 40
+REMEMBERED_WORDS = 600_000
+LONGEST_REMEMBERED = 40
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -25,8 +25,8 @@ class RememberedIds(dict):
 
     def __missing__(self, text: str | bytes) -> bytes:
         ids = pack_ids(self._encode(text))
-        if len(self) >= _REMEMBERED_WORDS:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if len(text) <= _LONGEST_REMEMBERED:
+        if len(text) <= LONGEST_REMEMBERED:
             self[text] = ids
         return ids

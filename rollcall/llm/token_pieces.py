@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 from os import PathLike
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from rollcall.llm.batches import map_batches
 from rollcall.llm.corpus import whole_text
-from rollcall.llm.token_ids import TOKEN_ID, RememberedIds, pack_ids
+from rollcall.llm.token_ids import LONGEST_REMEMBERED, REMEMBERED_WORDS, TOKEN_ID, pack_ids
 
 
 def cut_into_pieces(
@@ -32,22 +36,57 @@ def cut_into_pieces(
     ending, width = pack_ids([end_id]), TOKEN_ID.itemsize
 
     def cut(batch: pa.RecordBatch) -> dict:
-        ids_of = _tokenizer(definition.value).__getitem__
+        encoded = (ids + ending for ids in _encoder(definition.value, by_word)(batch["text"]))
         pieces = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            ids = b"".join(map(ids_of, text.split() if by_word else [text])) + ending
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
             for piece, start in enumerate(range(0, len(ids) // width, max_tokens)):
                 part = ids[start * width : (start + max_tokens) * width]
                 pieces.append((doc_id, piece, start, len(part) // width, part))
         return dict(zip(("doc_id", "piece", "start", "length", "ids"), zip(*pieces, strict=True), strict=True))
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> RememberedIds:
+def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], list[bytes]]:
+    """A function from texts to their packed ids, which a worker keeps from task to task."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return RememberedIds(lambda text: tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    if by_word:
+        return _WordEncoder(tokenizer).encode
+    return lambda texts: [pack_ids(_ids(tokenizer, text)) for text in texts.to_pylist()]
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class _WordEncoder:
+    """Tokenizes a batch's new words in one call, with a token of its own between them, and remembers short ones."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        tokenizer.add_tokens([AddedToken(" ", normalized=False)])
+        self._tokenizer, self._gap = tokenizer, tokenizer.token_to_id(" ")
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, words))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        if len(self._known) >= REMEMBERED_WORDS:
+            self._known.clear()
+        for place, ids in zip(new, self._tokenize([words[place] for place in new]), strict=True):
+            packed[place] = ids
+            if len(words[place]) <= LONGEST_REMEMBERED:
+                self._known[words[place]] = ids
+        by_text = type(split).from_arrays(split.offsets, pa.array(packed, pa.binary()).take(coded.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _tokenize(self, words: list[str]) -> list[bytes]:
+        ids = np.array(_ids(self._tokenizer, " ".join(["", *words, ""])), TOKEN_ID)
+        data, gaps = ids.tobytes(), (np.flatnonzero(ids == self._gap) * TOKEN_ID.itemsize).tolist()
+        return [data[before + TOKEN_ID.itemsize : after] for before, after in pairwise(gaps)]
