@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.byte_bpe import decode_documents, encode_documents
-from rollcall.llm.chat_format import format_chats, parse_turns, trained_text
+from rollcall.llm.chat_format import format_transcripts, parse_turns, trained_text
 from rollcall.llm.corpus import KEY, key_columns, whole_text
 from rollcall.llm.exact_dedup import exact_duplicates
 from rollcall.llm.expressions import ascii_lower
@@ -22,7 +22,6 @@ from rollcall.llm.packing import PackingRules, pack_pieces
 from rollcall.llm.pii import find_personal_data
 from rollcall.llm.pii_labelers import CERTAIN_KINDS
 from rollcall.llm.quality_rules import STATISTICS, judge_documents
-from rollcall.llm.reply_trees import chain_turns
 from rollcall.llm.secret_scan import GENERIC_RULES, scan_secrets
 from rollcall.llm.spans import listed
 from rollcall.llm.token_ids import TOKEN_ID
@@ -38,7 +37,7 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format linear transcripts, and digest the turns and the trained text that can be read back from the output."""
     formatted = F.col("formatted")
-    read_back = format_chats(chain_turns(turns)).select(
+    read_back = format_transcripts(turns).select(
         "conv_id",
         parse_turns(formatted).alias("turns"),
         trained_text(formatted, F.col("loss_mask")).alias("trained"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.expressions import offsets, with_slicer
-from rollcall.llm.reply_trees import best_branches
+from rollcall.llm.reply_trees import best_branches, transcript_branches
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
@@ -26,7 +26,15 @@ def format_chats(messages: DataFrame, branches: int = 1, trained_roles: Sequence
     ``formatted`` is the whole conversation. ``loss_mask`` lists the ``start`` and ``end``, in code points, of what
     the ``trained_roles`` say in it. A null role or text is written as empty, and an empty text has an empty span.
     """
+    return _format_branches(best_branches(messages, branches), trained_roles)
 
+
+def format_transcripts(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """``format_chats`` for linear transcripts, which ``chain_turns`` makes into trees of one branch."""
+    return _format_branches(transcript_branches(turns), trained_roles)
+
+
+def _format_branches(branches: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     def render(turn: Column) -> Column:
         head = F.concat(F.lit(TURN_START), escape(turn["role"]), F.lit(TEXT_START))
         trained = turn["role"].isin(list(trained_roles))
@@ -36,7 +44,7 @@ def format_chats(messages: DataFrame, branches: int = 1, trained_roles: Sequence
         start = offset + F.length(turn["head"])
         return F.when(turn["trained"], F.struct(start.alias("start"), (start + F.length(turn["body"])).alias("end")))
 
-    rendered = best_branches(messages, branches).withColumn("turns", F.transform("turns", render))
+    rendered = branches.withColumn("turns", F.transform("turns", render))
     written = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
     loss_mask = F.array_compact(F.zip_with("turns", offsets(F.transform(written, F.length)), body_span))
     return rendered.withColumns({"formatted": F.concat_ws("", written), "loss_mask": loss_mask}).drop("turns")

@@ -1,23 +1,31 @@
 """The best root-to-leaf branches of reply trees.
 
 A message has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Self-joins double the
-reach of the parent links, so a branch of a thousand turns takes ten passes. They move ids only, are keyed by
-message and never gather a tree.
+reach of the parent links, so a branch of a thousand turns takes ten passes. They move ids only and are keyed by
+message. Texts are fetched last, in one shuffle by conversation; a large tree is first cut down to its chosen branches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.corpus import whole_text
-from rollcall.operators.joins import salted_join
+from rollcall.llm.expressions import let
+from rollcall.operators.counting import with_values
+from rollcall.operators.joins import hot_keys, salted_join
 from rollcall.operators.picks import top_per_group
 from rollcall.runtime import stage
 
+LARGE_TREE = 10_000
+
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "leaf_id"]
 
+Join = Callable[..., DataFrame]
+
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Make messages of linear transcripts (``conv_id``, ``turn``, ``role``, ``text``): each answers the row before.
@@ -31,7 +39,7 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_branches(messages: DataFrame, branches: int = 1, large_tree: int = LARGE_TREE) -> DataFrame:
     """The ``branches`` best of each conversation: ``conv_id``, ``leaf_id``, ``rank``, ``score`` and ``turns``.
 
     A branch's score is the mean of its messages' scores, leaving out null and NaN. Branches without one come
@@ -41,64 +49,116 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     A message whose parent is null or missing is a root. Rows without a conversation or message id cannot be
     placed, and replies that go round in a circle have no root; both are left out. Of rows that share an id,
     the one with the highest score counts.
+
+    A tree of over ``large_tree`` rows is spread over many tasks. That changes the plan and not the result.
     """
-    stored = stage(_one_per_id(messages))
-    steps = _path_steps(stored.select(*_MESSAGE, "parent_id"))
-    scored = (
-        salted_join(steps, stored.select(*_MESSAGE, "score"), _MESSAGE)
-        .groupBy(*_BRANCH)
-        .agg(F.avg(F.col("score").try_cast("decimal(28,10)")).cast("double").alias("score"), F.count("*").alias("n"))
-    )
-    ranked = top_per_group(scored, ["conv_id"], [F.desc_nulls_last("score"), F.desc("n"), "leaf_id"], branches)
-    chosen = steps.join(ranked.withColumnRenamed("position", "rank"), _BRANCH)
-    leaf_last = F.sort_array(F.collect_list(F.struct("height", "role", "text")), asc=False)
-    return (
-        chosen.join(stored.select(*_MESSAGE, "role", "text"), _MESSAGE)
-        .groupBy(*_BRANCH, "rank", "score")
-        .agg(F.transform(leaf_last, lambda turn: turn.dropFields("height")).alias("turns"))
+    return _best_branches(messages, messages, branches, large_tree)
+
+
+def transcript_branches(turns: DataFrame) -> DataFrame:
+    """``best_branches(chain_turns(turns))``, but the links are chained without moving the texts."""
+    return _best_branches(chain_turns(turns.withColumn("text", F.lit(""))), chain_turns(turns), 1, LARGE_TREE)
+
+
+def _best_branches(links: DataFrame, messages: DataFrame, branches: int, large_tree: int) -> DataFrame:
+    links = _placeable(links)
+    large = stage(hot_keys(links, ["conv_id"], large_tree).select("conv_id"))
+    # No message can be a hot key unless its tree is one.
+    any_large = not large.isEmpty()
+    paths = stage(_best_paths(stage(_one_per_id(links)), branches, salted_join if any_large else DataFrame.join))
+
+    texts = _placeable(messages, F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+    if any_large:
+        texts = _without_unchosen(texts, large, paths)
+    trees = (
+        _one_per_id(texts.repartition("conv_id"))
+        .groupBy("conv_id")
+        .agg(F.collect_list(F.struct("message_id", F.struct("role", "text").alias("turn"))).alias("tree"))
     )
+    turns = _turns_along(F.col("path"), F.col("tree"))
+    return trees.join(paths, "conv_id").select(*_BRANCH, "rank", "score", turns.alias("turns"))
 
 
-def _one_per_id(messages: DataFrame) -> DataFrame:
+def _placeable(messages: DataFrame, *content: Column) -> DataFrame:
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    filled = messages.dropna(subset=_MESSAGE).select(
-        *_MESSAGE,
-        "parent_id",
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
-        score.alias("score"),
+    return with_values(messages, *_MESSAGE).select(*_MESSAGE, score.alias("score"), "parent_id", *content)
+
+
+def _one_per_id(messages: DataFrame) -> DataFrame:
+    others = [name for name in messages.columns if name not in (*_MESSAGE, "score")]
+    version = F.row_number().over(Window.partitionBy(*_MESSAGE).orderBy(F.desc("score"), *others))
+    return messages.withColumn("version", version).where(F.col("version") == 1).drop("version")
+
+
+def _best_paths(links: DataFrame, branches: int, join: Join) -> DataFrame:
+    """The chosen branches, each with its message ids from the root on as ``path``."""
+    root_first = F.sort_array(F.collect_list(F.struct("height", "message_id")), asc=False)
+    mean_score = F.avg(F.col("score").try_cast("decimal(28,10)")).cast("double")
+    paths = (
+        join(_path_steps(links.drop("score"), join), links.drop("parent_id"), _MESSAGE)
+        .groupBy(*_BRANCH)
+        .agg(mean_score.alias("score"), root_first["message_id"].alias("path"))
     )
-    version = F.row_number().over(Window.partitionBy(*_MESSAGE).orderBy(F.desc("score"), "parent_id", "role", "text"))
-    return filled.withColumn("version", version).where(F.col("version") == 1).drop("version")
+    order = [F.desc_nulls_last("score"), F.size("path").desc(), "leaf_id"]
+    return top_per_group(paths, ["conv_id"], order, branches).withColumnRenamed("position", "rank")
 
 
-def _path_steps(links: DataFrame) -> DataFrame:
+def _path_steps(links: DataFrame, join: Join) -> DataFrame:
     """A row for every message of every branch, with its ``height`` above the leaf."""
-    parents = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    jumps, circling = _ancestor_jumps(links)
-    leaves = links.join(parents.union(circling), _MESSAGE, "left_anti").withColumn("leaf_id", F.col("message_id"))
+    parents = links.select("conv_id", F.col("parent_id").alias("message_id"))
+    jumps, circling = _ancestor_jumps(links, join)
+    leaves = links.join(parents.union(circling).distinct(), _MESSAGE, "left_anti")
+    leaves = leaves.withColumn("leaf_id", F.col("message_id"))
     steps = stage(leaves.select(*_BRANCH, "message_id", F.lit(0).alias("height")))
     for level, jump in enumerate(jumps):
-        higher = salted_join(steps, jump, _MESSAGE).select(
+        higher = join(steps, jump, _MESSAGE).select(
             *_BRANCH, F.col("ancestor").alias("message_id"), (F.col("height") + 2**level).alias("height")
         )
         steps = steps.union(stage(higher))
     return steps
 
 
-def _ancestor_jumps(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def _ancestor_jumps(links: DataFrame, join: Join) -> tuple[list[DataFrame], DataFrame]:
     """Tables of each message's 1st, 2nd, 4th, 8th ... ``ancestor``, and the messages that have no root.
 
     In a tree, every doubling leaves some messages without an ancestor that far up. So once the table stops
     shrinking, it is empty or holds just those that lead into a circle.
     """
     existing = links.select("conv_id", F.col("message_id").alias("parent_id"))
-    answers = salted_join(links, existing, ["conv_id", "parent_id"], "left_semi")
+    answers = join(links, existing, ["conv_id", "parent_id"], "left_semi")
     jump = stage(answers.withColumnRenamed("parent_id", "ancestor"))
     jumps, size_before = [], None
     while (size := jump.count()) not in (0, size_before):
         jumps.append(jump)
         onward = jump.select("conv_id", F.col("message_id").alias("halfway"), "ancestor")
-        doubled = salted_join(jump.withColumnRenamed("ancestor", "halfway"), onward, ["conv_id", "halfway"])
+        doubled = join(jump.withColumnRenamed("ancestor", "halfway"), onward, ["conv_id", "halfway"])
         jump, size_before = stage(doubled.drop("halfway")), size
     return jumps, jump.select(*_MESSAGE)
+
+
+def _without_unchosen(texts: DataFrame, large: DataFrame, paths: DataFrame) -> DataFrame:
+    """Cut the ``large`` trees down to one row for each message on their ``paths``."""
+
+    def of_large(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(F.broadcast(large), "conv_id", how)
+
+    chosen = of_large(paths).select("conv_id", F.explode("path").alias("message_id"))
+    return of_large(texts, "left_anti").unionByName(_one_per_id(of_large(texts)).join(chosen, _MESSAGE, "left_semi"))
+
+
+def _turns_along(path: Column, tree: Column) -> Column:
+    """The turn of each id on the path. Both sides are sorted together, since Spark searches a map entry by entry."""
+
+    def entries(ids: Column, is_step: bool) -> Column:
+        side = F.lit(is_step).alias("is_step")
+        return F.transform(ids, lambda message_id, at: F.struct(message_id.alias("id"), side, at.alias("at")))
+
+    def places_in_tree(merged: Column) -> Column:
+        def paired(entry: Column, at: Column) -> Column:
+            pair = F.struct(entry["at"].alias("on_path"), F.get(merged, at - 1)["at"].alias("in_tree"))
+            return F.when(entry["is_step"], pair)
+
+        return F.sort_array(F.array_compact(F.transform(merged, paired)))["in_tree"]
+
+    merged = F.sort_array(F.concat(entries(tree["message_id"], False), entries(path, True)))
+    return F.transform(let(merged, places_in_tree), lambda place: tree[place]["turn"])

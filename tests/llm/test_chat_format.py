@@ -4,10 +4,11 @@ import random
 from statistics import fmean
 
 import pyarrow.parquet as pq
+import pytest
 
 from rollcall.llm.audits import chat_digests
-from rollcall.llm.chat_format import format_chats
-from rollcall.llm.reply_trees import best_branches
+from rollcall.llm.chat_format import format_chats, format_transcripts
+from rollcall.llm.reply_trees import LARGE_TREE, best_branches, chain_turns
 from tests.llm.corpora import ODD_TEXTS, frame, sha256
 from tests.support import bag
 
@@ -26,14 +27,16 @@ def walk_up(tree, best):
     return [(tree[0][0], leaf, rank, *texts) for rank, (*_, leaf, texts) in enumerate(sorted(branches)[:best], 1)]
 
 
-def test_the_best_branches_of_random_trees(spark):
+@pytest.mark.parametrize("large_tree", [LARGE_TREE, 10])
+def test_the_best_branches_of_random_trees(spark, large_tree):
     rng = random.Random(1)
     trees = [
         [(conv, n, n - rng.randint(1, 4), "user", f"m{n}", rng.choice([None, 0.0, 1.0, 2.0])) for n in range(size)]
         for conv, size in enumerate([1, 2, 7, 30, 30])
     ]
     trees.append([(9, n, 0 if n else None, "user", f"m{n}", None) for n in range(300)])
-    chosen = best_branches(frame(spark, [row for tree in trees for row in tree], MESSAGES), branches=3).collect()
+    messages = frame(spark, [row for tree in trees for row in tree], MESSAGES)
+    chosen = best_branches(messages, branches=3, large_tree=large_tree).collect()
     found = [(row.conv_id, row.leaf_id, row.rank, *(turn.text for turn in row.turns)) for row in chosen]
     assert bag(found) == bag(branch for tree in trees for branch in walk_up(tree, 3))
 
@@ -67,5 +70,13 @@ def test_every_turn_can_be_read_back_whatever_it_holds(spark, small):
     assert bag(chat_digests(frame(spark, rows, TURNS)).drop("formatted_chars")) == bag(expected)
 
 
+def test_transcripts_are_trees_of_one_branch_whose_text_is_shuffled_once(spark):
+    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, "assistant", None), (2, 5, None, "c")]
+    turns = frame(spark, [*rows, (None, 0, "user", "lost")], TURNS)
+    chats = format_transcripts(turns)
+    assert chats._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(chats.collect()) == sorted(format_chats(chain_turns(turns)).collect())
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert chat_digests(frame(spark, [], TURNS)).collect() == []
