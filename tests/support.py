@@ -26,6 +26,11 @@ def records(columns: str, *rows: Sequence) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def posts(columns: str, *rows: Sequence) -> list[dict]:
+    """Like ``records``, for log events that each create an album."""
+    return [{"event_id": n, "menu": "album", "action": "create"} | row for n, row in enumerate(records(columns, *rows))]
+
+
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table. Dates and times may be ISO text, and columns left out are null."""
     schema = SCHEMAS[table]

@@ -13,11 +13,7 @@ from rollcall.quality.duplicates import enrollment_overlaps
 from rollcall.quality.values import category_spellings, late_posts, stay_contradictions
 from rollcall.shop.ledger import shop_monthly_close
 from rollcall.shop.orders import order_reconciliation, refund_reconciliation
-from tests.support import at, bag, day, records, write_tables
-
-
-def posts(columns, *rows):
-    return [{"event_id": n, "menu": "album", "action": "create"} | row for n, row in enumerate(records(columns, *rows))]
+from tests.support import at, bag, day, posts, records, write_tables
 
 
 def test_a_read_reaches_a_family_only_on_a_day_that_it_belongs(spark, tmp_path):
