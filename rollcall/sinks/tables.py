@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import DataFrame
 
+from rollcall.runtime import materialize
+from rollcall.sinks.folders import Folder
+
 
 def table_path(target: str, name: str) -> str:
     """The folder of ``name`` under ``target``. No name can stand for the target or lead out of it."""
@@ -15,8 +18,14 @@ def table_path(target: str, name: str) -> str:
 
 
 def write_table(rows: DataFrame, target: str, name: str) -> DataFrame:
-    """Write ``rows`` as the table ``name``, in place of an earlier one, and read the table back."""
+    """Write ``rows`` as the table ``name``, in place of an earlier one, and read the table back.
+
+    Spark clears a table before it computes the new rows. So a rerun first stores them in the shared folder, and a
+    query or source that fails leaves the earlier table as it was. Only the final copy is not atomic.
+    """
     path = table_path(target, name)
+    if Folder(rows.sparkSession, target).has(name):
+        rows = materialize(rows)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -13,7 +13,7 @@ from rollcall.settings import DEFAULTS
 from rollcall.shop import extracts
 from rollcall.sinks.documents import as_documents
 from rollcall.sinks.snapshots import SnapshotStore
-from rollcall.sinks.tables import table_path
+from rollcall.sinks.tables import table_path, write_table
 from rollcall.sources.schemas import SchemaMismatch
 from rollcall.sources.tables import Tables
 from tests.support import day, files_in, records, write_tables
@@ -115,6 +115,14 @@ def test_a_failed_write_raises_and_is_not_visible(spark, tmp_path):
     assert replaced in store.unused_folders() and store.path_of("n") not in store.unused_folders()
 
 
+def test_a_failing_query_leaves_the_earlier_table(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "n")
+    failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "source went away").isNull())
+    with pytest.raises(Exception, match="source went away"):
+        write_table(failing, str(tmp_path), "n")
+    assert sorted(pq.read_table(tmp_path / "n")["id"].to_pylist()) == [0, 1, 2]
+
+
 def test_a_run_says_when_its_limit_cuts_off_active_centers(spark, tables, tmp_path):
     with pytest.warns(UserWarning, match="4 centers posted on 2024-01-15, but only the busiest 3"):
         monthly.publish_reports(tables, SnapshotStore(spark, tmp_path), replace(DEFAULTS, active_center_limit=3))
