@@ -47,8 +47,8 @@ def left_parents(spark: SparkSession, source: Source, settings: Settings = DEFAU
     tables.open("users_user", "families_child", "enrollments_enrollment")
     ended = tables.enrollments.where(ended_recently(settings)).select("child_id").distinct()
     children = tables.children.select(F.col("id").alias("child_id"), "date_birth", "gender", "user_id")
-    first_children = first_per_key(children.join(ended, "child_id"), ["user_id"], ["child_id"])
-    return _of_new_joiners(first_children, "parent", tables, settings)
+    of_new_parents = _of_new_joiners(children, "parent", tables, settings)
+    return first_per_key(of_new_parents.join(ended, "child_id"), ["user_id"], ["child_id"])
 
 
 def _of_new_joiners(rows: DataFrame, user_type: str, tables: Tables, settings: Settings) -> DataFrame:
