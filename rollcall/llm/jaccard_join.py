@@ -6,16 +6,20 @@
 3. Only then do texts move: each goes to its neighbourhood, where the surviving pairs are verified exactly.
 
 Buckets and neighbourhoods of any size are cut into tiles of a bounded size. Pairs exist only inside a tile, which
-gives back each node's number of links and one edge of a spanning forest. Counting the links of n different near
-copies still takes n squared comparisons, spread over as many tasks as they need.
+gives back each node's number of links and one edge of a spanning forest. Connecting n different near copies
+takes work in proportion to n, since nodes that are known to be connected are not compared again. Counting their links
+takes n squared comparisons, spread over as many tasks as they need.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import map_batches, map_groups
@@ -31,14 +35,17 @@ _WORDS_PER_BLOCK = 400_000
 
 _TILE = ["group", "low_block", "high_block"]
 
+# A tile in order of its blocks and nodes, and the row numbers of its pairs.
+Pairs = tuple[pa.Table, np.ndarray, np.ndarray]
+
 
-def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """One row per document: ``KEY``, ``doc_id``, ``class_id``, ``class_size``, ``n_links`` and ``kept``.
 
     ``n_links`` counts the other documents that are similar enough, copies included. A class is a connected group of
     linked documents; its smallest id names it and is the one ``kept``, with null ids last. Words are compared in lower
     case. A text of fewer words than a shingle, also a null or empty one, is linked only to texts of the same words.
-    Repeated rows count once.
+    Repeated rows count once. Without ``count_links`` there is no ``n_links``, and large classes cost far less.
     """
     sketches = stage(_sketches(docs, similarity))
     documents = sketches.select(*KEY, "doc_id", "node").distinct()
@@ -47,7 +54,7 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     nodes = stage(sketches.select("node", "words", "signature").distinct().join(copies, "node"))
 
     neighbourhoods = stage(component_labels(_unpruned_edges(nodes, similarity)))
-    links = stage(_verified_links(docs, nodes, neighbourhoods, similarity))
+    links = stage(_verified_links(docs, nodes, neighbourhoods, similarity, count_links))
     partners = links.groupBy(F.col("src").alias("node")).agg(F.sum("partners").alias("partners"))
     labelled = stage(
         nodes.join(partners, "node", "left")
@@ -67,14 +74,15 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         "doc_id",
         F.col("keeper.doc_id").alias("class_id"),
         "class_size",
-        "n_links",
+        *(["n_links"] if count_links else []),
         (claim == F.col("keeper")).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each class of ``jaccard_classes``."""
-    return chosen_rows(docs, jaccard_classes(docs, similarity).where("kept").select(*KEY)).select("row.*")
+    classes = jaccard_classes(docs, similarity, count_links=False)
+    return chosen_rows(docs, classes.where("kept").select(*KEY)).select("row.*")
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,49 +115,99 @@ def _unpruned_edges(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .select("group", F.ceil(F.col("size") / _NODES_PER_BLOCK).alias("blocks"))
     )
 
-    def prune(tile: pa.Table) -> dict:
-        tile, a, b = _surviving_pairs(tile, similarity)
-        roots = lowest_connected(len(tile), a, b)
-        attached = np.flatnonzero(roots != np.arange(len(tile)))
-        return {"src": tile["node"].take(attached), "dst": tile["node"].take(roots[attached])}
-
     # Signatures are fetched last, so that they are not shuffled once per band for the many nodes that are alone.
-    candidates = lookup(members, buckets, ["group"]).join(nodes.select("node", "signature"), "node")
-    return map_groups(_tiles(candidates), _TILE, prune, "src binary, dst binary")
+    def with_signatures(placed: DataFrame) -> DataFrame:
+        return placed.join(nodes.select("node", "signature"), "node")
 
+    candidates = lookup(members, buckets, ["group"])
+    return _connecting_edges(candidates, with_signatures, partial(_surviving_pairs, similarity=similarity))
 
-def _verified_links(docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -> DataFrame:
+
+def _verified_links(
+    docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
     """For each tile, its linked nodes as ``src``, a node ``dst`` that each is connected with, and its ``partners``."""
     members = stage(nodes.join(neighbourhoods.withColumnRenamed("label", "group"), "node"))
     needed = F.greatest(F.count("*") / _NODES_PER_BLOCK, F.sum("words") / _WORDS_PER_BLOCK)
     blocks = members.groupBy("group").agg(F.ceil(needed).alias("blocks"))
-    described = members.select(*(f"first.{name}" for name in KEY), "node", "signature", "copies", "group")
+    grouped = salted_join(members.select("node", "group"), blocks, ["group"])
+    described = members.select(*(f"first.{name}" for name in KEY), "node", "signature", "copies")
     texts = docs.select(*key_columns(), whole_text().alias("text"))
-    with_texts = lookup(texts, salted_join(described, blocks, ["group"]), KEY).drop(*KEY).distinct()
 
-    def verify(tile: pa.Table) -> dict:
+    def with_texts(placed: DataFrame) -> DataFrame:
+        return lookup(texts, placed.join(described, "node"), KEY).drop(*KEY).distinct()
+
+    def similar_pairs(tile: pa.Table) -> Pairs:
         tile, a, b = _surviving_pairs(tile, similarity)
         similar = similarity.reach_threshold(tile["text"].to_pylist(), a, b)
-        a, b, copies = a[similar], b[similar], tile["copies"].to_numpy()
+        return tile, a[similar], b[similar]
+
+    def count(tile: pa.Table) -> dict:
+        tile, a, b = similar_pairs(tile)
+        copies = tile["copies"].to_numpy()
         partners = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
         linked = np.flatnonzero(partners)
         roots = lowest_connected(len(tile), a, b)[linked]
         counts = partners[linked].astype(np.int64)
         return {"src": tile["node"].take(linked), "dst": tile["node"].take(roots), "partners": counts}
 
-    return map_groups(_tiles(with_texts), _TILE, verify, "src binary, dst binary, partners long")
+    if not count_links:
+        return _connecting_edges(grouped, with_texts, similar_pairs).withColumn("partners", F.lit(0))
+    tiles = _tiles(with_texts(grouped).withColumns({"block": _dealt("blocks"), "open_blocks": F.col("blocks")}))
+    return map_groups(tiles, _TILE, count, "src binary, dst binary, partners long")
+
+
+def _connecting_edges(
+    members: DataFrame, fetch: Callable[[DataFrame], DataFrame], pairs_of: Callable[[pa.Table], Pairs]
+) -> DataFrame:
+    """Edges that connect the same nodes as the pairs of all tiles would. ``fetch`` adds what ``pairs_of`` reads.
+
+    A group's first block meets every block. The nodes that this connects with the first node are anchored, and need
+    not meet each other. Only the others then meet everyone, so no link between two components is passed over.
+    """
+
+    def span(tile: pa.Table) -> dict:
+        tile, a, b = pairs_of(tile)
+        roots, block = lowest_connected(len(tile), a, b), tile["block"].to_numpy()
+        told = np.flatnonzero((roots != np.arange(len(tile))) | (block > 0))
+        edges = {"src": tile["node"].take(told), "dst": tile["node"].take(roots[told])}
+        places = {name: tile[name].take(told) for name in ("group", "blocks", "block")}
+        return edges | places | {"anchored": (roots[told] == 0) & (block[0] == 0)}
+
+    def meet(placed: DataFrame) -> DataFrame:
+        schema = f"src binary, dst binary, group {dict(members.dtypes)['group']}, blocks long, block long"
+        return map_groups(_tiles(fetch(placed)), _TILE, span, f"{schema}, anchored boolean")
+
+    first = stage(meet(members.withColumns({"block": _dealt("blocks"), "open_blocks": F.lit(1)})))
+    unfinished = first.where(F.col("block") > 0)
+    anchored_share, blocks = F.avg(F.col("anchored").cast("int")), F.max("blocks")
+    layouts = unfinished.groupBy("group").agg(
+        F.ceil((1 - anchored_share) * blocks).alias("open_blocks"),
+        F.ceil(anchored_share * blocks).alias("closed_blocks"),
+    )
+    layouts = stage(layouts.where(F.col("open_blocks") > 0))
+    if layouts.isEmpty():
+        return first.select("src", "dst")
+    block = F.when(F.col("anchored"), F.col("open_blocks") + _dealt("closed_blocks")).otherwise(_dealt("open_blocks"))
+    placed = salted_join(unfinished.select("group", F.col("src").alias("node"), "anchored"), layouts, ["group"])
+    second = meet(placed.withColumns({"block": block, "blocks": F.col("open_blocks") + F.col("closed_blocks")}))
+    return first.select("src", "dst").union(second.select("src", "dst"))
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each ``group`` into its ``blocks``, and copy each node to the tile of its block with every block."""
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    copied = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    places = {"low_block": F.least(own, "other"), "high_block": F.greatest(own, "other"), "block": own}
-    return copied.withColumns(places).drop("blocks", "other")
+    """Copy each node to the tiles of its ``block``. A group's first ``open_blocks`` meet all of its ``blocks``."""
+    met = F.when(F.col("block") < F.col("open_blocks"), F.col("blocks")).otherwise(F.col("open_blocks"))
+    copied = members.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    places = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    return copied.withColumns(places).drop("open_blocks", "other")
 
 
-def _surviving_pairs(tile: pa.Table, similarity: Similarity) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The tile in order of its blocks, and the row numbers of its unpruned pairs. Each pair belongs to one tile."""
+def _surviving_pairs(tile: pa.Table, similarity: Similarity) -> Pairs:
+    """The tile's unpruned pairs. Each pair belongs to one tile."""
     tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
     signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), VALUE).reshape(len(tile), -1)
     blocks = tile["block"].to_numpy()

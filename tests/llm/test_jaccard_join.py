@@ -56,6 +56,19 @@ def test_large_groups_and_chains_are_whole_across_tiles_and_without_broadcasts(s
     sharing_a_passage = [f"{prose(3, 60)} {prose(seed, 30)}" for seed in range(10, 40)]
     texts = chain + crowd + sharing_a_passage
     assert bag(classes_of(spark, texts)) == bag(all_pairs(texts))
+    uncounted = jaccard_classes(frame(spark, enumerate(texts)), count_links=False).drop(*corpus.KEY)
+    assert bag(uncounted) == bag((*row[:3], row[4]) for row in all_pairs(texts))
+
+
+def test_nodes_that_are_known_to_be_connected_do_not_meet(spark):
+    def all_linked(tile):
+        assert tile["low_block"][0].as_py() == 0
+        rows = np.arange(len(tile))
+        return tile.sort_by([("block", "ascending"), ("node", "ascending")]), rows[:-1], rows[1:]
+
+    members = spark.range(500).selectExpr("binary(string(id)) AS node", "7L AS group", "20L AS blocks")
+    edges = jaccard_join._connecting_edges(members, lambda placed: placed, all_linked).distinct().collect()
+    assert len(edges) == 499 and len({edge.dst for edge in edges}) == 1
 
 
 def test_one_whole_row_of_each_class_stays_despite_null_and_repeated_ids(spark):
