@@ -21,6 +21,7 @@ from rollcall.jobs.merges import CurrentDrafts, DailyPosts
 from rollcall.jobs.monthly import deliver_reports, publish_reports
 from rollcall.jobs.published import snapshot_changes
 from rollcall.jobs.retention import LogArchive
+from rollcall.plans.activity import warn_if_any_day_is_cut, warn_if_centers_are_cut
 from rollcall.runtime import build_session, stage
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sinks.receivers import HttpIndex
@@ -50,6 +51,23 @@ STREAMS = {
 
 MERGED_TABLES = {"daily-posts": DailyPosts, "current-drafts": CurrentDrafts}
 
+# The single reports that the limit on active centers applies to. The monthly job warns of it by itself.
+LIMITED_ON_RUN_DATE = {
+    "active_abroad_total",
+    "active_center",
+    "active_center_admins",
+    "active_center_details",
+    "active_center_records",
+    "active_home_kinds",
+    "active_user",
+    "active_user_device_ver",
+    "active_user_roster",
+    "role_holders",
+    "run_day_post_counts",
+    "top_active_centers",
+}
+LIMITED_ON_EVERY_DAY = {"active_center_backfill", "active_center_history"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -83,8 +101,13 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one report and write it under the target."""
     spark, report = build_session(), catalog.reports()[options.name]
-    offered = _accepted(report, settings=_settings(options), target=options.target)
-    result = report(spark, _tables(spark, options), **offered)
+    tables, settings = _tables(spark, options), _settings(options)
+    if options.name in LIMITED_ON_RUN_DATE:
+        warn_if_centers_are_cut(tables, settings)
+    elif options.name in LIMITED_ON_EVERY_DAY:
+        warn_if_any_day_is_cut(tables, settings)
+    offered = _accepted(report, settings=settings, target=options.target)
+    result = report(spark, tables, **offered)
     if "target" not in offered:
         result = write_table(result, options.target, options.name)
     result.show()

@@ -49,8 +49,21 @@ def warn_if_centers_are_cut(tables: Tables, settings: Settings) -> None:
     """Say so if more centers posted on the run date than count as active."""
     limit = settings.active_center_limit
     if limit is not None and (posting := post_counts(tables, settings).count()) > limit:
-        message = f"{posting} centers posted on {settings.run_date}, but only the busiest {limit} count as active"
-        warnings.warn(message, stacklevel=2)
+        _warn_of_cut(settings.run_date, posting, limit)
+
+
+def warn_if_any_day_is_cut(tables: Tables, settings: Settings) -> None:
+    """Say so for each day in the log on which more centers posted than count as active."""
+    if (limit := settings.active_center_limit) is None:
+        return
+    posting = count_by(posts(tables.log, settings), ["log_date", "center_id"], "doc_count")
+    crowded = count_by(posting, ["log_date"], "centers").where(F.col("centers") > limit)
+    for day, centers in sorted(crowded.collect()):
+        _warn_of_cut(day, centers, limit)
+
+
+def _warn_of_cut(day: date, posting: int, limit: int) -> None:
+    warnings.warn(f"{posting} centers posted on {day}, but only the busiest {limit} count as active", stacklevel=3)
 
 
 def ranked_centers(counts: DataFrame, settings: Settings) -> DataFrame:

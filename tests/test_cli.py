@@ -5,7 +5,8 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from rollcall.cli import main
+from rollcall import catalog
+from rollcall.cli import LIMITED_ON_EVERY_DAY, LIMITED_ON_RUN_DATE, main
 from rollcall.jobs.log_ingest import log_table
 from rollcall.jobs.merges import CurrentDrafts
 from rollcall.sinks.snapshots import SnapshotStore
@@ -45,6 +46,18 @@ def test_run_writes_a_report_with_the_given_settings(service, tmp_path):
     assert sorted(pq.read_table(tmp_path / "center_count")["kind"].to_pylist()) == ["daycare", "not_jp"]
 
 
+@pytest.mark.parametrize("report", ["top_active_centers", "active_center_history"])
+@pytest.mark.parametrize(("limit", "cuts"), [("3", True), ("4", False), ("all", False)])
+def test_run_warns_just_if_the_limit_cuts_centers_off(service, tmp_path, recwarn, report, limit, cuts):
+    rollcall(f"run {report} --input {service} --target {tmp_path} --run-date 2024-01-15 --active-centers {limit}")
+    said = [str(warning.message) for warning in recwarn if "count as active" in str(warning.message)]
+    assert said == (["4 centers posted on 2024-01-15, but only the busiest 3 count as active"] if cuts else [])
+
+
+def test_the_reports_listed_as_limited_exist():
+    assert LIMITED_ON_RUN_DATE | LIMITED_ON_EVERY_DAY <= set(catalog.reports())
+
+
 def test_compare_lists_counts_that_changed_appeared_or_vanished(service, tmp_path):
     devices = [*TINY_SERVICE["push_device"], {"id": 7, "push_type": "gcm", "os": "14"}]
     grown = write_tables(tmp_path / "grown", **TINY_SERVICE | {"push_device": devices})
