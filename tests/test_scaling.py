@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.definitions import sql_definition
 from rollcall.insights.stays import teacher_moves
 from rollcall.jobs.monthly import monthly_report
+from rollcall.operators.edges import final_labels, relabel
 from rollcall.plans import activity, reports
 from rollcall.quality.accounts import posts_after_leaving
 from rollcall.quality.duplicates import enrollment_overlaps
@@ -47,25 +48,49 @@ def test_active_centers_are_broadcast_only_under_a_small_limit(spark, small, lim
     assert ("BroadcastExchange" in physical_plan(details)) == broadcast
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize(("partitions", "factor"), [("8", "2"), ("200", "5")], ids=["few tasks", "Spark's defaults"])
-def test_the_user_report_splits_a_hot_child_and_a_hot_center(spark, large, partitions, factor):
-    tables = Tables(spark, large)
-    hot = {name: F.when(F.col("id") % 3 == 0, 1).otherwise(F.col(name)) for name in ("child_id", "center_id")}
-    skewed = {**tables, "enrollments_enrollment": materialize(tables.enrollments.withColumns(hot).repartition(8))}
-    small_thresholds = {
+def small_skew_thresholds(partitions="200", factor="5"):
+    return {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": factor,
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with configured(spark, small_thresholds):
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(("partitions", "factor"), [("8", "2"), ("200", "5")], ids=["few tasks", "Spark's defaults"])
+def test_the_user_report_splits_a_hot_child_and_a_hot_center(spark, large, partitions, factor):
+    tables = Tables(spark, large)
+    hot = {name: F.when(F.col("id") % 3 == 0, 1).otherwise(F.col(name)) for name in ("child_id", "center_id")}
+    skewed = {**tables, "enrollments_enrollment": materialize(tables.enrollments.withColumns(hot).repartition(8))}
+    with configured(spark, small_skew_thresholds(partitions, factor)):
         counts = reports.user_count(spark, skewed)
         counts.collect()
     assert physical_plan(counts).count("skew=true") == 2
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_contracting_a_graph_splits_a_hub_at_either_end(spark):
+    nodes = spark.range(0, 60_000, 1, 8)
+    edges = stage(nodes.selectExpr("if(id % 3 = 0, 1, id) AS src", "if(id % 3 = 1, 2, id) AS dst"))
+    labels = stage(nodes.selectExpr("id AS node", "id % 2 AS label"))
+    with configured(spark, small_skew_thresholds()):
+        contracted = relabel(edges, labels).distinct()
+        assert {(edge.src, edge.dst) for edge in contracted.collect()} == {(0, 0), (1, 0), (1, 1)}
+    assert physical_plan(contracted).count("skew=true") == 2
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_following_labels_splits_a_group_that_holds_a_third_of_the_nodes(spark):
+    nodes = spark.range(0, 60_000, 1, 8)
+    steps = [stage(nodes.selectExpr("id AS node", f"{rule} AS label")) for rule in ("if(id % 3 = 0, 3, id)", "id % 2")]
+    with configured(spark, small_skew_thresholds()):
+        groups = final_labels(steps).groupBy("label").agg(F.min("node"), F.count("*"))
+        assert sorted(groups.collect()) == [(0, 2, 20_000), (1, 0, 40_000)]
+    assert physical_plan(groups).count("skew=true") == 1
+
+
 def test_the_many_overlaps_of_one_child_come_from_many_tasks(spark, tmp_path):
     stays = [{"id": n, "child_id": 1, "date_approved": "2023-01-01"} for n in range(1000)]
     overlaps = enrollment_overlaps(spark, write_tables(tmp_path, enrollments_enrollment=stays))
