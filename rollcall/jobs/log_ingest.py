@@ -43,13 +43,13 @@ def ingest_log(
             {"event": F.when(good, F.col("event")), "line": F.when(~good, F.col("line"))}
         )
     )
-    events = lines.where(good).select("log_date", "event.*").dropDuplicates(["log_date", "event_id"])
+    events = lines.where(good).select("log_date", "event.*")
 
     batch, partitions = uuid.uuid4().hex, [day.isoformat() for day in days]
     log_quarantine(spark, target).replace(batch, lines.where(~good), partitions)
     table = log_table(spark, target)
     # A day that had expired is whole again, so the note that points to its summary is cleared.
-    table.replace(batch, events, partitions, notes=dict.fromkeys(partitions, ""))
+    table.replace(batch, events, partitions, notes=dict.fromkeys(partitions, ""), key="event_id")
     return _account_for(lines, table.written_by(batch))
 
 

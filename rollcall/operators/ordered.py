@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from rollcall.operators.joins import ROWS_PER_SALT, hot_keys
 from rollcall.runtime import materialize
 
+_DRAWS_PER_HOT_KEY = 100
+
 
 class Running(NamedTuple):
     """An aggregate of ``column`` and the way to combine two of its partial results."""
@@ -77,6 +79,20 @@ def with_running(rows: DataFrame, order: Sequence[Column | str], **results: Runn
     )
 
 
+def distinct_in_ranges(rows: DataFrame, keys: Sequence[str], hot_rows: int = ROWS_PER_SALT) -> DataFrame:
+    """Keep one row per key, in slices along the keys. One shuffle does both. Rows of a key should be copies.
+
+    A key's rows meet in one slice, so keys with over ``hot_rows`` rows are thinned out beforehand, in every task.
+    Like the slice boundaries, those keys are estimated from a sample, which affects the balance but not the result.
+    """
+    step = max(hot_rows // _DRAWS_PER_HOT_KEY, 1)
+    hot = materialize(hot_keys(rows.select(*keys).sample(1 / step, seed=0), keys, hot_rows // step))
+    if not hot.isEmpty():
+        calm, crowded = (rows.join(F.broadcast(hot), list(keys), how) for how in ("left_anti", "left_semi"))
+        rows = calm.unionByName(crowded.dropDuplicates(list(keys))).select(*rows.columns)
+    return rows.repartitionByRange(*keys).dropDuplicates(list(keys))
+
+
 def successive_pairs(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = ROWS_PER_SALT
 ) -> DataFrame:

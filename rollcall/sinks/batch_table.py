@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.operators.ordered import distinct_in_ranges
 from rollcall.sinks.batch_log import BatchLog
 from rollcall.sinks.folders import Folder
 
@@ -124,11 +125,20 @@ class BatchTable:
         self.replace(batch, combine(self.read(touched).unionByName(changes)), touched)
 
     def replace(
-        self, batch: str, rows: DataFrame, partitions: Collection[str], notes: Mapping[str, str] | None = None
+        self,
+        batch: str,
+        rows: DataFrame,
+        partitions: Collection[str],
+        notes: Mapping[str, str] | None = None,
+        key: str | None = None,
     ) -> None:
-        """Empty the given partitions and add ``rows``, in one step."""
+        """Empty the given partitions and add ``rows``, in one step.
+
+        With a ``key``, each partition takes one row per key, at no further shuffle of the rows. They are then read
+        more than once and must not change in between.
+        """
         if not self.has(batch):
-            self._commit(batch, rows, self.writes(partitions), notes)
+            self._commit(batch, rows, self.writes(partitions), notes, key=key)
 
     def unused_folders(self) -> list[str]:
         """Partition folders that were replaced or never completed. Ask while no batch is running."""
@@ -157,11 +167,21 @@ class BatchTable:
             self._commit(uuid.uuid4().hex, self._thin(self._scan(crowded)), crowded, tier=tier + 1)
 
     def _commit(
-        self, batch: str, rows: DataFrame, retires: dict, notes: Mapping[str, str] | None = None, tier: int = 0
+        self,
+        batch: str,
+        rows: DataFrame,
+        retires: dict,
+        notes: Mapping[str, str] | None = None,
+        tier: int = 0,
+        key: str | None = None,
     ) -> None:
         write = f"write=t{tier}-{uuid.uuid4().hex}"
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
+        rows = rows.select(*self.schema.names)
+        # Both ways give a small partition a file or two and spread a large one over many tasks.
+        if key is None:
+            balanced = rows.hint("rebalance", self.partition_by)
+        else:
+            balanced = distinct_in_ranges(rows, [self.partition_by, key])
         in_order = balanced.sortWithinPartitions(self.partition_by, self.schema.names[0])
         in_order.write.partitionBy(self.partition_by).parquet(f"{self._folder.path}/{write}")
         contents = {"write": write, "holds": self._values_in(write), "retires": retires, "notes": dict(notes or {})}

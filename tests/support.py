@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollcall.sources.schemas import DATE, SCHEMAS, TIME
@@ -121,3 +121,15 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def written_plans(monkeypatch, file_format: str) -> dict[str, str]:
+    """From now on, gather the physical plan of each write in this format, by its path."""
+    plans, write = {}, getattr(DataFrameWriter, file_format)
+
+    def noting(writer: DataFrameWriter, path: str, **options: object) -> None:
+        plans[path] = physical_plan(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, file_format, noting)
+    return plans

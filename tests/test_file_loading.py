@@ -1,5 +1,6 @@
 """Loading the raw log and the shop's CSV export. All damaged lines are made up for the tests."""
 
+import gzip
 import json
 from itertools import product
 
@@ -11,7 +12,7 @@ from rollcall.sources.log_files import LogFolders
 from rollcall.sources.shop_exports import HEADERS
 from rollcall.sources.tables import Tables
 from tests.awkward_data import ODD_TEXTS
-from tests.support import at, bag, day
+from tests.support import at, bag, day, written_plans
 
 
 def event(event_id, **fields):
@@ -52,6 +53,21 @@ def test_log_lines_are_loaded_once_or_quarantined_as_they_were(spark, tmp_path):
     ]
 
 
+def test_one_shuffle_drops_repeats_across_files_and_splits_the_days(spark, tmp_path, monkeypatch, like_a_cluster):
+    for name, part in product(["log-2024.01.15", "log-2024.01.16"], range(3)):
+        (tmp_path / "raw" / name).mkdir(parents=True, exist_ok=True)
+        text = "\n".join(event(number) for number in range(part * 10, part * 10 + 20))
+        (tmp_path / "raw" / name / f"{part}.json.gz").write_bytes(gzip.compress(text.encode()))
+    plans = written_plans(monkeypatch, "parquet")
+
+    summary = ingest_log(spark, LogFolders(str(tmp_path / "raw")), str(tmp_path))
+
+    days = [day("2024-01-15"), day("2024-01-16")]
+    assert bag(summary) == bag((date, 60, 0, 0, 20, 40, 0) for date in days)
+    assert bag(log_table(spark, str(tmp_path)).read().select("log_date", "event_id")) == bag(product(days, range(40)))
+    assert [plan.count("Exchange") for path, plan in plans.items() if "/activity_log/" in path] == [1]
+
+
 def test_numbers_as_text_and_lines_with_only_the_required_fields_are_loaded(spark, tmp_path):
     bare = json.dumps({"menu": "album", "action": "create", "center": 3})
     write_day(tmp_path / "raw", "log-2024.01.15", event(1, center="12"), event(2, ts="noon"), bare, bare)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from rollcall.operators.columns import project, rename
 from rollcall.operators.counting import from_wide_row, to_wide_row
 from rollcall.operators.joins import repeated_join, salted_join
-from rollcall.operators.ordered import running_max, running_sum, successive_pairs, with_position, with_running
+from rollcall.operators.ordered import (
+    distinct_in_ranges,
+    running_max,
+    running_sum,
+    successive_pairs,
+    with_position,
+    with_running,
+)
 from rollcall.operators.picks import first_per_key, last_per_key, top_per_group, with_rank
 from rollcall.operators.spelling import within_one_edit
 from rollcall.operators.temporal import as_of_join, count_following, explode_range, merge_spans, overlapping_pairs
@@ -115,6 +122,15 @@ def test_successive_pairs(spark, hot_rows):
     assert bag(pairs.select("earlier.id", "later.id")) == bag(expected)
 
 
+@pytest.mark.parametrize("hot_rows", [20, 1000])
+def test_distinct_in_ranges(spark, hot_rows):
+    rows = [(f"copy of {key}", key) for _, key, _ in timed_rows(6, 300)] + [("no key", None)] * 30
+    distinct = distinct_in_ranges(frame(spark, rows, "text string, key long"), ["key"], hot_rows)
+    assert ("LeftSemi" in physical_plan(distinct)) == (hot_rows == 20)
+    expected = sorted(set(rows), key=lambda row: (row[1] is not None, row[1]))
+    assert distinct.sortWithinPartitions("key").collect() == expected
+
+
 def test_as_of_join(spark):
     events, states = timed_rows(7, 300), timed_rows(8, 150)
     expected = []
