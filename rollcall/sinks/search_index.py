@@ -16,6 +16,8 @@ from rollcall.sources.search_index import READERS, read_index
 
 RETRY_PAUSES = (1, 4, 16)
 
+_GROUPING_BYTES = 8 << 20
+
 
 class Replacement(NamedTuple):
     sent: int
@@ -32,10 +34,14 @@ def deliver(
 
     Documents carry their own ids, so a retried task or a repeated run adds nothing. ``senders``
     sets how many tasks talk to the receiver, to keep a large cluster from flooding it.
+
+    Documents may come in any order. Each task groups them by index, a few megabytes at a time,
+    so that a request touches few indices.
     """
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (Document(*row) for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        grouped = _grouped_by_index(batches, receiver.max_documents)
+        rows = (Document(*row) for batch in grouped for row in zip(*batch.to_pydict().values(), strict=True))
         yield pa.record_batch({"sent": [send_all(receiver, rows, pauses)]})
 
     prepare_python_workers(documents.sparkSession)
@@ -55,3 +61,16 @@ def replace_index(documents: DataFrame, index: str, receiver: Receiver, senders:
     held = read_index(documents.sparkSession, receiver, index, senders or READERS, with_source=False)
     stale = stage(held.join(documents.select(F.col("_id").cast("string")), "_id", "left_anti"))
     return Replacement(sent, deliver(stale, receiver, senders))
+
+
+def _grouped_by_index(batches: Iterator[pa.RecordBatch], batch_rows: int) -> Iterator[pa.RecordBatch]:
+    """The sort is stable, so changes to one document stay in their order."""
+    for first in batches:
+        if len(first["_index"].unique()) == 1:
+            yield first
+            continue
+        gathered, size = [first], first.nbytes
+        while size < _GROUPING_BYTES and (batch := next(batches, None)) is not None:
+            gathered.append(batch)
+            size += batch.nbytes
+        yield from pa.Table.from_batches(gathered).sort_by("_index").to_batches(batch_rows)

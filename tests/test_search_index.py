@@ -20,7 +20,7 @@ from rollcall.sinks.search_index import deliver, replace_index
 from rollcall.sources.log_index import read_log_dump
 from rollcall.sources.search_index import read_index
 from rollcall.sources.tables import Tables
-from tests.support import bag, day, write_tables
+from tests.support import bag, configured, day, write_tables
 from tests.tiny_service import TINY_SERVICE
 
 # The address and the key are made up for the test.
@@ -88,6 +88,35 @@ def test_a_later_delivery_replaces_documents_however_it_is_cut_into_requests(spa
     assert bag(read_index(spark, service, "n", readers=3)) == bag(expected)
 
 
+class OneIndexService(FileService):
+    """A search service that refuses a request for several indices."""
+
+    def bulk(self, documents):
+        if len({document.index for document in documents}) > 1:
+            return [Rejection(document, 400, "several indices") for document in documents]
+        return super().bulk(documents)
+
+
+def test_unsorted_documents_are_grouped_by_index_and_the_last_version_stays(spark, tmp_path):
+    documents = spark.range(84, numPartitions=1).select(
+        F.concat(F.lit("n"), F.col("id") % 3).alias("_index"),
+        (F.col("id") % 42).alias("_id"),
+        F.struct("id").alias("_source"),
+    )
+    service = OneIndexService(tmp_path)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert deliver(documents, service) == 84
+    held = [document for number in range(3) for page in service.search(f"n{number}", 0, 1) for document in page]
+    assert bag(held) == bag((f"n{n % 3}", str(n), f'{{"id":{n + 42}}}') for n in range(42))
+
+
+def test_a_task_delivers_more_than_it_groups_at_a_time(spark, tmp_path):
+    source = F.struct(F.repeat(F.lit("x"), 500_000).alias("text"))
+    documents = as_documents(spark.range(45, numPartitions=1), "n", F.col("id"), source)
+    assert deliver(documents, FileService(tmp_path)) == 45
+    assert sorted(int(path.name) for path in (tmp_path / "n").iterdir()) == list(range(45))
+
+
 def test_republishing_fewer_documents_or_none_leaves_nothing_stale(spark, tmp_path):
     service = FileService(tmp_path)
     service.bulk([Document("other", 50, "{}")])
